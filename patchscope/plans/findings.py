@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from patchscope.operators import cmdb as cm
 from patchscope.operators import findings as fd
 from patchscope.operators import scans as sc
+from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
 
@@ -165,3 +166,46 @@ def vulnerability_stats_report(spark, data_dir, client=None, squad=None, k=10):
     for p in parts[1:]:
         out = out.union(p.toDF("section", "name", "cnt"))
     return out.select("section", "name", F.col("cnt").cast("bigint").alias("cnt"))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+FILTER_SCAN_ROWS_SQL = f"""WITH {_q.VALID_SCANS}
+SELECT file, row_no, asset_name, qid, qid_value FROM valid"""
+
+MERGE_CATALOG_NEW_QIDS_SQL = f"""WITH {_q.VALID_SCANS}, {_q.FIRST_DEFINITIONS}, {_q.CATALOG}
+SELECT qid, title, severity, threat, solution, category, new FROM catalog"""
+
+JOIN_FINDINGS_HOSTS_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT file, row_no, qid, asset_name, host_key, environment, title, severity, client, db_type,
+       cmdb_status, cmdb_environment, squad FROM findings"""
+
+VULNERABLE_HOST_COUNT_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT count(DISTINCT host_key) AS hosts FROM findings"""
+
+FINDINGS_BY_SEVERITY_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT severity, CAST(count(*) AS BIGINT) AS cnt FROM findings GROUP BY severity ORDER BY severity DESC"""
+
+FINDINGS_BY_SQUAD_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT squad, CAST(count(*) AS BIGINT) AS cnt FROM findings GROUP BY squad ORDER BY cnt DESC, squad"""
+
+CRITICAL_EXPOSURE_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT CAST(count(*) FILTER (WHERE severity IN ('4', '5')) AS BIGINT) AS critical FROM findings"""
+
+TOP_VULNERABLE_HOSTS_SQL = f"""WITH {_q.FINDINGS_CHAIN},
+crit AS (
+    SELECT *, row_number() OVER (PARTITION BY host_key ORDER BY received_at, file, row_no) AS rn,
+           count(*) OVER (PARTITION BY host_key) AS n
+    FROM findings WHERE severity IN ('4', '5')
+)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, received_at, file, row_no) AS INTEGER) AS rank,
+       host_key, asset_name, db_type, cmdb_environment AS environment, squad, CAST(n AS BIGINT) AS count
+FROM crit WHERE rn = 1 ORDER BY n DESC, received_at, file, row_no LIMIT 10"""
+
+LIST_FINDINGS_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT CAST(row_number() OVER w AS INTEGER) AS position, file, row_no, qid, asset_name, severity, title,
+       client, db_type, cmdb_status, squad
+FROM findings
+WINDOW w AS (ORDER BY CASE severity WHEN '5' THEN 1 WHEN '4' THEN 2 WHEN '3' THEN 3 ELSE 4 END,
+             host_key, received_at, file, row_no)
+QUALIFY position <= 500"""
