@@ -57,7 +57,7 @@ def first_non_blank(*cols: Column | str) -> Column:
 
 
 def fold(c: Column | str) -> Column:
-    """Unicode case folding (``ß`` and ``SS`` fold alike)."""
+    """Case folding through upper then lower case, so letters with accents compare alike."""
     return F.lower(F.upper(col_(c)))
 
 
