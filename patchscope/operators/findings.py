@@ -56,16 +56,20 @@ def is_critical(severity_col="severity"):
     return F.col(severity_col).isin(*CRITICAL_SEVERITIES)
 
 
+SUMMARY_KEYS = ["host_key", "asset_name", "severity", "squad", "db_type", "cmdb_environment"]
+
+
 def summarize(findings_df: DataFrame) -> DataFrame:
-    """Per (host_key, severity, squad): finding count and the first finding.
+    """Per (host, spelling, severity, squad): finding count and load position of the first.
 
-    This is the only aggregation over the full findings; it combines map-side,
-    so a hot host adds rows to partial aggregates, not to one reducer.
+    This is the only aggregation over the full findings. Its buffers are two
+    numbers, so it hash-aggregates and combines map-side: a hot host adds rows
+    to partial aggregates, not to one reducer. ``db_type`` and
+    ``cmdb_environment`` depend on the host alone and add no groups; the
+    spellings of one host are few.
     """
-    first = F.min(F.struct(*[F.col(c) for c in SCAN_LOAD_ORDER], "asset_name", "squad",
-                           "db_type", "cmdb_environment")).alias("first")
-    return (findings_df.groupBy("host_key", "severity", "squad")
-            .agg(F.count(F.lit(1)).alias("cnt"), first))
+    return (findings_df.groupBy(*SUMMARY_KEYS)
+            .agg(F.count(F.lit(1)).alias("cnt"), F.min("load_seq").alias("first_seq")))
 
 
 def host_count(summary: DataFrame) -> DataFrame:
@@ -104,18 +108,22 @@ def severity_profile(severity_counts: DataFrame) -> DataFrame:
 
 
 def top_hosts(summary: DataFrame, k: int = 10) -> DataFrame:
-    """The k hosts with most critical findings; ties go to the earlier first finding."""
-    per_host = (summary.where(is_critical())
-                .groupBy("host_key")
-                .agg(F.sum("cnt").alias("count"), F.min("first").alias("first")))
-    ranked = per_host.orderBy(F.col("count").desc(), F.col("first")).limit(k)
-    # Ranking runs over at most k rows.
-    order = Window.orderBy(F.col("count").desc(), F.col("first"))
-    return ranked.select(
-        F.row_number().over(order).cast("int").alias("rank"), "host_key",
-        F.col("first.asset_name").alias("asset_name"), F.col("first.db_type").alias("db_type"),
-        F.col("first.cmdb_environment").alias("environment"), F.col("first.squad").alias("squad"),
-        F.col("count").cast("bigint").alias("count"))
+    """The k hosts with most critical findings; ties go to the earlier first finding.
+
+    Spelling and squad come from the summary row holding the host's first
+    critical finding, looked up for the k winners only.
+    """
+    critical = summary.where(is_critical())
+    per_host = (critical.groupBy("host_key")
+                .agg(F.sum("cnt").alias("count"), F.min("first_seq").alias("first_seq")))
+    top = per_host.orderBy(F.col("count").desc(), F.col("first_seq")).limit(k)
+    first = critical.select("host_key", "first_seq", "asset_name", "squad", "db_type", "cmdb_environment")
+    # The winners are at most k rows; their lookup and ranking stay that small.
+    order = Window.orderBy(F.col("count").desc(), F.col("first_seq"))
+    return (top.join(first, ["host_key", "first_seq"])
+            .select(F.row_number().over(order).cast("int").alias("rank"), "host_key", "asset_name", "db_type",
+                    F.col("cmdb_environment").alias("environment"), "squad",
+                    F.col("count").cast("bigint").alias("count")))
 
 
 def top_risk_environment(spark: SparkSession, top: DataFrame) -> DataFrame:

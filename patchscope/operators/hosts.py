@@ -50,14 +50,15 @@ def host_profiles(enriched: DataFrame, servers: DataFrame) -> DataFrame:
                  .groupBy(F.lower("hostname").alias("host_key")).agg(cmdb_first)
                  .select("host_key", "p.hostname", "p.environment", "p.db_type", "p.status", "p.oracle_psu",
                          "p.oracle_team", "p.oracle_standby", F.lit("CMDB Full").alias("source")))
-    inv_first = F.min(F.struct("file", "row_no", "primary_hostname", "environment", "psu_version")).alias("p")
+    inv_first = F.min(F.struct("file", "row_no", "primary_hostname", "environment", "psu_version",
+                               "responsible_team")).alias("p")
     from_inventory = (servers.where(F.col("primary_hostname") != "")
                       .groupBy(F.lower("primary_hostname").alias("host_key")).agg(inv_first)
                       .join(from_cmdb.select("host_key"), "host_key", "left_anti")
                       .select("host_key", F.col("p.primary_hostname").alias("hostname"), "p.environment",
                               F.lit("Oracle").alias("db_type"), F.lit("In Inventory Only").alias("status"),
                               F.col("p.psu_version").alias("oracle_psu"),
-                              F.lit(None).cast("string").alias("oracle_team"),
+                              F.col("p.responsible_team").alias("oracle_team"),
                               F.lit(None).cast("string").alias("oracle_standby"),
                               F.lit("Inventory Only").alias("source")))
     return from_cmdb.unionByName(from_inventory)

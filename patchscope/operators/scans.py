@@ -8,7 +8,7 @@ its rows exactly, and every occurrence is a detection.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patchscope.functions.text import raw, strip
@@ -52,6 +52,26 @@ def valid_scan_rows(scans: DataFrame) -> DataFrame:
             .where(F.col("qid_value").isNotNull() & (F.col("qid_value") != 0)))
 
 
+ROW_BITS = 32
+
+
+def with_load_seq(scans: DataFrame) -> DataFrame:
+    """Add ``load_seq``, a BIGINT increasing with the load order (received_at, file, row_no).
+
+    Files are ranked once over the distinct (received_at, file) pairs, a table
+    with one row per received report; the rank is joined back (adaptive
+    execution broadcasts it after measuring it) and combined with the row
+    number. Aggregates can then pick first rows with plain numeric minima,
+    which hash-aggregate map-side instead of sorting every row.
+    """
+    files = scans.select("received_at", "file").distinct()
+    # One row per received file, not per scan row.
+    ranked = files.withColumn("_file_seq", F.row_number().over(Window.orderBy("received_at", "file")).cast("bigint"))
+    return (scans.join(ranked, ["received_at", "file"])
+            .withColumn("load_seq", F.shiftleft(F.col("_file_seq"), ROW_BITS) + F.col("row_no"))
+            .drop("_file_seq"))
+
+
 def detections(scans: DataFrame) -> DataFrame:
     """Every valid scan row occurrence as an active detection.
 
@@ -59,10 +79,9 @@ def detections(scans: DataFrame) -> DataFrame:
     integer; the other scan fields are raw text with NULL as ''.
     """
     age = integer_text(F.col("detection_age")).try_cast("int")
-    return (valid_scan_rows(scans)
-            .where(scan_source(F.col("sheet")).isNotNull())
+    return (with_load_seq(valid_scan_rows(scans).where(scan_source(F.col("sheet")).isNotNull()))
             .select(
-                "file", "sheet", "row_no", "received_at",
+                "file", "sheet", "row_no", "received_at", "load_seq",
                 F.col("qid_value").alias("qid"),
                 *[raw(c).alias(c) for c in ("asset_name", "asset_ip", "environment")],
                 F.lit(DETECTION_STATUS).alias("status"),

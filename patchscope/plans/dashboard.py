@@ -184,30 +184,57 @@ def latest_import(spark, data_dir):
             .select("run_id", "imported_at", "source_file", "sheets_imported", "total_records", "status", "message"))
 
 
+def _with_zero(totals: DataFrame, spark: SparkSession, name: str) -> DataFrame:
+    """The grand-total row of a grouping-sets aggregate, or 0 when the input was empty."""
+    zero = spark.range(1).select(F.lit(0).cast("bigint").alias(name))
+    return totals.select(F.col(name).cast("bigint").alias(name)).union(zero).agg(F.max(name).alias(name))
+
+
 def fleet_dashboard(spark, data_dir, client=None):
-    """The whole dashboard as long-form (section, name, value) rows in one job."""
-    def section(df, name, key, value):
-        return df.select(F.lit(name).alias("section"), F.col(key).cast("string").alias("name"),
-                         F.col(value).cast("bigint").alias("value"))
-
-    kpis = server_kpis(spark, data_dir, client)
-    kpi_rows = kpis.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("name"), F.col(c).cast("bigint").alias("value")) for c in kpis.columns])).alias("k"))
-    month = changes_by_month(spark, data_dir, client).select(
-        F.format_string("%04d-%02d", "year", "month").alias("ym"), "cnt")
-    parts = [
-        kpi_rows.select(F.lit("kpi").alias("section"), F.col("k.name").alias("name"), F.col("k.value").alias("value")),
-        section(table_totals(spark, data_dir, client), "totals", "table_name", "total"),
-        section(servers_by_environment(spark, data_dir), "server_env", "environment", "cnt"),
-        section(servers_by_patch(spark, data_dir), "server_psu", "psu_version", "cnt"),
-        section(changes_by_status(spark, data_dir, client), "change_status", "status", "cnt"),
-        section(month, "change_month", "ym", "cnt"),
-        section(changes_by_assignee(spark, data_dir, client), "change_assignee", "assigned_to", "cnt"),
-        section(cmdb_by_type(spark, data_dir, client), "cmdb_type", "db_type", "cnt"),
-        section(cmdb_by_environment(spark, data_dir, client, keep_blank=False), "cmdb_env", "environment", "cnt"),
-        section(cmdb_by_status(spark, data_dir, client, keep_blank=False), "cmdb_status", "status", "cnt"),
-        latest_import(spark, data_dir).select(F.lit("latest_import").alias("section"), F.lit("").alias("name"),
-                                              F.col("run_id").cast("bigint").alias("value")),
+    """The whole dashboard as long-form (section, name, value) rows.
+
+    Each table is scanned once: one GROUPING SETS aggregate per table (planned
+    as Expand + HashAggregate) yields all of that table's breakdowns and its
+    total together. Values equal those of the separate breakdown jobs.
+    """
+    srv = servers(spark, data_dir)
+    s_gs = srv.groupingSets([["environment"], ["psu_version"], []], "environment", "psu_version").agg(
+        F.grouping_id().alias("g"), F.sum("total_servers").cast("bigint").alias("weight"),
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("has_ggs") == 1).alias("ggs"),
+        F.count_if(F.col("has_standby") == 1).alias("standby"), F.count_if(F.col("has_standby") == 0).alias("alone"))
+    s_tot = s_gs.where(F.col("g") == 3)
+    zero_servers = client == SECOND_TENANT
+    kpi_cols = {"total_servers": F.lit(0) if zero_servers else F.coalesce(F.col("weight"), F.lit(0)),
+                "total_rows": F.lit(0) if zero_servers else F.col("rows"),
+                "total_ggs": F.col("ggs"), "with_standby": F.col("standby"), "standalone": F.col("alone")}
+    kpis = [_with_zero(s_tot.select(expr.alias(n)), spark, n).select(
+        F.lit("kpi").alias("section"), F.lit(n).alias("name"), F.col(n).alias("value")) for n, expr in kpi_cols.items()]
+
+    chg = changes(spark, data_dir, client)
+    c_gs = chg.groupingSets([["status"], ["year", "month"], ["assigned_to"], []], "status", "year", "month",
+                            "assigned_to").agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt"))
+    full = full_cmdb(spark, data_dir, client)
+    m_gs = full.groupingSets([["db_type"], ["environment"], ["status"], []], "db_type", "environment", "status").agg(
+        F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt"))
+    old_total = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
+
+    def rows(df, section, name_col, value_col):
+        return df.select(F.lit(section).alias("section"), name_col.cast("string").alias("name"),
+                         F.col(value_col).cast("bigint").alias("value"))
+
+    parts = kpis + [
+        rows(old_total, "totals", F.lit("cmdb_databases"), "total"),
+        rows(_with_zero(m_gs.where(F.col("g") == 7).select("cnt"), spark, "cnt"), "totals", F.lit("cmdb_full"), "cnt"),
+        rows(_with_zero(c_gs.where(F.col("g") == 15).select("cnt"), spark, "cnt"), "totals", F.lit("gmuds"), "cnt"),
+        rows(s_gs.where(F.col("g") == 1), "server_env", F.col("environment"), "weight"),
+        rows(s_gs.where((F.col("g") == 2) & (F.col("psu_version") != "")), "server_psu", F.col("psu_version"), "weight"),
+        rows(c_gs.where((F.col("g") == 7) & (F.col("status") != "")), "change_status", F.col("status"), "cnt"),
+        rows(c_gs.where(F.col("g") == 9), "change_month", F.format_string("%04d-%02d", "year", "month"), "cnt"),
+        rows(c_gs.where((F.col("g") == 14) & (F.col("assigned_to") != "")), "change_assignee", F.col("assigned_to"), "cnt"),
+        rows(m_gs.where((F.col("g") == 3) & (F.col("db_type") != "")), "cmdb_type", F.col("db_type"), "cnt"),
+        rows(m_gs.where((F.col("g") == 5) & (F.col("environment") != "")), "cmdb_env", F.col("environment"), "cnt"),
+        rows(m_gs.where((F.col("g") == 6) & (F.col("status") != "")), "cmdb_status", F.col("status"), "cnt"),
+        rows(latest_import(spark, data_dir), "latest_import", F.lit(""), "run_id"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -9,6 +9,7 @@ from patchscope.operators import cmdb as cm
 from patchscope.operators import findings as fd
 from patchscope.operators import scans as sc
 from patchscope.plans import sql_parts as _q
+from patchscope.session import checkpoint_root
 from patchscope.sources.tables import read_table
 
 
@@ -148,12 +149,15 @@ def list_findings(spark, data_dir, client=None, squad=None, limit=500):
 
 
 def vulnerability_stats_report(spark, data_dir, client=None, squad=None, k=10):
-    """All findings statistics in one job, long form (section, name, cnt).
+    """All findings statistics from one pass, long form (section, name, cnt).
 
-    Every section reads the same summary; Spark reuses its shuffle, so the
-    detections are scanned and joined once.
+    The per-host summary is computed once and checkpointed to the session's
+    checkpoint folder (it is small: hosts × severities × squads); every section
+    is then a tiny aggregate over it, and the detections are scanned and
+    joined only once.
     """
-    s = summary(spark, data_dir, client, squad)
+    checkpoint_root(spark)
+    s = summary(spark, data_dir, client, squad).checkpoint(eager=True)
     empty = F.lit("")
     parts = [
         fd.host_count(s).select(F.lit("hosts").alias("section"), empty.alias("name"), F.col("hosts").alias("cnt")),

@@ -126,11 +126,10 @@ def refresh_cmdb_full(spark, data_dir, target_root=None):
                           "status", "environment", "zone", "country", "ip_service")
 
 
-def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
-    """Extend the catalog with unseen qids, then append detections partitioned by source.
+def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
+    """Write the held catalog extended with unseen qids; returns it and the true new-qid count.
 
-    Returns the appended detections and the true number of new qids, counted
-    by an observation on the catalog write (no second pass).
+    The count comes from an observation on the write itself, so it costs no second pass.
     """
     scans = read_table(spark, data_dir, "scan_rows")
     catalog = sc.merge_catalog(read_table(spark, data_dir, "vuln_defs"), scans)
@@ -138,11 +137,26 @@ def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     staged = tb.replace_tables(spark, {"qualys_vulnerabilities": (
         catalog.observe(obs, F.count_if(F.col("new")).alias("new_qids")), None)}, target_root)
     new_qids = obs.get["new_qids"]
-    det = sc.detections(scans)
-    det_path = f"{target_root}/qualys_detections"
-    tb.append_table(det.drop("title", "severity", "solution", "sheet", "received_at"), det_path, ["source"])
     tb.write_table(spark.range(1).select(F.lit(new_qids).cast("bigint").alias("new_qids")),
                    f"{target_root}/_reports/new_qids")
+    return spark.read.parquet(staged["qualys_vulnerabilities"]), new_qids
+
+
+def merge_catalog_new_qids(spark, data_dir, target_root=None):
+    catalog, _ = write_catalog(spark, data_dir, _root(spark, target_root, "catalog"))
+    return catalog.select("qid", "title", "severity", "threat", "solution", "category", "new")
+
+
+def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
+    """Extend the catalog with unseen qids, then append detections partitioned by source.
+
+    Returns the appended detections and the true number of new qids, counted
+    by an observation on the catalog write (no second pass).
+    """
+    _, new_qids = write_catalog(spark, data_dir, target_root)
+    det = sc.detections(read_table(spark, data_dir, "scan_rows"))
+    det_path = f"{target_root}/qualys_detections"
+    tb.append_table(det.drop("title", "severity", "solution", "sheet", "received_at"), det_path, ["source"])
     return spark.read.parquet(det_path), new_qids
 
 
