@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscope.functions.text import first_non_blank, fold, non_blank
+from patchscope.operators.ranking import row_numbers
 
 CHANGE_KEY = ["file", "sheet", "row_no"]
 
@@ -91,9 +92,13 @@ def change_mentions(changes: DataFrame, host_keys: DataFrame, lengths: list[int]
 
 
 def rank_history(pairs: DataFrame) -> DataFrame:
-    """Rank each host's changes, newest start first (text order), then change key."""
-    w = Window.partitionBy("host_key").orderBy(F.col("start_date").desc(), *CHANGE_KEY)
-    return pairs.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Rank each host's changes, newest start first (text order), then change key.
+
+    A host named in a large share of all changes must not become one task, so
+    the rank comes from the skew-safe global numbering rather than a window
+    partitioned by host.
+    """
+    return row_numbers(pairs, [F.col("start_date").desc(), *CHANGE_KEY], group="host_key", name="rank")
 
 
 def history_lengths(host_keys: DataFrame) -> list[int]:

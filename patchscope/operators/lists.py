@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patchscope.operators.ranking import row_numbers
+
 
 def paginate(df: DataFrame, order: list[Column | str], page: int = 1, per_page: int = 50) -> DataFrame:
     """Rows at positions (page-1)*per_page+1 … page*per_page with position, total and pages."""
@@ -27,7 +29,5 @@ def paginate(df: DataFrame, order: list[Column | str], page: int = 1, per_page:
 
 
 def number_all(df: DataFrame, order: list[Column | str]) -> DataFrame:
-    """The whole list with a 1-based position, sorted by a range-partitioned global sort."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    w = Window.orderBy(*order_cols)
-    return df.withColumn("position", F.row_number().over(w).cast("bigint"))
+    """The whole list with a 1-based position, numbered without a single-task window."""
+    return row_numbers(df, order, name="position").withColumn("position", F.col("position").cast("bigint"))
