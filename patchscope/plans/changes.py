@@ -12,6 +12,7 @@ from patchscope.operators import changes as ch
 from patchscope.operators import hosts as hs
 from patchscope.operators.cmdb import scope_client
 from patchscope.operators.lists import paginate
+from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
 def change_order():
@@ -154,3 +155,20 @@ def host_detail_report(spark, data_dir):
             .select("host_key", "source", "oracle_psu",
                     F.coalesce(F.col("changes"), F.lit(0)).cast("bigint").alias("changes"),
                     F.col("latest.start_date").alias("latest_start"), F.col("latest.title").alias("latest_title")))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+LOAD_CHANGES_SQL = f"""WITH {_q.CHANGES}
+SELECT file, sheet, row_no, year, month, client, status, start_date, title, assigned_to, vulnerability,
+       opened_by, vulnerability_before, new_gmud FROM chg"""
+
+HOST_CHANGE_HISTORY_SQL = f"""WITH {_q.CMDB_FULL}, {_q.CHANGES},
+hosts AS (SELECT DISTINCT lower(hostname) AS host_key FROM cmdb WHERE hostname <> ''),
+pairs AS (
+    SELECT h.host_key, c.file, c.sheet, c.row_no, c.start_date, c.title
+    FROM hosts h JOIN chg c
+      ON contains(lower(c.title), h.host_key) OR contains(lower(c.observation), h.host_key))
+SELECT host_key, file, sheet, row_no, start_date, title,
+       CAST(row_number() OVER (PARTITION BY host_key ORDER BY start_date DESC, file, sheet, row_no) AS INTEGER) AS rank
+FROM pairs"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from patchscope.functions import rules as R
 from patchscope.plans.changes import changes
+from patchscope.plans import sql_parts as _q
 from patchscope.plans.inventory import filtered_cmdb_list, full_cmdb, old_cmdb, servers
 from patchscope.sources.tables import read_table
 
@@ -240,3 +241,51 @@ def fleet_dashboard(spark, data_dir, client=None):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+SERVER_KPIS_SQL = f"""WITH {_q.SERVERS}
+SELECT CAST(coalesce(sum(total_servers), 0) AS BIGINT) AS total_servers, count(*) AS total_rows,
+       CAST(count(*) FILTER (WHERE has_ggs = 1) AS BIGINT) AS total_ggs,
+       CAST(count(*) FILTER (WHERE has_standby = 1) AS BIGINT) AS with_standby,
+       CAST(count(*) FILTER (WHERE has_standby = 0) AS BIGINT) AS standalone FROM servers"""
+
+SERVERS_BY_ENVIRONMENT_SQL = f"""WITH {_q.SERVERS}
+SELECT environment, CAST(sum(total_servers) AS BIGINT) AS cnt FROM servers GROUP BY environment"""
+
+SERVERS_BY_PATCH_SQL = f"""WITH {_q.SERVERS}
+SELECT psu_version, CAST(sum(total_servers) AS BIGINT) AS cnt FROM servers WHERE psu_version <> '' GROUP BY 1"""
+
+PATCH_COMPLIANCE_SQL = f"""WITH {_q.SERVERS}, t AS (
+    SELECT CAST(coalesce(sum(total_servers), 0) AS BIGINT) AS total,
+           CAST(coalesce(sum(total_servers) FILTER (WHERE contains(psu_version, '19.28') OR contains(psu_version, '19.29')
+                OR contains(psu_version, '19.30')), 0) AS BIGINT) AS updated,
+           CAST(coalesce(sum(total_servers) FILTER (WHERE psu_version <> '' AND NOT (contains(psu_version, '19.28')
+                OR contains(psu_version, '19.29') OR contains(psu_version, '19.30'))), 0) AS BIGINT) AS outdated
+    FROM servers)
+SELECT total, updated, outdated,
+       CAST(CASE WHEN total = 0 THEN 0 ELSE floor(updated::DOUBLE / total * 100 + 0.5) END AS BIGINT) AS updated_pct,
+       CAST(CASE WHEN total = 0 THEN 0 ELSE floor(outdated::DOUBLE / total * 100 + 0.5) END AS BIGINT) AS outdated_pct
+FROM t"""
+
+CHANGES_BY_STATUS_SQL = f"""WITH {_q.CHANGES}
+SELECT status, count(*) AS cnt FROM chg WHERE status <> '' GROUP BY status"""
+
+CHANGES_BY_MONTH_SQL = f"""WITH {_q.CHANGES}
+SELECT year, month, count(*) AS cnt FROM chg GROUP BY year, month"""
+
+CHANGES_BY_ASSIGNEE_SQL = f"""WITH {_q.CHANGES}
+SELECT assigned_to, count(*) AS cnt FROM chg WHERE assigned_to <> '' GROUP BY assigned_to"""
+
+CMDB_BY_TYPE_SQL = f"""WITH {_q.CMDB_FULL} SELECT db_type, count(*) AS cnt FROM cmdb GROUP BY db_type"""
+
+CMDB_BY_STATUS_SQL = f"""WITH {_q.CMDB_FULL} SELECT status, count(*) AS cnt FROM cmdb GROUP BY status"""
+
+CMDB_BY_ENVIRONMENT_SQL = f"""WITH {_q.CMDB_FULL} SELECT environment, count(*) AS cnt FROM cmdb GROUP BY 1"""
+
+CMDB_ACTIVE_TOTALS_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT count(*) AS total, CAST(count(*) FILTER (WHERE status IN ('Ativo', 'Running')) AS BIGINT) AS active FROM cmdb"""
+
+CMDB_CLIENT_BY_TYPE_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT client, db_type, count(*) AS cnt FROM cmdb GROUP BY client, db_type"""

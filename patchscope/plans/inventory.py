@@ -12,6 +12,7 @@ from patchscope.operators import hosts as hs
 from patchscope.operators import servers as sv
 from patchscope.operators import sheets as sh
 from patchscope.operators.lists import number_all, paginate
+from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
 
@@ -266,3 +267,25 @@ def cmdb_facets(spark, data_dir):
     return out.distinct().orderBy("facet", "value")
 
 
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+LOAD_SERVERS_SQL = f"""WITH {_q.SERVERS}
+SELECT file, row_no, environment, primary_hostname, standby_hostname, psu_version, responsible_team,
+       system_product, total_servers, has_standby, has_ggs FROM servers"""
+
+LOAD_CMDB_SQL = f"""WITH {_q.OLD_CMDB}
+SELECT file, row_no, environment, name, contingency_name, db_type, status, ip_address FROM old"""
+
+DROP_BLANK_ROWS_SQL = f"""SELECT file, sheet, row_no, cells, kinds FROM sheet_rows WHERE {_q.KEPT_SHEET_ROW}"""
+
+LOAD_CMDB_FULL_LATAM_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, row_no, client, hostname, db_type, status, zone, country, source_sheet
+FROM cmdb WHERE source_sheet = 'CMDB Geral LATAM'"""
+
+JOIN_CMDB_INVENTORY_SQL = f"""WITH {_q.CMDB_FULL}, {_q.SERVERS}
+SELECT c.file, c.source_sheet, c.row_no, s.file AS server_file, s.row_no AS server_row_no, c.hostname,
+       c.environment, s.psu_version AS oracle_psu, s.start_time AS oracle_start, s.end_time AS oracle_end,
+       s.observation AS oracle_observation, s.primary_contact AS oracle_contact
+FROM cmdb c LEFT JOIN servers s ON lower(c.hostname) = lower(s.primary_hostname) AND c.environment = s.environment"""

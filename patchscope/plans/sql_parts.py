@@ -105,3 +105,70 @@ FINDINGS = f"""findings AS (
 )"""
 
 FINDINGS_CHAIN = ",\n".join([VALID_SCANS, DETECTIONS, FIRST_DEFINITIONS, CATALOG, CMDB_FULL, HOSTS, FINDINGS])
+
+
+def _all_blank(cols: list[str]) -> str:
+    return " AND ".join(f"coalesce({c}, '') = ''" for c in cols)
+
+
+SERVER_TEXT = ["environment", "primary_hostname", "standby_hostname", "psu_version", "email_sent", "alignment",
+               "ggs_version", "primary_contact", "responsible_team", "system_product", "application_day",
+               "start_time", "end_time", "observation"]
+
+SERVERS = f"""servers AS (
+    SELECT file, row_no, {", ".join(f"{clean(c)} AS {c}" for c in SERVER_TEXT if c != "psu_version")},
+           CASE WHEN lower({clean('psu_version')}) = 'descontinuado' THEN '' ELSE {clean('psu_version')} END AS psu_version,
+           CASE WHEN {clean('standby_hostname')} IN ('', 'N/A', 'None') THEN 0 ELSE 1 END AS has_standby,
+           CASE WHEN {clean('standby_hostname')} IN ('', 'N/A', 'None') THEN 1 ELSE 2 END AS total_servers,
+           CASE WHEN contains({clean('primary_hostname')}, '(G)') OR contains({clean('standby_hostname')}, '(G)')
+                THEN 1 ELSE 0 END AS has_ggs
+    FROM server_rows
+    WHERE sheet = 'GetNet - Oracle Databases'
+      AND NOT ({_all_blank(["environment", "primary_hostname", "standby_hostname", "psu_version", "email_sent"])})
+)"""
+
+MONTHS = "['JANEIRO', 'FEVEREIRO', 'MARÇO', 'ABRIL', 'MAIO', 'JUNHO', 'JULHO', 'AGOSTO', 'SETEMBRO', 'OUTUBRO', 'NOVEMBRO', 'DEZEMBRO']"
+
+
+def change_status(x: str) -> str:
+    from patchscope.functions.rules import CHANGE_STATUS_EXACT
+    s = strip(x)
+    exact = " ".join(f"WHEN {s} = '{k}' THEN '{v}'" for k, v in CHANGE_STATUS_EXACT.items())
+    return (f"(CASE WHEN coalesce({s}, '') = '' THEN 'NOVO' {exact} "
+            f"WHEN starts_with(lower({s}), 'freezin') THEN 'FREEZING' ELSE {s} END)")
+
+
+EXTENDED = " OR ".join(f"{clean(f'cell_{i}')} <> ''" for i in range(13, 18))
+CHANGE_TEXT = ["client", "db_type", "environment", "day_of_week", "start_date", "end_date", "change_number",
+               "title", "assigned_to", "observation"]
+
+CHANGES = f"""chg AS (
+    SELECT file, sheet, row_no,
+           2000 + CAST(right(sheet, 2) AS INTEGER) AS year,
+           CAST(list_position({MONTHS}, regexp_extract(sheet, '^(.*)-[0-9]{{2}}$', 1)) AS INTEGER) AS month,
+           {", ".join(f"{clean(c)} AS {c}" for c in CHANGE_TEXT)}, {change_status('status')} AS status,
+           CASE WHEN {EXTENDED} THEN '' ELSE {clean('cell_11')} END AS vulnerability,
+           CASE WHEN {EXTENDED} THEN '' ELSE {clean('cell_12')} END AS opened_by,
+           CASE WHEN {EXTENDED} THEN {clean('cell_11')} ELSE '' END AS vulnerability_before,
+           CASE WHEN {EXTENDED} THEN {clean('cell_17')} ELSE '' END AS new_gmud
+    FROM change_rows
+    WHERE regexp_full_match(sheet, '(JANEIRO|FEVEREIRO|MARÇO|ABRIL|MAIO|JUNHO|JULHO|AGOSTO|SETEMBRO|OUTUBRO|NOVEMBRO|DEZEMBRO)-[0-9]{{2}}')
+      AND NOT ({_all_blank(["client", "db_type", "environment", "status", "day_of_week", "start_date", "end_date",
+                             "change_number", "title", "assigned_to"])})
+)"""
+
+
+def _blank_cell(i: int) -> str:
+    c, k = f"cells[{i + 1}]", f"kinds[{i + 1}]"
+    return (f"({c} IS NULL OR {c} = '' OR ({k} = 'n' AND TRY_CAST({c} AS DOUBLE) = 0) "
+            f"OR ({k} = 'b' AND lower({c}) IN ('false', '0')))")
+
+
+KEPT_SHEET_ROW = "row_no > 1 AND NOT (" + " AND ".join(_blank_cell(i) for i in range(5)) + ")"
+
+OLD_CMDB = f"""old AS (
+    SELECT file, row_no, {clean('cells[1]')} AS environment, {clean('cells[2]')} AS name,
+           {clean('cells[3]')} AS contingency_name, {clean('cells[4]')} AS db_type, {clean('cells[7]')} AS status,
+           {clean('cells[24]')} AS ip_address
+    FROM sheet_rows WHERE sheet = 'GetNet CMDB - Databases' AND {KEPT_SHEET_ROW}
+)"""
