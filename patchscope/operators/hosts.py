@@ -65,30 +65,27 @@ def host_profiles(enriched: DataFrame, servers: DataFrame) -> DataFrame:
     return from_cmdb.unionByName(from_inventory)
 
 
-def substrings(text, lengths: list[int]):
-    """Distinct substrings of ``text`` of each given length (an array)."""
-    parts = []
-    for n in lengths:
-        count = F.length(text) - n + 1
-        parts.append(F.when(count > 0, F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))),
-                                                   lambda i: F.substring(text, i, n)))
-                     .otherwise(F.array().cast("array<string>")))
-    return F.array_distinct(F.flatten(F.array(*parts))) if parts else F.array().cast("array<string>")
-
-
 def change_mentions(changes: DataFrame, host_keys: DataFrame, lengths: list[int]) -> DataFrame:
     """(host_key, change) pairs where the folded title or observation contains the host.
 
     A plain ``contains`` join would compare every host with every change. Here
-    each change emits its distinct substrings of every host-name length found in
-    the fleet, and an equi-join on the host key keeps the exact matches, so the
-    work is text length × number of distinct name lengths and the join shuffles
-    on the key. Title and observation share one array, so a change naming the
-    host twice gives one pair.
+    each text emits, at every position, its substrings of each host-name length
+    found in the fleet (static expressions, so the projection stays in
+    generated code), and an equi-join on the host key keeps the exact matches:
+    the work is text length × number of distinct name lengths, and the join
+    shuffles or broadcasts on the key. A substring cut short at the end of a
+    text can only equal a key that also occurs in full, so no guard is needed;
+    repeated matches of one pair collapse in the final ``distinct``.
     """
-    text_subs = F.array_union(substrings(fold("title"), lengths), substrings(fold("observation"), lengths))
-    subs = changes.select(*CHANGE_KEY, "start_date", "title", F.explode(text_subs).alias("host_key"))
-    return subs.join(host_keys, "host_key")
+    texts = changes.select(*CHANGE_KEY, "start_date", "title",
+                           F.explode(F.array(fold("title"), fold("observation"))).alias("_txt"))
+    texts = texts.where(F.length("_txt") > 0)
+    positions = texts.select(*CHANGE_KEY, "start_date", "title", "_txt",
+                             F.explode(F.sequence(F.lit(1), F.length("_txt"))).alias("_i"))
+    subs = positions.select(*CHANGE_KEY, "start_date", "title",
+                            F.explode(F.array(*[F.substring("_txt", F.col("_i"), F.lit(n)) for n in lengths]))
+                            .alias("host_key"))
+    return subs.join(host_keys, "host_key").distinct()
 
 
 def rank_history(pairs: DataFrame) -> DataFrame:
