@@ -172,3 +172,28 @@ pairs AS (
 SELECT host_key, file, sheet, row_no, start_date, title,
        CAST(row_number() OVER (PARTITION BY host_key ORDER BY start_date DESC, file, sheet, row_no) AS INTEGER) AS rank
 FROM pairs"""
+
+LIST_CHANGES_SQL = f"""WITH {_q.CHANGES}, n AS (
+    SELECT *, row_number() OVER (ORDER BY start_date DESC, file, sheet, row_no) AS position,
+           count(*) OVER () AS total FROM chg)
+SELECT position, file, sheet, row_no, start_date, title, total, CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
+
+EXTRACT_TITLE_HOSTS_SQL = f"""WITH {_q.CHANGES}, split AS (
+    SELECT file, sheet, row_no, string_split(split_part(title, '|', -1), ',') AS parts FROM chg WHERE contains(title, '|')),
+pieces AS (SELECT file, sheet, row_no, unnest(parts) AS piece, generate_subscripts(parts, 1) AS idx FROM split),
+kept AS (SELECT file, sheet, row_no, idx, {_q.strip('piece')} AS host FROM pieces)
+SELECT file, sheet, row_no, CAST(row_number() OVER (PARTITION BY file, sheet, row_no ORDER BY idx) AS INTEGER) AS position,
+       host
+FROM kept WHERE host <> ''"""
+
+FORMAT_REPORT_DATES_SQL = f"""WITH {_q.CHANGES}, p AS (
+    SELECT *, CASE WHEN regexp_full_match(start_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                   THEN TRY_CAST(start_date AS TIMESTAMP) END AS ts FROM chg)
+SELECT file, sheet, row_no,
+       ['Jan', 'Fev', 'Mar', 'Abr', 'Mai', 'Jun', 'Jul', 'Ago', 'Set', 'Out', 'Nov', 'Dez'][month] || '/' ||
+           lpad(CAST(year % 100 AS VARCHAR), 2, '0') AS month_label,
+       CASE WHEN start_date = '' THEN '—' WHEN ts IS NOT NULL THEN strftime(ts, '%d/%m/%Y') ELSE start_date END AS date_label,
+       CASE WHEN start_date = '' THEN '—' WHEN ts IS NOT NULL THEN strftime(ts, '%d/%m/%Y %H:%M') ELSE start_date END
+           AS datetime_label
+FROM p"""

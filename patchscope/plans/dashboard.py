@@ -289,3 +289,32 @@ SELECT count(*) AS total, CAST(count(*) FILTER (WHERE status IN ('Ativo', 'Runni
 
 CMDB_CLIENT_BY_TYPE_SQL = f"""WITH {_q.CMDB_FULL}
 SELECT client, db_type, count(*) AS cnt FROM cmdb GROUP BY client, db_type"""
+
+ENVIRONMENT_SHARE_SQL = f"""WITH {_q.SERVERS}, g AS (SELECT environment, sum(total_servers) AS cnt FROM servers GROUP BY 1)
+SELECT environment, CAST(cnt AS BIGINT) AS cnt,
+       CAST(floor(cnt::DOUBLE / sum(cnt) OVER () * 100 + 0.5) AS BIGINT) AS pct
+FROM g QUALIFY environment <> ''"""
+
+PATCH_SHARE_SQL = f"""WITH {_q.SERVERS}, g AS (SELECT psu_version, sum(total_servers) AS cnt FROM servers GROUP BY 1)
+SELECT psu_version, CAST(cnt AS BIGINT) AS cnt,
+       CAST(floor(cnt::DOUBLE / sum(cnt) OVER () * 100 + 0.5) AS BIGINT) AS pct
+FROM g QUALIFY psu_version <> ''"""
+
+TOP_ASSIGNEES_SQL = f"""WITH {_q.CHANGES}, g AS (
+    SELECT assigned_to, count(*) AS cnt FROM chg WHERE assigned_to <> '' GROUP BY 1),
+r AS (SELECT *, row_number() OVER (ORDER BY cnt DESC, assigned_to) AS rank FROM g)
+SELECT CAST(rank AS INTEGER) AS rank, assigned_to, cnt,
+       CAST(floor(cnt::DOUBLE / (SELECT max(cnt) FROM g) * 100 + 0.5) AS BIGINT) AS pct
+FROM r WHERE rank <= 10"""
+
+HEADLINE_COUNTS_SQL = f"""WITH {_q.CHANGES}, {_q.CMDB_FULL},
+s AS (SELECT status, count(*) AS cnt FROM chg WHERE status <> '' GROUP BY 1),
+t AS (SELECT db_type, count(*) AS cnt FROM cmdb WHERE db_type <> '' GROUP BY 1)
+SELECT CAST(coalesce((SELECT max(cnt) FROM s WHERE contains(lower(status), 'encerrada')), 0) AS BIGINT) AS closed,
+       CAST(coalesce((SELECT sum(cnt) FROM t WHERE db_type = 'Oracle'), 0) AS BIGINT) AS oracle,
+       (SELECT count(*) FROM t) AS types"""
+
+TABLE_TOTALS_SQL = f"""WITH {_q.OLD_CMDB}, {_q.CMDB_FULL}, {_q.CHANGES}
+SELECT 'cmdb_databases' AS table_name, count(*) AS total FROM old
+UNION ALL SELECT 'cmdb_full', count(*) FROM cmdb
+UNION ALL SELECT 'gmuds', count(*) FROM chg"""

@@ -213,3 +213,33 @@ FROM findings
 WINDOW w AS (ORDER BY CASE severity WHEN '5' THEN 1 WHEN '4' THEN 2 WHEN '3' THEN 3 ELSE 4 END,
              host_key, received_at, file, row_no)
 QUALIFY position <= 500"""
+
+DEDUPE_HOSTS_LAST_WINS_SQL = f"""WITH {_q.CMDB_FULL}, {_q.HOSTS}
+SELECT file, host_key, source_sheet, row_no, client, db_type, status, environment FROM hosts"""
+
+LOAD_SCAN_DEMANDS_SQL = f"""WITH {_q.VALID_SCANS}
+SELECT file, row_no, qid_value AS qid, asset_name, coalesce(severity, '') AS severity, coalesce(title, '') AS title,
+       coalesce(TRY_CAST(CASE WHEN regexp_full_match({_q.strip('detection_age')}, '[+-]?[0-9]+')
+                              THEN {_q.strip('detection_age')} END AS INTEGER), 0) AS detection_age,
+       'PagoNxt' AS source
+FROM valid WHERE sheet = 'DEMANDAS PM'"""
+
+SEVERITY_PROFILE_SQL = f"""WITH {_q.FINDINGS_CHAIN},
+s AS (SELECT severity, count(*) AS cnt FROM findings GROUP BY severity)
+SELECT severity, cnt, greatest(cnt::DOUBLE / max(cnt) OVER () * 100, 5.0) AS pct,
+       CASE severity WHEN '5' THEN 'URG' WHEN '4' THEN 'CRIT' WHEN '3' THEN 'HIGH' WHEN '2' THEN 'MED'
+                     WHEN '1' THEN 'INF' ELSE 'S' || severity END AS label
+FROM s"""
+
+TOP_RISK_ENVIRONMENT_SQL = f"""WITH {_q.FINDINGS_CHAIN},
+crit AS (
+    SELECT *, row_number() OVER (PARTITION BY host_key ORDER BY received_at, file, row_no) AS rn,
+           count(*) OVER (PARTITION BY host_key) AS n
+    FROM findings WHERE severity IN ('4', '5')),
+top AS (
+    SELECT row_number() OVER (ORDER BY n DESC, received_at, file, row_no) AS rank, cmdb_environment AS env, n
+    FROM crit WHERE rn = 1 ORDER BY n DESC, received_at, file, row_no LIMIT 10),
+env AS (SELECT env, sum(n) AS total, min(rank) AS best FROM top WHERE coalesce(env, '') <> '' GROUP BY env),
+pick AS (SELECT env AS environment, CAST(total AS BIGINT) AS total, 0 AS fb, best FROM env
+         UNION ALL SELECT 'NOT FOUND', 0, 1, 0)
+SELECT environment, total FROM pick ORDER BY fb, total DESC, best LIMIT 1"""

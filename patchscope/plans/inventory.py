@@ -289,3 +289,57 @@ SELECT c.file, c.source_sheet, c.row_no, s.file AS server_file, s.row_no AS serv
        c.environment, s.psu_version AS oracle_psu, s.start_time AS oracle_start, s.end_time AS oracle_end,
        s.observation AS oracle_observation, s.primary_contact AS oracle_contact
 FROM cmdb c LEFT JOIN servers s ON lower(c.hostname) = lower(s.primary_hostname) AND c.environment = s.environment"""
+
+HOST_PROFILES_SQL = f"""WITH {_q.CMDB_FULL}, {_q.SERVERS}, {_q.ENRICHED},
+from_cmdb AS (
+    SELECT lower(hostname) AS host_key, hostname, environment, db_type, status, oracle_psu, oracle_team,
+           oracle_standby, 'CMDB Full' AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY lower(hostname) ORDER BY file, sheet_rank, row_no,
+                 server_row_no IS NULL, server_file, server_row_no) AS rn FROM enriched WHERE hostname <> '')
+    WHERE rn = 1),
+from_inv AS (
+    SELECT lower(primary_hostname) AS host_key, primary_hostname AS hostname, environment, 'Oracle' AS db_type,
+           'In Inventory Only' AS status, psu_version AS oracle_psu, responsible_team AS oracle_team,
+           CAST(NULL AS VARCHAR) AS oracle_standby, 'Inventory Only' AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY lower(primary_hostname) ORDER BY file, row_no) AS rn
+          FROM servers WHERE primary_hostname <> '')
+    WHERE rn = 1 AND lower(primary_hostname) NOT IN (SELECT host_key FROM from_cmdb))
+SELECT * FROM from_cmdb UNION ALL SELECT * FROM from_inv"""
+
+PROJECT_HOST_FALLBACKS_SQL = f"""WITH {_q.CMDB_FULL_WIDE}, {_q.SERVERS}, {_q.ENRICHED}
+SELECT file, source_sheet, row_no, server_file, server_row_no, hostname,
+       coalesce(nullif(ip_service, ''), nullif(ip_backup, ''), '') AS ip,
+       coalesce(nullif(oracle_psu, ''), nullif(db_version, ''), '') AS psu,
+       coalesce(nullif(oracle_contact, ''), nullif(primary_contact, ''), '') AS contact,
+       CASE WHEN coalesce(oracle_start, '') <> '' AND coalesce(oracle_end, '') <> ''
+            THEN oracle_start || ' - ' || oracle_end ELSE '' END AS "window"
+FROM enriched"""
+
+LIST_SERVERS_SQL = f"""WITH {_q.SERVERS}, n AS (
+    SELECT *, row_number() OVER (ORDER BY environment, primary_hostname, file, row_no) AS position,
+           count(*) OVER () AS total FROM servers)
+SELECT position, file, row_no, environment, primary_hostname, psu_version, total,
+       CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
+
+LIST_CMDB_FULL_SQL = f"""WITH {_q.CMDB_FULL}, {_q.SERVERS}, {_q.ENRICHED}, n AS (
+    SELECT *, row_number() OVER (ORDER BY client, environment, hostname, file, sheet_rank, row_no,
+                                 server_row_no NULLS FIRST) AS position, count(*) OVER () AS total FROM enriched)
+SELECT file, position, source_sheet, row_no, client, hostname, oracle_psu, total,
+       CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
+
+CMDB_FACETS_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT DISTINCT 'client' AS facet, client AS value FROM cmdb WHERE client IS NOT NULL
+UNION SELECT DISTINCT 'db_type', db_type FROM cmdb WHERE db_type <> ''
+UNION SELECT DISTINCT 'status', status FROM cmdb WHERE status <> ''
+UNION SELECT DISTINCT 'environment', environment FROM cmdb WHERE environment <> ''"""
+
+INVENTORY_FACETS_SQL = f"""WITH {_q.SERVERS}, {_q.CHANGES}, {_q.OLD_CMDB}
+SELECT DISTINCT 'server_environment' AS facet, environment AS value FROM servers WHERE environment <> ''
+UNION SELECT DISTINCT 'server_psu', psu_version FROM servers WHERE psu_version <> ''
+UNION SELECT DISTINCT 'change_status', status FROM chg WHERE status <> ''
+UNION SELECT DISTINCT 'change_assignee', assigned_to FROM chg WHERE assigned_to <> ''
+UNION SELECT DISTINCT 'change_year', CAST(year AS VARCHAR) FROM chg
+UNION SELECT DISTINCT 'cmdb_environment', environment FROM old WHERE environment <> ''
+UNION SELECT DISTINCT 'cmdb_type', db_type FROM old WHERE db_type <> ''"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from patchscope.operators import findings as fd
 from patchscope.operators import scans as sc
 from patchscope.operators import scope as sp
+from patchscope.plans import sql_parts as _q
 from patchscope.plans.findings import catalog
 from patchscope.plans.inventory import full_cmdb
 from patchscope.sources.tables import read_table
@@ -47,3 +48,29 @@ def findings_by_user_scope(spark, data_dir):
                     F.coalesce("critical", F.lit(0)).cast("bigint").alias("critical")))
 
 
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+_EFFECTIVE = """CASE WHEN client_restriction IS NOT NULL AND client_restriction NOT IN ('', 'none')
+                     THEN client_restriction ELSE '' END"""
+
+FILTER_TENANT_SCOPE_SQL = f"""WITH {_q.CMDB_FULL},
+u AS (SELECT username, {_EFFECTIVE} AS eff FROM user_scopes)
+SELECT c.file, u.username, u.eff AS effective_client, c.source_sheet, c.row_no, c.client, c.hostname
+FROM u JOIN cmdb c ON u.eff IN ('', 'none', 'Todos') OR c.client = u.eff"""
+
+FINDINGS_BY_USER_SCOPE_SQL = f"""WITH {_q.VALID_SCANS}, {_q.DETECTIONS}, {_q.FIRST_DEFINITIONS}, {_q.CATALOG},
+{_q.CMDB_FULL},
+u AS (SELECT username, {_EFFECTIVE} AS eff FROM user_scopes),
+scoped AS (
+    SELECT u.username, u.eff, c.* FROM u JOIN cmdb c ON u.eff IN ('', 'none', 'Todos') OR c.client = u.eff),
+hosts AS (
+    SELECT * FROM (SELECT *, lower(hostname) AS host_key, row_number() OVER (
+        PARTITION BY username, lower(hostname) ORDER BY file DESC, sheet_rank DESC, row_no DESC) AS rn
+        FROM scoped WHERE hostname <> '') WHERE rn = 1),
+f AS (SELECT h.username, h.host_key, c.severity FROM det d JOIN catalog c USING (qid)
+      JOIN hosts h ON lower(d.asset_name) = h.host_key)
+SELECT u.username, u.eff AS effective_client, count(DISTINCT f.host_key) AS hosts,
+       CAST(count(f.severity) FILTER (WHERE f.severity IN ('4', '5')) AS BIGINT) AS critical
+FROM u LEFT JOIN f USING (username) GROUP BY u.username, u.eff"""

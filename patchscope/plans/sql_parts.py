@@ -172,3 +172,16 @@ OLD_CMDB = f"""old AS (
            {clean('cells[24]')} AS ip_address
     FROM sheet_rows WHERE sheet = 'GetNet CMDB - Databases' AND {KEPT_SHEET_ROW}
 )"""
+
+CMDB_FULL_WIDE = CMDB_FULL.replace(
+    f"{clean('ip_service')} AS ip_service",
+    f"{clean('ip_service')} AS ip_service, {clean('ip_backup')} AS ip_backup, {clean('db_version')} AS db_version, "
+    f"{clean('primary_contact')} AS primary_contact, {clean('system_product')} AS system_product, "
+    f"{clean('description')} AS description")
+
+ENRICHED = """enriched AS (
+    SELECT c.*, s.file AS server_file, s.row_no AS server_row_no, s.psu_version AS oracle_psu,
+           s.start_time AS oracle_start, s.end_time AS oracle_end, s.primary_contact AS oracle_contact,
+           s.responsible_team AS oracle_team, s.standby_hostname AS oracle_standby
+    FROM cmdb c LEFT JOIN servers s ON lower(c.hostname) = lower(s.primary_hostname) AND c.environment = s.environment
+)"""

@@ -8,22 +8,13 @@ from patchscope.plans import changes as chg
 from patchscope.plans import dashboard as dash
 from patchscope.plans import findings as fnd
 from patchscope.plans import inventory as inv
+from patchscope.plans import scope as scp
 
 from conftest import duck
 from helpers import assert_same_rows
 
-CASES = {
-    "filter_scan_rows": (fnd.filter_scan_rows, fnd.FILTER_SCAN_ROWS_SQL),
-    "merge_catalog_new_qids": (fnd.merge_catalog_new_qids, fnd.MERGE_CATALOG_NEW_QIDS_SQL),
-    "join_findings_hosts": (fnd.join_findings_hosts, fnd.JOIN_FINDINGS_HOSTS_SQL),
-    "vulnerable_host_count": (fnd.vulnerable_host_count, fnd.VULNERABLE_HOST_COUNT_SQL),
-    "findings_by_severity": (fnd.findings_by_severity, fnd.FINDINGS_BY_SEVERITY_SQL),
-    "findings_by_squad": (fnd.findings_by_squad, fnd.FINDINGS_BY_SQUAD_SQL),
-    "critical_exposure": (fnd.critical_exposure, fnd.CRITICAL_EXPOSURE_SQL),
-    "top_vulnerable_hosts": (fnd.top_vulnerable_hosts, fnd.TOP_VULNERABLE_HOSTS_SQL),
-    "list_findings": (fnd.list_findings, fnd.LIST_FINDINGS_SQL),
-}
-for _mod in (inv, chg, dash):
+CASES = {}
+for _mod in (fnd, inv, chg, dash, scp):
     for _name in dir(_mod):
         if _name.endswith("_SQL"):
             CASES[_name[:-4].lower()] = (getattr(_mod, _name[:-4].lower()), getattr(_mod, _name))
