@@ -221,8 +221,7 @@ CMDB_CSV_COLUMNS = ["client", "hostname", "contingency", "db_type", "db_version"
 
 def export_csv(spark, df, order_keys, columns, root, name):
     """Sort by ``order_keys`` (columns of ``df``), keep ``columns``, write one CSV, read it back."""
-    ordered = df.orderBy(*[F.col(k) if isinstance(k, str) else k for k in order_keys]).select(*columns)
-    path = csvsink.write_csv(spark, ordered, [], root, name)
+    path = csvsink.write_csv(spark, df, order_keys, root, name, columns)
     return csvsink.read_csv(spark, path, columns)
 
 

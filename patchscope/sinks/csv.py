@@ -6,26 +6,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BOM = "\ufeff"
-CSV_OPTIONS = {
-    "header": "true", "quote": '"', "escape": '"', "emptyValue": "", "nullValue": "",
-    "lineSep": "\r\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "encoding": "UTF-8",
-}
 
 
-def write_csv(spark: SparkSession, df: DataFrame, order: list[Column | str], folder: str, name: str) -> str:
-    """Write ``df`` in ``order`` (or as already sorted) as ``<folder>/<name>.csv``; return its path.
+def quote_field(c) -> F.Column:
+    """Minimal quoting: a field with a comma, quote or line break is quoted, quotes doubled."""
+    v = F.coalesce(F.col(c) if isinstance(c, str) else c, F.lit(""))
+    return F.when(v.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))
+                  ).otherwise(v)
 
-    The sort is a range-partitioned global sort; the sorted partitions are then
-    concatenated in order into the single output file. The byte-order mark
-    rides on the first header name.
+
+def _quote_name(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if any(ch in name for ch in ',"\r\n') else name
+
+
+def write_csv(spark: SparkSession, df: DataFrame, order: list[Column | str], folder: str, name: str,
+              columns: list[str] | None = None) -> str:
+    """Write ``columns`` of ``df`` sorted by ``order`` as ``<folder>/<name>.csv``; return its path.
+
+    Lines are built with native string expressions and written by the text
+    writer, so values keep their bytes (a line break inside a quoted value
+    stays as it is). The header and the rows go through one range-partitioned
+    global sort (header first), whose partitions are then concatenated in
+    order into the single output file.
     """
-    cols = df.columns
-    if order:
-        df = df.orderBy(*[F.col(c) if isinstance(c, str) else c for c in order])
-    out = df.select(F.col(cols[0]).alias(BOM + cols[0]), *cols[1:])
+    cols = columns or df.columns
+    rows = df.select("*", F.lit(1).alias("_header_last"),
+                     F.concat_ws(",", *[quote_field(c) for c in cols]).alias("_line"))
+    head = spark.range(1).select(*[F.lit(None).cast(t).alias(n) for n, t in df.dtypes],
+                                 F.lit(0).alias("_header_last"),
+                                 F.lit(BOM + ",".join(_quote_name(c) for c in cols)).alias("_line"))
+    keys = [F.col("_header_last")] + [F.col(c) if isinstance(c, str) else c for c in order]
+    lines = head.unionByName(rows).orderBy(*keys).select(F.col("_line").alias("value"))
     tmp = f"{folder}/_{name}_parts"
-    out.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(tmp)
+    lines.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(tmp)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tmp_path = jvm.org.apache.hadoop.fs.Path(tmp)
