@@ -82,8 +82,12 @@ def load_tenant_databases(sheet_rows: DataFrame) -> DataFrame:
 def profile_headers(sheet_rows: DataFrame) -> DataFrame:
     """Per (file, sheet), the first of rows 1..10 with more than three non-blank cells."""
     present = F.filter("cells", lambda x: x.isNotNull() & (strip(x) != ""))
-    candidate = (F.col("row_no").between(1, HEADER_SCAN_ROWS)) & (F.size(present) > HEADER_MIN_CELLS)
-    first = F.min(F.when(candidate, F.struct(F.col("row_no"), present.alias("headers")))).alias("first")
-    return (sheet_rows.groupBy("file", "sheet").agg(first)
+    top = (sheet_rows.where(F.col("row_no").between(1, HEADER_SCAN_ROWS))
+           .select("file", "sheet", "row_no", present.alias("headers"))
+           .where(F.size("headers") > HEADER_MIN_CELLS))
+    first = top.groupBy("file", "sheet").agg(F.min(F.struct("row_no", "headers")).alias("first"))
+    # Every sheet gets a row; listing them reads only the two key columns.
+    sheets = sheet_rows.select("file", "sheet").distinct()
+    return (sheets.join(first, ["file", "sheet"], "left")
             .select("file", "sheet", F.col("first.row_no").alias("header_row"),
                     F.coalesce(F.col("first.headers"), F.array().cast("array<string>")).alias("headers")))
