@@ -242,3 +242,41 @@ def export_cmdb_csv(spark, data_dir, client=None, target_root=None):
     keys = ["client", "environment", "hostname", "file", "sheet_rank", "row_no",
             F.col("server_row_no").asc_nulls_first()]
     return export_csv(spark, pinv.enriched_cmdb(spark, data_dir, client), keys, CMDB_CSV_COLUMNS, root, "cmdb_full")
+
+
+# --- single-table loads: write the cleaned table (replacing it) and return it ----------------
+
+def _replace_one(spark, df, name, partition_by, target_root, job):
+    root = _root(spark, target_root, job)
+    staged = tb.replace_tables(spark, {name: (df, partition_by)}, root)
+    return spark.read.parquet(staged[name])
+
+
+def load_servers(spark, data_dir, target_root=None):
+    out = _replace_one(spark, pinv.servers(spark, data_dir), "servers", None, target_root, "servers")
+    return out.select("file", "row_no", "environment", "primary_hostname", "standby_hostname", "psu_version",
+                      "responsible_team", "system_product", "total_servers", "has_standby", "has_ggs")
+
+
+def load_cmdb(spark, data_dir, target_root=None):
+    out = _replace_one(spark, pinv.old_cmdb(spark, data_dir), "cmdb_databases", None, target_root, "cmdb")
+    return out.select("file", "row_no", "environment", "name", "contingency_name", "db_type", "status", "ip_address")
+
+
+def load_planning(spark, data_dir, target_root=None):
+    out = _replace_one(spark, pinv.planning(spark, data_dir), "planning", None, target_root, "planning")
+    return out.select("file", "row_no", "hostname", "contingency_name", "start_time", "end_time", "validation_contact")
+
+
+def load_tenant_databases(spark, data_dir, target_root=None):
+    out = _replace_one(spark, pinv.tenant_databases(spark, data_dir), "pagonxt_databases", None, target_root,
+                       "pagonxt")
+    return out.select("file", "row_no", "environment", "name", "contingent", "psu_version", "ip", "status", "os")
+
+
+def load_changes(spark, data_dir, target_root=None):
+    """Write ``gmuds`` partitioned by sheet year and month, replacing it."""
+    out = _replace_one(spark, pch.changes(spark, data_dir), "gmuds", ["year", "month"], target_root, "gmuds")
+    return out.select("file", "sheet", "row_no", F.col("year").cast("int").alias("year"),
+                      F.col("month").cast("int").alias("month"), "client", "status", "start_date", "title",
+                      "assigned_to", "vulnerability", "opened_by", "vulnerability_before", "new_gmud")
