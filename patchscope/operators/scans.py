@@ -93,17 +93,21 @@ def detections(scans: DataFrame) -> DataFrame:
             ))
 
 
-def first_definitions(scans: DataFrame) -> DataFrame:
+def first_definitions(scans: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One definition per valid qid: the first valid row in load order.
 
     A single aggregation keyed by qid; the minimum of a struct led by the load
     order picks the first row and combines map-side, so a qid found in a third
-    of all rows still aggregates in parallel.
+    of all rows still aggregates in parallel. Rows of qids in ``known`` (a qid
+    column) are dropped by an anti join before aggregating.
     """
     first = F.min(F.struct(*[F.col(c) for c in SCAN_LOAD_ORDER],
                            raw("title").alias("title"), raw("severity").alias("severity"),
                            raw("solution").alias("solution"))).alias("first")
-    return (valid_scan_rows(scans)
+    valid = valid_scan_rows(scans)
+    if known is not None:
+        valid = valid.join(known.select(F.col("qid").alias("qid_value")), "qid_value", "left_anti")
+    return (valid
             .groupBy(F.col("qid_value").alias("qid"))
             .agg(first)
             .select("qid", "first.file", "first.row_no", "first.received_at",
@@ -121,12 +125,12 @@ def merge_catalog(vuln_defs: DataFrame, scans: DataFrame) -> DataFrame:
     """The held catalog unchanged plus first-seen definitions of unseen qids.
 
     An existing definition is never changed; merging again adds nothing. The
-    anti join keys on qid, and the catalog side is a dimension sized by the
-    number of distinct qids, so adaptive execution broadcasts it when small.
+    anti join runs before the per-qid aggregation, so only rows of unseen qids
+    are aggregated; the held catalog is a fixed-size dimension that adaptive
+    execution broadcasts once it has measured it.
     """
     held = held_catalog(vuln_defs)
-    added = (first_definitions(scans)
-             .join(held.select("qid"), "qid", "left_anti")
+    added = (first_definitions(scans, known=held.select("qid"))
              .select("qid", "title", "severity", F.lit("").alias("threat"), "solution",
                      F.lit("").alias("category"), F.lit(True).alias("new")))
     return held.unionByName(added)
