@@ -9,6 +9,7 @@ from patchscope.functions import rules as R
 from patchscope.plans.changes import changes
 from patchscope.plans import sql_parts as _q
 from patchscope.plans.inventory import filtered_cmdb_list, full_cmdb, old_cmdb, servers
+from patchscope.session import checkpoint_root
 from patchscope.sources.tables import read_table
 
 SECOND_TENANT = "PagoNxt"
@@ -196,13 +197,18 @@ def fleet_dashboard(spark, data_dir, client=None):
 
     Each table is scanned once: one GROUPING SETS aggregate per table (planned
     as Expand + HashAggregate) yields all of that table's breakdowns and its
-    total together. Values equal those of the separate breakdown jobs.
+    total together. Each aggregate has one row per distinct breakdown value and
+    is checkpointed (to the session's checkpoint folder) so that the sections
+    read it instead of re-planning the scan. Values equal those of the separate
+    breakdown jobs.
     """
+    checkpoint_root(spark)
     srv = servers(spark, data_dir)
     s_gs = srv.groupingSets([["environment"], ["psu_version"], []], "environment", "psu_version").agg(
         F.grouping_id().alias("g"), F.sum("total_servers").cast("bigint").alias("weight"),
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("has_ggs") == 1).alias("ggs"),
-        F.count_if(F.col("has_standby") == 1).alias("standby"), F.count_if(F.col("has_standby") == 0).alias("alone"))
+        F.count_if(F.col("has_standby") == 1).alias("standby"), F.count_if(F.col("has_standby") == 0).alias("alone")
+    ).checkpoint(eager=True)
     s_tot = s_gs.where(F.col("g") == 3)
     zero_servers = client == SECOND_TENANT
     kpi_cols = {"total_servers": F.lit(0) if zero_servers else F.coalesce(F.col("weight"), F.lit(0)),
@@ -213,10 +219,11 @@ def fleet_dashboard(spark, data_dir, client=None):
 
     chg = changes(spark, data_dir, client)
     c_gs = chg.groupingSets([["status"], ["year", "month"], ["assigned_to"], []], "status", "year", "month",
-                            "assigned_to").agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt"))
+                            "assigned_to").agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt")
+                                               ).checkpoint(eager=True)
     full = full_cmdb(spark, data_dir, client)
     m_gs = full.groupingSets([["db_type"], ["environment"], ["status"], []], "db_type", "environment", "status").agg(
-        F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt"))
+        F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
     old_total = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
 
     def rows(df, section, name_col, value_col):
