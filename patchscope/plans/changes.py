@@ -197,3 +197,56 @@ SELECT file, sheet, row_no,
        CASE WHEN start_date = '' THEN '—' WHEN ts IS NOT NULL THEN strftime(ts, '%d/%m/%Y %H:%M') ELSE start_date END
            AS datetime_label
 FROM p"""
+
+UPDATE_CHANGES_SQL = f"""WITH {_q.CHANGES}, {_q.LAST_UPDATES}
+SELECT c.file, c.sheet, c.row_no,
+       CASE WHEN u.rn IS NULL THEN c.client ELSE u.client END AS client,
+       CASE WHEN u.rn IS NULL THEN c.status ELSE u.status END AS status,
+       CASE WHEN u.rn IS NULL THEN c.start_date ELSE u.start_date END AS start_date,
+       CASE WHEN u.rn IS NULL THEN c.title ELSE u.title END AS title,
+       CASE WHEN u.rn IS NULL THEN c.assigned_to ELSE u.assigned_to END AS assigned_to,
+       CASE WHEN u.rn IS NULL THEN c.observation ELSE u.observation END AS observation,
+       CASE WHEN u.rn IS NULL THEN c.vulnerability ELSE u.vulnerability END AS vulnerability,
+       CASE WHEN u.rn IS NULL THEN c.opened_by ELSE u.opened_by END AS opened_by,
+       c.year, c.month
+FROM chg c LEFT JOIN last_upd u USING (file, sheet, row_no)"""
+
+APPLY_CHANGE_EDITS_SQL = f"""WITH {_q.CHANGES}, {_q.LAST_UPDATES},
+deleted AS (SELECT DISTINCT file, sheet, row_no FROM change_edits WHERE action = 'delete')
+SELECT c.file, c.sheet, c.row_no,
+       CASE WHEN u.rn IS NULL THEN c.status ELSE u.status END AS status,
+       CASE WHEN u.rn IS NULL THEN c.title ELSE u.title END AS title,
+       CASE WHEN u.rn IS NULL THEN c.assigned_to ELSE u.assigned_to END AS assigned_to,
+       CASE WHEN u.rn IS NULL THEN c.observation ELSE u.observation END AS observation
+FROM chg c LEFT JOIN last_upd u USING (file, sheet, row_no)
+WHERE (c.file, c.sheet, c.row_no) NOT IN (SELECT (file, sheet, row_no) FROM deleted)"""
+
+DELETE_CHANGES_SQL = f"""WITH {_q.CHANGES}
+SELECT DISTINCT e.file, e.sheet, e.row_no,
+       EXISTS (SELECT 1 FROM chg c WHERE c.file = e.file AND c.sheet = e.sheet AND c.row_no = e.row_no) AS existed
+FROM change_edits e WHERE e.action = 'delete'"""
+
+LOOKUP_CHANGES_SQL = f"""WITH {_q.CHANGES}
+SELECT file, sheet, row_no, year, month, status, title FROM chg
+WHERE (file, sheet, row_no) IN (SELECT (file, sheet, row_no) FROM change_edits)"""
+
+GENERATE_CHANGE_TITLES_SQL = f"""SELECT form_id,
+    '[' || CASE WHEN {_q.clean('change_type')} <> '' THEN {_q.clean('change_type')}
+                WHEN {_q.clean('client')} = 'PagoNxt' THEN 'PagoNxt' ELSE 'Escopo Fechado' END
+        || ' - BD' || CASE WHEN {_q.clean('priority')} <> '' THEN ' - ' || {_q.clean('priority')} ELSE '' END
+        || '] Atualização PSU ' || CASE WHEN {_q.clean('psu_level')} <> '' THEN {_q.clean('psu_level')} ELSE '19.29' END
+        || ' conforme orientação Oracle | ' || {_q.clean('hosts')} AS generated_title
+FROM change_forms"""
+
+DERIVE_CHANGE_CALENDAR_SQL = f"""WITH p AS (
+    SELECT form_id,
+           CASE WHEN regexp_full_match({_q.strip('start_at')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_STRPTIME({_q.strip('start_at')}, '%Y-%m-%dT%H:%M') END AS start_ts,
+           CASE WHEN regexp_full_match({_q.strip('end_at')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                THEN TRY_STRPTIME({_q.strip('end_at')}, '%Y-%m-%dT%H:%M') END AS end_parsed
+    FROM change_forms)
+SELECT form_id, start_ts, coalesce(end_parsed, start_ts + INTERVAL 2 HOUR) AS end_ts,
+       {_q.MONTHS}[month(start_ts)] || '-' || lpad(CAST(year(start_ts) % 100 AS VARCHAR), 2, '0') AS sheet,
+       ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado', 'Domingo'][isodow(start_ts)]
+           AS weekday
+FROM p WHERE start_ts IS NOT NULL"""

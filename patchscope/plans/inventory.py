@@ -343,3 +343,13 @@ UNION SELECT DISTINCT 'change_assignee', assigned_to FROM chg WHERE assigned_to
 UNION SELECT DISTINCT 'change_year', CAST(year AS VARCHAR) FROM chg
 UNION SELECT DISTINCT 'cmdb_environment', environment FROM old WHERE environment <> ''
 UNION SELECT DISTINCT 'cmdb_type', db_type FROM old WHERE db_type <> ''"""
+
+LOAD_PLANNING_SQL = f"""SELECT file, row_no, hostname, contingency_name, start_time, end_time, validation_contact
+FROM ({_q.sheet_layout(sh.PLANNING_SHEET, sh.PLANNING_COLUMNS)})"""
+
+LOAD_TENANT_DATABASES_SQL = f"""SELECT file, row_no, environment, name, contingent, psu_version, ip, status, os
+FROM ({_q.sheet_layout(sh.TENANT_DB_SHEET, sh.TENANT_DB_COLUMNS)})"""
+
+LIST_PLANNING_SQL = f"""SELECT row_number() OVER (ORDER BY hostname, file, row_no) AS position, file, row_no, hostname,
+       start_time, end_time
+FROM ({_q.sheet_layout(sh.PLANNING_SHEET, sh.PLANNING_COLUMNS)})"""

@@ -185,3 +185,14 @@ ENRICHED = """enriched AS (
            s.responsible_team AS oracle_team, s.standby_hostname AS oracle_standby
     FROM cmdb c LEFT JOIN servers s ON lower(c.hostname) = lower(s.primary_hostname) AND c.environment = s.environment
 )"""
+
+
+def sheet_layout(sheet: str, columns: list[str]) -> str:
+    cols = ", ".join(f"{clean(f'cells[{i + 1}]')} AS {c}" for i, c in enumerate(columns))
+    return f"SELECT file, row_no, {cols} FROM sheet_rows WHERE sheet = '{sheet}' AND {KEPT_SHEET_ROW}"
+
+
+LAST_UPDATES = """last_upd AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file, sheet, row_no ORDER BY edit_seq DESC) AS rn
+                   FROM change_edits WHERE action = 'update') WHERE rn = 1
+)"""

@@ -8,6 +8,7 @@ from patchscope.plans import changes as chg
 from patchscope.plans import dashboard as dash
 from patchscope.plans import findings as fnd
 from patchscope.plans import inventory as inv
+from patchscope.plans import loads as lds
 from patchscope.plans import scope as scp
 
 from conftest import duck
@@ -17,7 +18,8 @@ CASES = {}
 for _mod in (fnd, inv, chg, dash, scp):
     for _name in dir(_mod):
         if _name.endswith("_SQL"):
-            CASES[_name[:-4].lower()] = (getattr(_mod, _name[:-4].lower()), getattr(_mod, _name))
+            _job = _name[:-4].lower()
+            CASES[_job] = (getattr(_mod, _job, None) or getattr(lds, _job), getattr(_mod, _name))
 
 
 @pytest.fixture(scope="module")
