@@ -250,3 +250,32 @@ SELECT form_id, start_ts, coalesce(end_parsed, start_ts + INTERVAL 2 HOUR) AS en
        ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado', 'Domingo'][isodow(start_ts)]
            AS weekday
 FROM p WHERE start_ts IS NOT NULL"""
+
+NORMALIZE_CHANGE_STATUS_SQL = f"""SELECT file, sheet, row_no, status AS raw_status, {_q.change_status('status')} AS status
+FROM change_rows"""
+
+UNION_MONTH_SHEETS_SQL = f"""SELECT file, sheet, row_no, 2000 + CAST(right(sheet, 2) AS INTEGER) AS year,
+       CAST(list_position({_q.MONTHS}, regexp_extract(sheet, '^(.*)-[0-9]{{2}}$', 1)) AS INTEGER) AS month, start_date
+FROM change_rows
+WHERE regexp_full_match(sheet, '(JANEIRO|FEVEREIRO|MARÇO|ABRIL|MAIO|JUNHO|JULHO|AGOSTO|SETEMBRO|OUTUBRO|NOVEMBRO|DEZEMBRO)-[0-9]{{2}}')"""
+
+RESOLVE_CHANGE_LAYOUT_SQL = f"""SELECT file, sheet, row_no, ({_q.EXTENDED}) AS extended,
+       CASE WHEN {_q.EXTENDED} THEN '' ELSE {_q.clean('cell_11')} END AS vulnerability,
+       CASE WHEN {_q.EXTENDED} THEN '' ELSE {_q.clean('cell_12')} END AS opened_by,
+       {", ".join(f"CASE WHEN {_q.EXTENDED} THEN {_q.clean(f'cell_{11 + i}')} ELSE '' END AS {n}" for i, n in enumerate(
+           ["vulnerability_before", "vulnerability_after", "closing_code", "needs_replan", "new_start_date",
+            "new_end_date", "new_gmud"]))}
+FROM change_rows"""
+
+CLASSIFY_STATUS_SQL = f"""WITH {_q.CHANGES}, s AS (SELECT *, lower(status) AS ls FROM chg)
+SELECT file, sheet, row_no, status,
+       CASE WHEN status = '' THEN NULL
+            WHEN contains(ls, 'encerrada') OR contains(ls, 'conclu') THEN 'encerrada'
+            WHEN contains(ls, 'implementar') OR contains(ls, 'em andamento') THEN 'implementar'
+            WHEN contains(ls, 'replanejar') OR contains(ls, 'replanejada') THEN 'replanejar'
+            WHEN contains(ls, 'cancel') THEN 'cancelada'
+            WHEN contains(ls, 'ativo') OR contains(ls, 'ativa') THEN 'ativo'
+            WHEN contains(ls, 'aberta') OR contains(ls, 'aberto') THEN 'aberta'
+            ELSE 'implementar' END AS status_class,
+       contains(status, 'Sucesso') AS success
+FROM s"""

@@ -243,3 +243,18 @@ env AS (SELECT env, sum(n) AS total, min(rank) AS best FROM top WHERE coalesce(e
 pick AS (SELECT env AS environment, CAST(total AS BIGINT) AS total, 0 AS fb, best FROM env
          UNION ALL SELECT 'NOT FOUND', 0, 1, 0)
 SELECT environment, total FROM pick ORDER BY fb, total DESC, best LIMIT 1"""
+
+CLASSIFY_SQUAD_SQL = f"""WITH {_q.VALID_SCANS}, {_q.FIRST_DEFINITIONS}, {_q.CATALOG}
+SELECT qid, title, {_q.squad('title')} AS squad FROM catalog"""
+
+DEDUPE_CATALOG_FIRST_WINS_SQL = f"""WITH {_q.VALID_SCANS}, {_q.FIRST_DEFINITIONS}
+SELECT qid, file, row_no, title, severity, solution FROM firsts"""
+
+JOIN_DETECTION_CATALOG_SQL = f"""WITH {_q.VALID_SCANS}, {_q.DETECTIONS}, {_q.FIRST_DEFINITIONS}, {_q.CATALOG}
+SELECT d.file, d.row_no, d.qid, d.asset_name, c.title, c.severity, c.solution FROM det d JOIN catalog c USING (qid)"""
+
+FILTER_FINDINGS_BY_SQUAD_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT file, row_no, qid, host_key, severity, squad FROM findings"""
+
+SEARCH_FINDINGS_SQL = f"""WITH {_q.FINDINGS_CHAIN}
+SELECT file, row_no, qid, asset_name, title, squad FROM findings"""

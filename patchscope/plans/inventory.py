@@ -353,3 +353,66 @@ FROM ({_q.sheet_layout(sh.TENANT_DB_SHEET, sh.TENANT_DB_COLUMNS)})"""
 LIST_PLANNING_SQL = f"""SELECT row_number() OVER (ORDER BY hostname, file, row_no) AS position, file, row_no, hostname,
        start_time, end_time
 FROM ({_q.sheet_layout(sh.PLANNING_SHEET, sh.PLANNING_COLUMNS)})"""
+
+CLEAN_TEXT_SQL = f"""SELECT file, row_no, {_q.clean('environment')} AS environment,
+       {_q.clean('primary_hostname')} AS primary_hostname, {_q.clean('standby_hostname')} AS standby_hostname,
+       {_q.clean('psu_version')} AS psu_version, {_q.clean('observation')} AS observation FROM server_rows"""
+
+DERIVE_SERVER_TOPOLOGY_SQL = f"""WITH {_q.SERVERS} SELECT file, row_no, has_standby, total_servers, has_ggs FROM servers"""
+
+CLEAN_PATCH_LEVEL_SQL = f"""WITH {_q.SERVERS} SELECT file, row_no, psu_version FROM servers"""
+
+CLASSIFY_PATCH_LEVEL_SQL = f"""WITH {_q.SERVERS}
+SELECT file, row_no, psu_version,
+       CASE WHEN psu_version = '' THEN NULL
+            WHEN contains(psu_version, '19.30') OR contains(psu_version, '19.29') OR contains(psu_version, '19.28') THEN 'latest'
+            WHEN contains(psu_version, '19.27') OR contains(psu_version, '19.26') THEN 'outdated'
+            ELSE 'critical' END AS patch_class FROM servers"""
+
+INFER_TENANT_SQL = f"""WITH {_q.SERVERS}
+SELECT file, row_no, primary_hostname,
+       CASE WHEN starts_with(lower(primary_hostname), 'gncas') THEN 'GetNet'
+            WHEN starts_with(lower(primary_hostname), 'gms') THEN 'PagoNxt' END AS tenant FROM servers"""
+
+NORMALIZE_DB_TYPE_SQL = f"""SELECT file, sheet, row_no, db_type AS raw_type, {_q.db_type('db_type')} AS db_type FROM cmdb_rows"""
+
+NORMALIZE_CMDB_STATUS_SQL = f"""SELECT file, sheet, row_no, status AS raw_status, {_q.cmdb_status('status')} AS status
+FROM cmdb_rows"""
+
+FILTER_DATABASE_HOSTS_SQL = f"""SELECT file, sheet, row_no, hostname, {_q.db_type('db_type')} AS db_type FROM cmdb_rows
+WHERE {_q.clean('db_type')} <> '' AND {_q.clean('db_type')} NOT IN ('None', 'N/A') AND {_q.db_type('db_type')} <> ''"""
+
+LOAD_CMDB_FULL_BRAZIL_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, row_no, client, hostname, db_type, status, environment, source_sheet
+FROM cmdb WHERE source_sheet = 'CMDB Geral GETNET Brasil'"""
+
+UNION_CMDB_REGIONS_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, source_sheet, row_no, client, hostname, zone, country FROM cmdb"""
+
+CLASSIFY_ENVIRONMENT_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, source_sheet, row_no, environment,
+       CASE WHEN environment = '' THEN NULL
+            WHEN starts_with(lower(environment), 'prod') OR starts_with(lower(environment), 'trans')
+                 OR lower(environment) IN ('p', 't') THEN 'prod'
+            WHEN starts_with(lower(environment), 'hom') OR lower(environment) IN ('h', 'hml') THEN 'hml'
+            ELSE 'dev' END AS env_class FROM cmdb"""
+
+CLASSIFY_CMDB_ROWS_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, source_sheet, row_no,
+       CASE WHEN status IN ('Ativo', 'Running') THEN 'ok' WHEN contains(status, 'Descontinuado') THEN 'critical'
+            WHEN contains(status, 'Construção') THEN 'warning' ELSE 'default' END AS health,
+       CASE WHEN contains(lower(db_type), 'oracle') THEN 'oracle' WHEN contains(lower(db_type), 'sql server') THEN 'sql server'
+            WHEN contains(lower(db_type), 'mongo') THEN 'mongo' WHEN contains(lower(db_type), 'mysql') THEN 'mysql'
+            WHEN contains(lower(db_type), 'postgres') THEN 'postgres' WHEN db_type = '' THEN 'DB'
+            ELSE upper(substr(db_type, 1, 2)) END AS family FROM cmdb"""
+
+LIST_CMDB_SQL = f"""WITH {_q.OLD_CMDB}, n AS (
+    SELECT *, row_number() OVER (ORDER BY environment, name, file, row_no) AS position, count(*) OVER () AS total FROM old)
+SELECT position, file, row_no, environment, name, total, CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
+
+PAGINATE_SERVERS_SQL = f"""WITH {_q.SERVERS}, n AS (
+    SELECT *, row_number() OVER (ORDER BY environment, primary_hostname, file, row_no) AS position,
+           count(*) OVER () AS total FROM servers)
+SELECT position, file, row_no, primary_hostname, total, CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
