@@ -279,3 +279,56 @@ SELECT file, sheet, row_no, status,
             ELSE 'implementar' END AS status_class,
        contains(status, 'Sucesso') AS success
 FROM s"""
+
+FILTER_OPTIONAL_EQUALS_SQL = f"""WITH {_q.CHANGES} SELECT file, sheet, row_no, year, month, status, assigned_to FROM chg"""
+
+FILTER_TEXT_SEARCH_SQL = f"""WITH {_q.CHANGES} SELECT file, sheet, row_no, change_number, title, assigned_to FROM chg"""
+
+CLEAN_DATETIMES_SQL = f"""WITH c AS (SELECT file, sheet, row_no, {_q.clean('start_date')} AS start_date,
+                             {_q.clean('end_date')} AS end_date FROM change_rows)
+SELECT file, sheet, row_no, start_date, end_date,
+       CASE WHEN regexp_full_match(start_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_STRPTIME(start_date, '%Y-%m-%d %H:%M:%S') END AS start_ts,
+       CASE WHEN regexp_full_match(end_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+            THEN TRY_STRPTIME(end_date, '%Y-%m-%d %H:%M:%S') END AS end_ts
+FROM c"""
+
+HOST_DETAIL_REPORT_SQL = f"""WITH {_q.CMDB_FULL}, {_q.SERVERS}, {_q.ENRICHED}, {_q.CHANGES},
+from_cmdb AS (
+    SELECT lower(hostname) AS host_key, oracle_psu, 'CMDB Full' AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY lower(hostname) ORDER BY file, sheet_rank, row_no,
+                 server_row_no IS NULL, server_file, server_row_no) AS rn FROM enriched WHERE hostname <> '')
+    WHERE rn = 1),
+from_inv AS (
+    SELECT lower(primary_hostname) AS host_key, psu_version AS oracle_psu, 'Inventory Only' AS source
+    FROM (SELECT *, row_number() OVER (PARTITION BY lower(primary_hostname) ORDER BY file, row_no) AS rn
+          FROM servers WHERE primary_hostname <> '')
+    WHERE rn = 1 AND lower(primary_hostname) NOT IN (SELECT host_key FROM from_cmdb)),
+profiles AS (SELECT * FROM from_cmdb UNION ALL SELECT * FROM from_inv),
+pairs AS (
+    SELECT p.host_key, c.file, c.sheet, c.row_no, c.start_date, c.title,
+           row_number() OVER (PARTITION BY p.host_key ORDER BY c.start_date DESC, c.file, c.sheet, c.row_no) AS rank
+    FROM profiles p JOIN chg c ON contains(lower(c.title), p.host_key) OR contains(lower(c.observation), p.host_key)),
+agg AS (SELECT host_key, count(*) AS changes, max(start_date) FILTER (WHERE rank = 1) AS latest_start,
+               max(title) FILTER (WHERE rank = 1) AS latest_title FROM pairs GROUP BY host_key)
+SELECT p.host_key, p.source, p.oracle_psu, coalesce(a.changes, 0) AS changes, a.latest_start, a.latest_title
+FROM profiles p LEFT JOIN agg a USING (host_key)"""
+
+APPEND_CHANGES_SQL = f"""WITH p AS (
+    SELECT *, CASE WHEN regexp_full_match({_q.strip('start_at')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                   THEN TRY_STRPTIME({_q.strip('start_at')}, '%Y-%m-%dT%H:%M') END AS s,
+              CASE WHEN regexp_full_match({_q.strip('end_at')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}')
+                   THEN TRY_STRPTIME({_q.strip('end_at')}, '%Y-%m-%dT%H:%M') END AS e
+    FROM change_forms)
+SELECT form_id, CAST(year(s) AS INTEGER) AS year, CAST(month(s) AS INTEGER) AS month,
+       CASE WHEN {_q.clean('client')} = '' THEN 'GetNet' ELSE {_q.clean('client')} END AS client,
+       CASE WHEN {_q.clean('db_type')} = '' THEN 'Oracle' ELSE {_q.clean('db_type')} END AS db_type,
+       CASE WHEN {_q.clean('environment')} = '' THEN 'PROD' ELSE {_q.clean('environment')} END AS environment,
+       CASE WHEN {_q.clean('status')} = '' THEN 'Planejada' ELSE {_q.clean('status')} END AS status,
+       ['Segunda-feira', 'Terça-feira', 'Quarta-feira', 'Quinta-feira', 'Sexta-feira', 'Sábado', 'Domingo'][isodow(s)]
+           AS day_of_week,
+       strftime(s, '%Y-%m-%d %H:%M:%S') AS start_date,
+       strftime(coalesce(e, s + INTERVAL 2 HOUR), '%Y-%m-%d %H:%M:%S') AS end_date,
+       CASE WHEN {_q.clean('change_number')} = '' THEN 'N/A' ELSE {_q.clean('change_number')} END AS change_number,
+       {_q.clean('title')} AS title, {_q.clean('assigned_to')} AS assigned_to, {_q.clean('observation')} AS observation
+FROM p WHERE s IS NOT NULL"""

@@ -325,3 +325,19 @@ TABLE_TOTALS_SQL = f"""WITH {_q.OLD_CMDB}, {_q.CMDB_FULL}, {_q.CHANGES}
 SELECT 'cmdb_databases' AS table_name, count(*) AS total FROM old
 UNION ALL SELECT 'cmdb_full', count(*) FROM cmdb
 UNION ALL SELECT 'gmuds', count(*) FROM chg"""
+
+CMDB_BY_CLIENT_SQL = f"""WITH {_q.CMDB_FULL} SELECT client, count(*) AS cnt FROM cmdb GROUP BY client"""
+
+CMDB_TYPE_BY_ENVIRONMENT_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT db_type, environment, count(*) AS cnt FROM cmdb GROUP BY db_type, environment"""
+
+LATEST_IMPORT_SQL = """SELECT run_id, imported_at, source_file, sheets_imported, total_records, status, message
+FROM import_runs ORDER BY imported_at DESC, run_id DESC LIMIT 1"""
+
+CMDB_FILTERED_SUMMARY_SQL = f"""WITH {_q.CMDB_FULL}, {_q.SERVERS}, {_q.ENRICHED}
+SELECT 'total' AS metric, '' AS value, count(*) AS cnt FROM enriched
+UNION ALL SELECT 'active', '', count(*) FILTER (WHERE status IN ('Ativo', 'Running')) FROM enriched
+UNION ALL SELECT 'types', '', count(DISTINCT db_type) FILTER (WHERE db_type <> '') FROM enriched
+UNION ALL SELECT 'environments', '', count(DISTINCT environment) FILTER (WHERE environment <> '') FROM enriched
+UNION ALL SELECT 'type', db_type, count(*) FROM enriched WHERE db_type <> '' GROUP BY db_type
+UNION ALL SELECT 'environment', environment, count(*) FROM enriched WHERE environment <> '' GROUP BY environment"""

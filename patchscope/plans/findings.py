@@ -258,3 +258,6 @@ SELECT file, row_no, qid, host_key, severity, squad FROM findings"""
 
 SEARCH_FINDINGS_SQL = f"""WITH {_q.FINDINGS_CHAIN}
 SELECT file, row_no, qid, asset_name, title, squad FROM findings"""
+
+LOAD_SCAN_LOOKUP_SQL = LOAD_SCAN_DEMANDS_SQL.replace("'PagoNxt' AS source", "'GetNet' AS source").replace(
+    "WHERE sheet = 'DEMANDAS PM'", "WHERE sheet = 'PROCV'")
