@@ -332,3 +332,7 @@ SELECT form_id, CAST(year(s) AS INTEGER) AS year, CAST(month(s) AS INTEGER) AS m
        CASE WHEN {_q.clean('change_number')} = '' THEN 'N/A' ELSE {_q.clean('change_number')} END AS change_number,
        {_q.clean('title')} AS title, {_q.clean('assigned_to')} AS assigned_to, {_q.clean('observation')} AS observation
 FROM p WHERE s IS NOT NULL"""
+
+EXPORT_CHANGES_CSV_SQL = f"""WITH {_q.CHANGES}
+SELECT change_number, title, status, environment, db_type, client, start_date, end_date, assigned_to, observation
+FROM chg"""

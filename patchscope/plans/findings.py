@@ -261,3 +261,24 @@ SELECT file, row_no, qid, asset_name, title, squad FROM findings"""
 
 LOAD_SCAN_LOOKUP_SQL = LOAD_SCAN_DEMANDS_SQL.replace("'PagoNxt' AS source", "'GetNet' AS source").replace(
     "WHERE sheet = 'DEMANDAS PM'", "WHERE sheet = 'PROCV'")
+
+APPEND_DETECTIONS_SQL = f"""WITH {_q.VALID_SCANS}
+SELECT file, row_no, qid_value AS qid, coalesce(asset_name, '') AS asset_name, coalesce(asset_ip, '') AS asset_ip,
+       coalesce(environment, '') AS environment, 'Active' AS status, coalesce(first_detected, '') AS first_detected,
+       coalesce(last_detected, '') AS last_detected,
+       coalesce(TRY_CAST(CASE WHEN regexp_full_match({_q.strip('detection_age')}, '[+-]?[0-9]+')
+                              THEN {_q.strip('detection_age')} END AS INTEGER), 0) AS detection_age,
+       CASE sheet WHEN 'PROCV' THEN 'GetNet' ELSE 'PagoNxt' END AS source
+FROM valid WHERE sheet IN ('PROCV', 'DEMANDAS PM')"""
+
+VULNERABILITY_STATS_REPORT_SQL = f"""WITH {_q.FINDINGS_CHAIN},
+crit AS (
+    SELECT *, row_number() OVER (PARTITION BY host_key ORDER BY received_at, file, row_no) AS rn,
+           count(*) OVER (PARTITION BY host_key) AS n
+    FROM findings WHERE severity IN ('4', '5')),
+top AS (SELECT host_key, n FROM crit WHERE rn = 1 ORDER BY n DESC, received_at, file, row_no LIMIT 10)
+SELECT 'hosts' AS section, '' AS name, count(DISTINCT host_key) AS cnt FROM findings
+UNION ALL SELECT 'severity', severity, count(*) FROM findings GROUP BY severity
+UNION ALL SELECT 'squad', squad, count(*) FROM findings GROUP BY squad
+UNION ALL SELECT 'critical', '', count(*) FILTER (WHERE severity IN ('4', '5')) FROM findings
+UNION ALL SELECT 'top', host_key, n FROM top"""

@@ -416,3 +416,44 @@ PAGINATE_SERVERS_SQL = f"""WITH {_q.SERVERS}, n AS (
            count(*) OVER () AS total FROM servers)
 SELECT position, file, row_no, primary_hostname, total, CAST(ceil(total / 50.0) AS BIGINT) AS pages
 FROM n WHERE position <= 50"""
+
+LIST_TENANT_DATABASES_SQL = f"""WITH t AS ({_q.sheet_layout(sh.TENANT_DB_SHEET, sh.TENANT_DB_COLUMNS)}), n AS (
+    SELECT *, row_number() OVER (ORDER BY environment, name, file, row_no) AS position, count(*) OVER () AS total FROM t)
+SELECT position, file, row_no, environment, name, total, CAST(ceil(total / 50.0) AS BIGINT) AS pages
+FROM n WHERE position <= 50"""
+
+PROFILE_HEADERS_SQL = f"""WITH cand AS (
+    SELECT file, sheet, row_no, list_filter(cells, lambda x: x IS NOT NULL AND {_q.strip('x')} <> '') AS headers
+    FROM sheet_rows WHERE row_no BETWEEN 1 AND 10),
+firsts AS (
+    SELECT file, sheet, row_no, headers FROM (
+        SELECT *, row_number() OVER (PARTITION BY file, sheet ORDER BY row_no) AS rn FROM cand WHERE len(headers) > 3)
+    WHERE rn = 1),
+sheets AS (SELECT DISTINCT file, sheet FROM sheet_rows)
+SELECT s.file, s.sheet, f.row_no AS header_row, coalesce(f.headers, CAST([] AS VARCHAR[])) AS headers
+FROM sheets s LEFT JOIN firsts f USING (file, sheet)"""
+
+SEARCH_HOSTNAMES_SQL = """SELECT CAST(NULL AS VARCHAR) AS hostname, CAST(NULL AS VARCHAR) AS source WHERE false"""
+
+REFRESH_CMDB_FULL_SQL = f"""WITH {_q.CMDB_FULL}
+SELECT file, client, source_sheet, row_no, hostname, contingency, db_type, status, environment, zone, country,
+       ip_service FROM cmdb"""
+
+EXPORT_SERVERS_CSV_SQL = f"""WITH {_q.SERVERS}
+SELECT environment, primary_hostname, standby_hostname, psu_version, system_product, responsible_team,
+       primary_contact, start_time, end_time, observation FROM servers"""
+
+EXPORT_CMDB_CSV_SQL = f"""WITH {_q.SERVERS},
+wide AS (
+    SELECT file, sheet, row_no, CASE sheet WHEN 'CMDB Geral GETNET Brasil' THEN 'GetNet' ELSE 'PagoNxt' END AS client,
+           {_q.clean('hostname')} AS hostname, {_q.clean('contingency')} AS contingency, {_q.db_type('db_type')} AS db_type,
+           {_q.clean('db_version')} AS db_version, {_q.cmdb_status('status')} AS status,
+           {_q.clean('environment')} AS environment, {_q.clean('ip_service')} AS ip_service,
+           {_q.clean('system_product')} AS system_product, {_q.clean('responsible_team')} AS responsible_team,
+           {_q.clean('primary_contact')} AS primary_contact
+    FROM cmdb_rows
+    WHERE sheet IN ('CMDB Geral GETNET Brasil', 'CMDB Geral LATAM') AND {_q.clean('db_type')} <> ''
+      AND {_q.clean('db_type')} NOT IN ('None', 'N/A') AND {_q.db_type('db_type')} <> '')
+SELECT w.client, w.hostname, w.contingency, w.db_type, w.db_version, w.status, w.environment, w.ip_service,
+       w.system_product, w.responsible_team, w.primary_contact
+FROM wide w LEFT JOIN servers s ON lower(w.hostname) = lower(s.primary_hostname) AND w.environment = s.environment"""
