@@ -14,6 +14,7 @@ from patchscope.operators import cmdb as cm
 from patchscope.operators import scans as sc
 from patchscope.operators import servers as sv
 from patchscope.operators import sheets as sh
+from patchscope.plans import sql_parts as _q
 from patchscope.plans import changes as pch
 from patchscope.plans import inventory as pinv
 from patchscope.session import work_dir
@@ -280,3 +281,15 @@ def load_changes(spark, data_dir, target_root=None):
     return out.select("file", "sheet", "row_no", F.col("year").cast("int").alias("year"),
                       F.col("month").cast("int").alias("month"), "client", "status", "start_date", "title",
                       "assigned_to", "vulnerability", "opened_by", "vulnerability_before", "new_gmud")
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------------------
+
+REFRESH_CONSOLIDATION_SQL = f"""WITH {_q.SERVERS}, {_q.OLD_CMDB}, {_q.CHANGES},
+plan AS ({_q.sheet_layout(sh.PLANNING_SHEET, sh.PLANNING_COLUMNS)}),
+tenant AS ({_q.sheet_layout(sh.TENANT_DB_SHEET, sh.TENANT_DB_COLUMNS)})
+SELECT file, 'servers' AS "table", count(*) AS rows FROM servers GROUP BY file
+UNION ALL SELECT file, 'cmdb', count(*) FROM old GROUP BY file
+UNION ALL SELECT file, 'gmuds', count(*) FROM chg GROUP BY file
+UNION ALL SELECT file, 'planning', count(*) FROM plan GROUP BY file
+UNION ALL SELECT file, 'pagonxt', count(*) FROM tenant GROUP BY file"""

@@ -25,3 +25,14 @@ def top_and_stats(spark, data_dir, parts):
 @pytest.mark.parametrize("parts", [1, 7])
 def test_partitioning_does_not_change_results(spark, sf001, parts):
     assert top_and_stats(spark, sf001, parts) == top_and_stats(spark, sf001, None)
+
+
+@pytest.mark.parametrize("client", [None, "GetNet", "PagoNxt"])
+def test_approximate_host_count_is_close(spark, sf001, client):
+    from patchscope.plans import findings as pf
+    exact = pf.vulnerable_host_count(spark, sf001, client).collect()[0].hosts
+    est = pf.approx_vulnerable_host_count(spark, sf001, client).collect()[0].hosts_estimate
+    bound = 1 if exact < 20 else 0.05 * exact
+    assert abs(est - exact) <= bound
+    again = pf.approx_vulnerable_host_count(spark, sf001, client)
+    assert again.collect()[0].hosts_estimate == est

@@ -22,6 +22,9 @@ for _mod in (fnd, inv, chg, dash, scp):
             CASES[_job] = (getattr(_mod, _job, None) or getattr(lds, _job), getattr(_mod, _name))
 
 
+CASES["refresh_consolidation"] = (lds.refresh_consolidation, lds.REFRESH_CONSOLIDATION_SQL)
+
+
 @pytest.fixture(scope="module")
 def con(sf001):
     return duck(sf001)
