@@ -6,9 +6,9 @@ import inspect
 
 import pytest
 
-from patchscope.plans import changes, dashboard, findings, inventory, scope
+from patchscope.plans import changes, dashboard, findings, inventory, priorities, scope
 
-MODULES = [changes, dashboard, findings, inventory, scope]
+MODULES = [changes, dashboard, findings, inventory, priorities, scope]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas", "PythonMapInArrow"]
 

@@ -9,6 +9,7 @@ from patchscope.plans import dashboard as dash
 from patchscope.plans import findings as fnd
 from patchscope.plans import inventory as inv
 from patchscope.plans import loads as lds
+from patchscope.plans import priorities as pri
 from patchscope.plans import scope as scp
 
 from conftest import duck
@@ -23,6 +24,7 @@ for _mod in (fnd, inv, chg, dash, scp):
 
 
 CASES["refresh_consolidation"] = (lds.refresh_consolidation, lds.REFRESH_CONSOLIDATION_SQL)
+CASES["host_patch_priority"] = (pri.host_patch_priority, pri.HOST_PATCH_PRIORITY_SQL)
 
 
 @pytest.fixture(scope="module")
