@@ -49,13 +49,15 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(elem) -> str:
-    """Concatenated text runs of a string item, skipping phonetic runs."""
+    """The item's own text, or its rich-text runs concatenated; phonetic runs are left out."""
     parts = []
-    for node in elem.iter():
-        if node.tag == NS_MAIN + "rPh":
-            continue
-        if node.tag == NS_MAIN + "t" and node.text:
-            parts.append(node.text)
+    own = elem.find(NS_MAIN + "t")
+    if own is not None and own.text:
+        parts.append(own.text)
+    for run in elem.findall(NS_MAIN + "r"):
+        t = run.find(NS_MAIN + "t")
+        if t is not None and t.text:
+            parts.append(t.text)
     return "".join(parts)
 
 
@@ -148,49 +150,59 @@ def decode_workbook(name: str, content: bytes, sheets: set[str] | None = None):
     for sheet, path in _sheet_paths(zf):
         if sheets is not None and sheet not in sheets:
             continue
-        rows, width = [], 0
+        rows, width, declared = [], 0, False
         with zf.open(path) as fh:
             for _, elem in ET.iterparse(fh, events=("end",)):
                 if elem.tag == NS_MAIN + "dimension":
                     ref = elem.get("ref", "A1").split(":")[-1]
-                    width = max(width, _column_index(ref) + 1)
+                    width, declared = max(width, _column_index(ref) + 1), True
                 elif elem.tag == NS_MAIN + "row":
-                    values, kinds = {}, {}
-                    for c in elem.iter(NS_MAIN + "c"):
-                        col = _column_index(c.get("r"))
-                        t = c.get("t", "n")
-                        v = c.find(NS_MAIN + "v")
-                        raw = v.text if v is not None else None
-                        if t == "inlineStr":
-                            is_ = c.find(NS_MAIN + "is")
-                            text, kind = (_unescape(_text_of(is_)) if is_ is not None else None), "s"
-                        elif raw is None:
-                            continue
-                        elif t == "s":
-                            text, kind = shared[int(raw)], "s"
-                        elif t == "str":
-                            text, kind = _unescape(raw), "s"
-                        elif t == "b":
-                            text, kind = ("TRUE" if raw == "1" else "FALSE"), "b"
-                        elif t == "e":
-                            text, kind = raw, "e"
-                        elif t == "d":
-                            text, kind = raw.replace("T", " ")[:19], "d"
-                        else:
-                            style = int(c.get("s", "0"))
-                            kind = (styles[style] if style < len(styles) else None) or "n"
-                            text = _render(kind, raw, date1904)
-                        if text is None:
-                            continue
-                        values[col], kinds[col] = text, kind
-                    row_no = int(elem.get("r"))
-                    rows.append((row_no, values, kinds))
-                    width = max(width, max(values, default=-1) + 1)
+                    row_no, values, kinds = _read_row(elem, shared, styles, date1904)
                     elem.clear()
+                    if declared:
+                        # The sheet states its width up front: rows stream out without buffering.
+                        w = max(width, max(values, default=-1) + 1)
+                        yield (name, sheet, row_no, [values.get(i) for i in range(w)], [kinds.get(i) for i in range(w)])
+                    else:
+                        rows.append((row_no, values, kinds))
+                        width = max(width, max(values, default=-1) + 1)
         for row_no, values, kinds in rows:
             yield (name, sheet, row_no, [values.get(i) for i in range(width)], [kinds.get(i) for i in range(width)])
 
 
+def _read_row(elem, shared, styles, date1904):
+    """(row_no, {position: text}, {position: kind}) of one ``<row>`` element."""
+    values, kinds = {}, {}
+    for c in elem.iter(NS_MAIN + "c"):
+        col = _column_index(c.get("r"))
+        t = c.get("t", "n")
+        v = c.find(NS_MAIN + "v")
+        raw = v.text if v is not None else None
+        if t == "inlineStr":
+            is_ = c.find(NS_MAIN + "is")
+            text, kind = (_unescape(_text_of(is_)) if is_ is not None else None), "s"
+        elif raw is None:
+            continue
+        elif t == "s":
+            text, kind = shared[int(raw)], "s"
+        elif t == "str":
+            text, kind = _unescape(raw), "s"
+        elif t == "b":
+            text, kind = ("TRUE" if raw == "1" else "FALSE"), "b"
+        elif t == "e":
+            text, kind = raw, "e"
+        elif t == "d":
+            text, kind = raw.replace("T", " ")[:19], "d"
+        else:
+            style = int(c.get("s", "0"))
+            kind = (styles[style] if style < len(styles) else None) or "n"
+            text = _render(kind, raw, date1904)
+        if text is None:
+            continue
+        values[col], kinds[col] = text, kind
+    return int(elem.get("r")), values, kinds
+
+
 def _decode_batches(sheets: set[str] | None):
     def run(batches):
         for batch in batches:
