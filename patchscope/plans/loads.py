@@ -54,9 +54,9 @@ def consolidation_files(spark, data_dir) -> DataFrame:
             .union(read_table(spark, data_dir, "sheet_rows").select("file")).distinct())
 
 
-def rows_per_file(spark, staged: dict[str, str]) -> DataFrame:
-    parts = [spark.read.parquet(path).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-             .select("file", F.lit(name).alias("table"), "rows") for name, path in staged.items()]
+def rows_per_file(spark, staged: dict[str, DataFrame]) -> DataFrame:
+    parts = [df.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
+             .select("file", F.lit(name).alias("table"), "rows") for name, df in staged.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,13 +91,13 @@ def run_consolidation(spark: SparkSession, data_dir: str, target_root: str) -> t
         staged = tb.replace_tables(spark, outputs, target_root)
         report = rows_per_file(spark, staged).where(F.col("rows") > 0)
         tb.write_table(report, f"{target_root}/_reports/consolidation")
-        report = spark.read.parquet(f"{target_root}/_reports/consolidation")
+        report = tb.read_written(spark, f"{target_root}/_reports/consolidation", report.schema)
         audit = audit_rows(consolidation_files(spark, data_dir), report)
     except Exception as error:
         tb.append_table(failed_audit_rows(spark, data_dir, error), f"{target_root}/import_log")
         raise
     tb.append_table(audit, f"{target_root}/import_log")
-    return report, spark.read.parquet(f"{target_root}/import_log")
+    return report, tb.read_written(spark, f"{target_root}/import_log", audit.schema)
 
 
 def refresh_consolidation(spark, data_dir, target_root=None):
@@ -114,8 +114,7 @@ def refresh_cmdb_full(spark, data_dir, target_root=None):
     """Replace ``cmdb_full`` per tenant partition; a region absent from the input keeps its rows."""
     root = _root(spark, target_root, "cmdb_full")
     full = cm.cmdb_full(read_table(spark, data_dir, "cmdb_rows"))
-    staged = tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root)
-    written = spark.read.parquet(staged["cmdb_full"])
+    written = tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root)["cmdb_full"]
     audit = written.agg(
         F.lit(data_dir).alias("source_file"),
         F.concat_ws(", ", F.array_sort(F.collect_set("source_sheet"))).alias("sheets_imported"),
@@ -140,7 +139,7 @@ def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     new_qids = obs.get["new_qids"]
     tb.write_table(spark.range(1).select(F.lit(new_qids).cast("bigint").alias("new_qids")),
                    f"{target_root}/_reports/new_qids")
-    return spark.read.parquet(staged["qualys_vulnerabilities"]), new_qids
+    return staged["qualys_vulnerabilities"], new_qids
 
 
 def merge_catalog_new_qids(spark, data_dir, target_root=None):
@@ -157,8 +156,9 @@ def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     _, new_qids = write_catalog(spark, data_dir, target_root)
     det = sc.detections(read_table(spark, data_dir, "scan_rows"))
     det_path = f"{target_root}/qualys_detections"
-    tb.append_table(det.drop("title", "severity", "solution", "sheet", "received_at"), det_path, ["source"])
-    return spark.read.parquet(det_path), new_qids
+    rows = det.drop("title", "severity", "solution", "sheet", "received_at", "load_seq")
+    tb.append_table(rows, det_path, ["source"])
+    return tb.read_written(spark, det_path, rows.schema), new_qids
 
 
 def append_detections(spark, data_dir, target_root=None):
@@ -175,15 +175,16 @@ def append_changes(spark, data_dir, target_root=None):
     """Append valid forms to the change table by year and month; rejected forms are reported."""
     root = _root(spark, target_root, "changes")
     forms = read_table(spark, data_dir, "change_forms")
-    tb.append_table(ch.forms_to_changes(forms), f"{root}/gmuds", ["year", "month"])
+    rows = ch.forms_to_changes(forms)
+    tb.append_table(rows, f"{root}/gmuds", ["year", "month"])
     tb.write_table(ch.rejected_forms(forms).select("form_id", "start_at"), f"{root}/_reports/rejected_forms")
-    return spark.read.parquet(f"{root}/gmuds").select(*CHANGE_TABLE_COLUMNS)
+    return tb.read_written(spark, f"{root}/gmuds", rows.schema).select(*CHANGE_TABLE_COLUMNS)
 
 
 def _write_new(spark, df, root, name, partition_by=None):
     path = f"{root}/{name}"
     tb.write_table(df, path, partition_by)
-    return spark.read.parquet(path)
+    return tb.read_written(spark, path, df.schema)
 
 
 def update_changes(spark, data_dir, target_root=None):
@@ -249,8 +250,7 @@ def export_cmdb_csv(spark, data_dir, client=None, target_root=None):
 
 def _replace_one(spark, df, name, partition_by, target_root, job):
     root = _root(spark, target_root, job)
-    staged = tb.replace_tables(spark, {name: (df, partition_by)}, root)
-    return spark.read.parquet(staged[name])
+    return tb.replace_tables(spark, {name: (df, partition_by)}, root)[name]
 
 
 def load_servers(spark, data_dir, target_root=None):

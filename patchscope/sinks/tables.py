@@ -46,27 +46,31 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
-def publish(spark: SparkSession, staged: str, target: str, partition_by: list[str] | None) -> None:
+def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read a table this module wrote; the schema is given, so an empty table reads as empty."""
+    return spark.read.schema(schema).parquet(path)
+
+
+def publish(spark: SparkSession, staged: DataFrame, target: str, partition_by: list[str] | None) -> None:
     """Copy a staged table into place; keyed tables replace only their present partitions."""
-    df = spark.read.parquet(staged)
-    writer = df.write.mode("overwrite")
+    writer = staged.write.mode("overwrite")
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(target)
 
 
 def replace_tables(spark: SparkSession, outputs: dict[str, tuple[DataFrame, list[str] | None]],
-                   root: str, run_id: str | None = None) -> dict[str, str]:
+                   root: str, run_id: str | None = None) -> dict[str, DataFrame]:
     """Stage every output, then publish each into ``<root>/<name>``.
 
-    Returns the staged path of each table, which holds exactly this run's rows.
+    Returns each staged table, which holds exactly this run's rows.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     staged = {}
     for name, (df, partition_by) in outputs.items():
         path = f"{root}/_staging/{run_id}/{name}"
         write_table(df, path, partition_by)
-        staged[name] = path
+        staged[name] = read_written(spark, path, df.schema)
     for name, (_, partition_by) in outputs.items():
         publish(spark, staged[name], f"{root}/{name}", partition_by)
     return staged

@@ -85,3 +85,25 @@ def test_export_file_keeps_sort_order(spark, sf001):
     assert rows[0] == loads.CHANGE_CSV_COLUMNS
     starts = [r[6] for r in rows[1:]]
     assert starts == sorted(starts, reverse=True)
+
+
+def _copy_tables(spark, src, dst, empty=()):
+    for name in ("server_rows", "change_rows", "sheet_rows"):
+        df = read_table(spark, src, name)
+        (df.where("false") if name in empty else df).write.parquet(f"{dst}/{name}.parquet")
+
+
+def test_absent_sheet_keeps_old_rows_and_failure_is_audited(spark, sf001):
+    root = work_dir(spark, "absent-sheet")
+    data = work_dir(spark, "absent-sheet-input")
+    loads.run_consolidation(spark, sf001, root)
+    servers_before = spark.read.parquet(f"{root}/servers").count()
+    _copy_tables(spark, sf001, data, empty=("server_rows",))
+    report, _ = loads.run_consolidation(spark, data, root)
+    assert "servers" not in {r.table for r in report.collect()}
+    assert spark.read.parquet(f"{root}/servers").count() == servers_before
+    missing = work_dir(spark, "missing-input")
+    with pytest.raises(Exception):
+        loads.run_consolidation(spark, missing, root)
+    log = spark.read.parquet(f"{root}/import_log").where("status = 'error'").collect()
+    assert len(log) == 1 and log[0].total_records == 0 and log[0].message
