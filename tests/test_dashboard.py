@@ -30,6 +30,8 @@ def expected(spark, d, client):
 @pytest.mark.parametrize("folder,client", [("sf0.01", None), ("odd", "PagoNxt"), ("odd", "GetNet")])
 def test_dashboard_equals_breakdowns(spark, data_root, folder, client):
     d = os.path.join(data_root, folder)
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} tables under TEST_DATA_DIR")
     assert sorted(map(tuple, dsh.fleet_dashboard(spark, d, client).collect())) == expected(spark, d, client)
 
 
