@@ -39,9 +39,9 @@ def findings_by_user_scope(spark, data_dir):
     cat = catalog(spark, data_dir).select("qid", "severity")
     hosts = scoped_hosts(full_cmdb(spark, data_dir)).select("scope_key", "host_key")
     f = (det.select("qid", F.lower("asset_name").alias("host_key")).join(cat, "qid").join(hosts, "host_key"))
-    per_scope = f.groupBy("scope_key").agg(
-        F.count_distinct("host_key").alias("hosts"),
-        F.count_if(fd.is_critical()).cast("bigint").alias("critical"))
+    per_host = f.groupBy("scope_key", "host_key").agg(F.count_if(fd.is_critical()).alias("critical"))
+    per_scope = per_host.groupBy("scope_key").agg(
+        F.count(F.lit(1)).alias("hosts"), F.sum("critical").cast("bigint").alias("critical"))
     users = sp.user_scopes(read_table(spark, data_dir, "user_scopes"))
     return (users.join(per_scope, "scope_key", "left")
             .select("username", "effective_client", F.coalesce("hosts", F.lit(0)).cast("bigint").alias("hosts"),
