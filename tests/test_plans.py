@@ -30,3 +30,24 @@ def test_plan_is_native(spark, sf001, name, fn):
     plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{name} plans {op}"
+
+
+def test_findings_summary_hash_aggregates(spark):
+    from patchscope.operators import findings as fd
+    rows = spark.createDataFrame(
+        [("h", "H", "5", "DBA", "Oracle", "PROD", 7), ("h", "h", "4", "DBA", "Oracle", "PROD", 3)],
+        "host_key string, asset_name string, severity string, squad string, db_type string, "
+        "cmdb_environment string, load_seq bigint")
+    plan = fd.summarize(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_load_seq_sorts_like_load_order(spark):
+    import datetime as dt
+    from patchscope.operators.scans import with_load_seq
+    t = dt.datetime(2025, 1, 1)
+    rows = [(f, t + dt.timedelta(hours=h), r) for f, h in (("b", 0), ("a", 0), ("c", -1), ("a2", 5))
+            for r in (2, 10, 1_000_000)]
+    df = spark.createDataFrame(rows, "file string, received_at timestamp, row_no bigint")
+    got = [(r.received_at, r.file, r.row_no) for r in with_load_seq(df).orderBy("load_seq").collect()]
+    assert got == sorted((r[1], r[0], r[2]) for r in rows)
