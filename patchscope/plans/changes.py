@@ -16,44 +16,53 @@ from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
 def change_order():
+    """Newest start first (as text), then the change key."""
     return [F.col("start_date").desc(), "file", "sheet", "row_no"]
 
 
 def changes(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
+    """Loaded change rows, optionally of one tenant."""
     return scope_client(ch.load_changes(read_table(spark, data_dir, "change_rows")), client)
 
 
 def edits(spark, data_dir):
+    """The batch of change edits."""
     return read_table(spark, data_dir, "change_edits")
 
 
 def forms(spark, data_dir):
+    """Submitted change forms."""
     return read_table(spark, data_dir, "change_forms")
 
 
 def union_month_sheets(spark, data_dir):
+    """Rows of every monthly sheet with the sheet's year and month."""
     return ch.union_month_sheets(read_table(spark, data_dir, "change_rows")).select(
         "file", "sheet", "row_no", "year", "month", "start_date")
 
 
 def resolve_change_layout(spark, data_dir):
+    """Each change row's trailing cells bound as classic or extended fields."""
     return ch.resolve_layout(read_table(spark, data_dir, "change_rows")).select(
         "file", "sheet", "row_no", "extended", *ch.CLASSIC_FIELDS, *ch.EXTENDED_FIELDS)
 
 
 def load_changes(spark, data_dir):
+    """The cleaned change table (monthly sheets only, blank rows dropped)."""
     return changes(spark, data_dir).select(
         "file", "sheet", "row_no", "year", "month", "client", "status", "start_date", "title", "assigned_to",
         "vulnerability", "opened_by", "vulnerability_before", "new_gmud")
 
 
 def normalize_change_status(spark, data_dir):
+    """Raw and canonical status of every change row."""
     return read_table(spark, data_dir, "change_rows").select(
         "file", "sheet", "row_no", F.col("status").alias("raw_status"),
         R.normalize_change_status("status").alias("status"))
 
 
 def clean_datetimes(spark, data_dir):
+    """Start and end cells as stripped text with a typed date-time twin."""
     rows = read_table(spark, data_dir, "change_rows")
     return rows.select("file", "sheet", "row_no", clean("start_date").alias("start_date"),
                        clean("end_date").alias("end_date"),
@@ -62,12 +71,14 @@ def clean_datetimes(spark, data_dir):
 
 
 def classify_status(spark, data_dir):
+    """Lifecycle class and success flag of each loaded change."""
     return changes(spark, data_dir).select(
         "file", "sheet", "row_no", "status", R.classify_status("status").alias("status_class"),
         F.coalesce(F.col("status").contains("Sucesso"), F.lit(False)).alias("success"))
 
 
 def format_report_dates(spark, data_dir):
+    """Month label and dd/MM/yyyy labels of each loaded change."""
     c = changes(spark, data_dir)
     ts = D.parse_sheet_datetime("start_date")
     dash = F.lit("—")
@@ -80,22 +91,26 @@ def format_report_dates(spark, data_dir):
 
 
 def extract_title_hosts(spark, data_dir):
+    """Hosts named after the last vertical bar of each title, with their position."""
     return ch.title_hosts(changes(spark, data_dir))
 
 
 def filter_optional_equals(spark, data_dir, year=None, month=None, status=None, assigned_to=None):
+    """Loaded changes matching the given year, month, status and assignee."""
     cond = equals_optional({"year": year, "month": month, "status": status, "assigned_to": assigned_to})
     return changes(spark, data_dir).where(cond).select(
         "file", "sheet", "row_no", "year", "month", "status", "assigned_to")
 
 
 def filter_text_search(spark, data_dir, term=""):
+    """Loaded changes whose number, title or assignee contains the term."""
     return changes(spark, data_dir).where(search_any(["change_number", "title", "assigned_to"], term)).select(
         "file", "sheet", "row_no", "change_number", "title", "assigned_to")
 
 
 def list_changes(spark, data_dir, client=None, year=None, month=None, status=None, assigned_to=None,
                  search=None, page=1, per_page=50):
+    """One page of the scoped, filtered, searched change list, newest start first."""
     df = changes(spark, data_dir, client)
     df = df.where(equals_optional({"year": year, "month": month, "status": status, "assigned_to": assigned_to}))
     df = df.where(search_any(["change_number", "title", "assigned_to"], search))
@@ -104,39 +119,47 @@ def list_changes(spark, data_dir, client=None, year=None, month=None, status=Non
 
 
 def lookup_changes(spark, data_dir):
+    """Loaded changes named by the identities in the edit batch."""
     wanted = edits(spark, data_dir).select(*ch.CHANGE_KEY).distinct()
     return changes(spark, data_dir).join(wanted, ch.CHANGE_KEY, "left_semi").select(
         "file", "sheet", "row_no", "year", "month", "status", "title")
 
 
 def updated_changes(spark, data_dir):
+    """The change table with the batch's last update per change applied."""
     return ch.apply_updates(changes(spark, data_dir), edits(spark, data_dir))
 
 
 def edited_changes(spark, data_dir):
+    """The change table with the batch's deletes and last updates applied."""
     return ch.apply_edits(changes(spark, data_dir), edits(spark, data_dir))
 
 
 def generate_change_titles(spark, data_dir):
+    """The standard change title of each submitted form."""
     return ch.form_title(forms(spark, data_dir))
 
 
 def derive_change_calendar(spark, data_dir):
+    """Parsed start and end, month sheet and weekday of each valid form."""
     return ch.form_calendar(forms(spark, data_dir)).select("form_id", "start_ts", "end_ts", "sheet", "weekday")
 
 
 def form_changes(spark, data_dir):
+    """Change rows built from the valid forms."""
     return ch.forms_to_changes(forms(spark, data_dir))
 
 
 # --- per-host history ----------------------------------------------------------------
 
 def history_for(host_keys: DataFrame, changes_df: DataFrame) -> DataFrame:
+    """Ranked (host, change) pairs for the given host keys."""
     lengths = hs.history_lengths(host_keys)
     return hs.rank_history(hs.change_mentions(changes_df, host_keys, lengths))
 
 
 def host_change_history(spark, data_dir):
+    """For every CMDB host, the changes naming it, newest first."""
     from patchscope.plans.inventory import full_cmdb
     keys = hs.folded_host_keys(full_cmdb(spark, data_dir), "hostname")
     return history_for(keys, changes(spark, data_dir)).select(
@@ -144,6 +167,7 @@ def host_change_history(spark, data_dir):
 
 
 def host_detail_report(spark, data_dir):
+    """Every host profile with its number of matching changes and the newest one."""
     from patchscope.plans.inventory import host_profiles
     profiles = host_profiles(spark, data_dir)
     keys = profiles.select("host_key").distinct()

@@ -43,17 +43,20 @@ def server_kpis(spark: SparkSession, data_dir: str, client: str | None = None) -
 
 
 def servers_by_environment(spark, data_dir):
+    """Weighted server count per environment, blank included, largest first."""
     return (servers(spark, data_dir).groupBy("environment")
             .agg(F.sum("total_servers").cast("bigint").alias("cnt"))
             .orderBy(F.col("cnt").desc(), "environment"))
 
 
 def servers_by_patch(spark, data_dir):
+    """Weighted server count per non-blank patch level, in text order."""
     return (servers(spark, data_dir).where(F.col("psu_version") != "").groupBy("psu_version")
             .agg(F.sum("total_servers").cast("bigint").alias("cnt")).orderBy("psu_version"))
 
 
 def patch_compliance(spark, data_dir, accepted=None):
+    """Weighted servers at accepted and at other levels, with rounded shares."""
     s = servers(spark, data_dir)
     accepted_row = R.is_accepted_patch("psu_version", accepted)
     agg = s.agg(
@@ -74,10 +77,12 @@ def _share(grouped: DataFrame, key: str) -> DataFrame:
 
 
 def environment_share(spark, data_dir):
+    """Each non-blank environment's rounded share of all weighted servers."""
     return _share(servers_by_environment(spark, data_dir), "environment")
 
 
 def patch_share(spark, data_dir):
+    """Each non-blank patch level's rounded share of all weighted servers."""
     by_level = (servers(spark, data_dir).groupBy("psu_version")
                 .agg(F.sum("total_servers").cast("bigint").alias("cnt")))
     return _share(by_level, "psu_version")
@@ -86,19 +91,23 @@ def patch_share(spark, data_dir):
 # --- changes --------------------------------------------------------------------------
 
 def changes_by_status(spark, data_dir, client=None):
+    """Change count per non-blank status, largest first."""
     return _count_by(changes(spark, data_dir, client), "status", keep_blank=False)
 
 
 def changes_by_month(spark, data_dir, client=None):
+    """Change count per sheet year and month, oldest first."""
     return (changes(spark, data_dir, client).groupBy("year", "month").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy("year", "month"))
 
 
 def changes_by_assignee(spark, data_dir, client=None):
+    """Change count per non-blank assignee, largest first."""
     return _count_by(changes(spark, data_dir, client), "assigned_to", keep_blank=False)
 
 
 def top_assignees(spark, data_dir, client=None, k=10):
+    """The k busiest assignees with their share of the leader's count."""
     top = changes_by_assignee(spark, data_dir, client).limit(k)
     # Both windows run over at most k rows.
     order = Window.orderBy(F.col("cnt").desc(), F.col("assigned_to"))
@@ -110,37 +119,45 @@ def top_assignees(spark, data_dir, client=None, k=10):
 # --- full CMDB ------------------------------------------------------------------------
 
 def cmdb_by_type(spark, data_dir, client=None):
+    """Full-CMDB row count per database type, largest first."""
     return _count_by(full_cmdb(spark, data_dir, client).where(F.col("db_type") != ""), "db_type")
 
 
 def cmdb_by_environment(spark, data_dir, client=None, keep_blank=True):
+    """Full-CMDB row count per environment, with or without blanks."""
     return _count_by(full_cmdb(spark, data_dir, client), "environment", keep_blank)
 
 
 def cmdb_by_status(spark, data_dir, client=None, keep_blank=True):
+    """Full-CMDB row count per normalised status, with or without blanks."""
     return _count_by(full_cmdb(spark, data_dir, client), "status", keep_blank)
 
 
 def cmdb_active_totals(spark, data_dir, client=None):
+    """Full-CMDB total and the rows whose status is Ativo or Running."""
     return full_cmdb(spark, data_dir, client).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(R.is_active_status("status")).cast("bigint").alias("active"))
 
 
 def cmdb_by_client(spark, data_dir, client=None):
+    """Full-CMDB row count per tenant, largest first."""
     return _count_by(full_cmdb(spark, data_dir, client), "client")
 
 
 def cmdb_type_by_environment(spark, data_dir, client=None):
+    """Full-CMDB row count per (type, environment)."""
     return (full_cmdb(spark, data_dir, client).groupBy("db_type", "environment")
             .agg(F.count(F.lit(1)).alias("cnt")).orderBy("db_type", "environment"))
 
 
 def cmdb_client_by_type(spark, data_dir, client=None):
+    """Full-CMDB row count per (tenant, type), tenant then count descending."""
     return (full_cmdb(spark, data_dir, client).groupBy("client", "db_type")
             .agg(F.count(F.lit(1)).alias("cnt")).orderBy("client", F.col("cnt").desc(), "db_type"))
 
 
 def table_totals(spark, data_dir, client=None):
+    """Row counts of the older CMDB, the full CMDB and the changes."""
     old = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
     full = full_cmdb(spark, data_dir, client).agg(F.count(F.lit(1)).alias("total"))
     chg = changes(spark, data_dir, client).agg(F.count(F.lit(1)).alias("total"))
@@ -150,6 +167,7 @@ def table_totals(spark, data_dir, client=None):
 
 
 def headline_counts(spark, data_dir, client=None):
+    """Largest closed-status group, Oracle host count and number of types."""
     by_status = changes_by_status(spark, data_dir, client)
     closed = by_status.where(R.fold_contains_closed("status")).agg(
         F.coalesce(F.max("cnt"), F.lit(0)).cast("bigint").alias("closed"))
@@ -181,6 +199,7 @@ def cmdb_filtered_summary(spark, data_dir, client=None, db_type=None, status=Non
 # --- audit ----------------------------------------------------------------------------
 
 def latest_import(spark, data_dir):
+    """The newest import audit row, whatever its status."""
     return (read_table(spark, data_dir, "import_runs")
             .orderBy(F.col("imported_at").desc(), F.col("run_id").desc()).limit(1)
             .select("run_id", "imported_at", "source_file", "sheets_imported", "total_records", "status", "message"))

@@ -18,42 +18,50 @@ def _scans(spark, data_dir):
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held vulnerability catalog extended with first-seen definitions of unseen qids."""
     return sc.merge_catalog(read_table(spark, data_dir, "vuln_defs"), _scans(spark, data_dir))
 
 
 def hosts(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
+    """One CMDB row per host (last loaded), after tenant scoping."""
     full = cm.cmdb_full(read_table(spark, data_dir, "cmdb_rows"))
     return cm.dedupe_hosts_last_wins(cm.scope_client(full, client))
 
 
 def findings(spark: SparkSession, data_dir: str, client: str | None = None,
              squad: str | None = None) -> DataFrame:
+    """Catalogued detections on known hosts, with CMDB fields and squad."""
     det = sc.detections(_scans(spark, data_dir))
     f = fd.findings(det, catalog(spark, data_dir), hosts(spark, data_dir, client))
     return fd.filter_squad(f, squad)
 
 
 def summary(spark, data_dir, client=None, squad=None) -> DataFrame:
+    """The per-host, per-severity, per-squad summary every statistic reads."""
     return fd.summarize(findings(spark, data_dir, client, squad))
 
 
 # --- scan loading -----------------------------------------------------------
 
 def filter_scan_rows(spark, data_dir):
+    """Valid scan rows with their integer qid."""
     return sc.valid_scan_rows(_scans(spark, data_dir)).select(
         "file", "row_no", "asset_name", "qid", "qid_value")
 
 
 def dedupe_catalog_first_wins(spark, data_dir):
+    """The first valid scan row's definition of every qid."""
     return sc.first_definitions(_scans(spark, data_dir)).select(
         "qid", "file", "row_no", "title", "severity", "solution")
 
 
 def merge_catalog_new_qids(spark, data_dir):
+    """The extended catalog, computed without writing it."""
     return catalog(spark, data_dir)
 
 
 def detections(spark, data_dir):
+    """Every valid scan row occurrence as an active detection."""
     return sc.detections(_scans(spark, data_dir))
 
 
@@ -63,40 +71,48 @@ def _sheet_detections(spark, data_dir, sheet):
 
 
 def load_scan_demands(spark, data_dir):
+    """Detections of the second tenant's scan sheet."""
     return _sheet_detections(spark, data_dir, "DEMANDAS PM")
 
 
 def load_scan_lookup(spark, data_dir):
+    """Detections of the first tenant's lookup scan sheet."""
     return _sheet_detections(spark, data_dir, sc.LOOKUP_SHEET)
 
 
 def classify_squad(spark, data_dir):
+    """The owning squad of every catalogued vulnerability."""
     return fd.classified_catalog(catalog(spark, data_dir)).select("qid", "title", "squad")
 
 
 def join_detection_catalog(spark, data_dir):
+    """Every detection with title, severity and solution from the catalog."""
     det = sc.detections(_scans(spark, data_dir))
     return sc.catalog_detections(det, catalog(spark, data_dir)).select(
         "file", "row_no", "qid", "asset_name", "title", "severity", "solution")
 
 
 def dedupe_hosts_last_wins(spark, data_dir, client=None):
+    """The last loaded CMDB row per lower-cased hostname."""
     return hosts(spark, data_dir, client).select(
         "file", "host_key", "source_sheet", "row_no", "client", "db_type", "status", "environment")
 
 
 def join_findings_hosts(spark, data_dir, client=None):
+    """All findings with their CMDB and squad fields."""
     return findings(spark, data_dir, client).select(
         "file", "row_no", "qid", "asset_name", "host_key", "environment", "title", "severity",
         "client", "db_type", "cmdb_status", "cmdb_environment", "squad")
 
 
 def filter_findings_by_squad(spark, data_dir, squad=fd.ALL_SQUADS):
+    """Findings of one squad (all for Todas)."""
     return findings(spark, data_dir, None, squad).select(
         "file", "row_no", "qid", "host_key", "severity", "squad")
 
 
 def search_findings(spark, data_dir, term=""):
+    """Findings containing the term in any shown field."""
     return fd.search_findings(findings(spark, data_dir), term).select(
         "file", "row_no", "qid", "asset_name", "title", "squad")
 
@@ -104,6 +120,7 @@ def search_findings(spark, data_dir, term=""):
 # --- statistics ---------------------------------------------------------------
 
 def vulnerable_host_count(spark, data_dir, client=None, squad=None):
+    """Distinct hosts with at least one finding."""
     return fd.host_count(summary(spark, data_dir, client, squad))
 
 
@@ -119,30 +136,37 @@ def approx_vulnerable_host_count(spark, data_dir, client=None, squad=None, rsd=0
 
 
 def findings_by_severity(spark, data_dir, client=None, squad=None):
+    """Finding count per catalog severity, descending text order."""
     return fd.by_severity(summary(spark, data_dir, client, squad))
 
 
 def findings_by_squad(spark, data_dir, client=None, squad=None):
+    """Finding count per squad, largest first."""
     return fd.by_squad(summary(spark, data_dir, client, squad))
 
 
 def critical_exposure(spark, data_dir, client=None, squad=None):
+    """Number of findings of severity 4 or 5."""
     return fd.critical_count(summary(spark, data_dir, client, squad))
 
 
 def severity_profile(spark, data_dir, client=None, squad=None):
+    """Each severity's count as a share of the largest, with a short label."""
     return fd.severity_profile(findings_by_severity(spark, data_dir, client, squad))
 
 
 def top_vulnerable_hosts(spark, data_dir, client=None, squad=None, k=10):
+    """The k hosts with most critical findings."""
     return fd.top_hosts(summary(spark, data_dir, client, squad), k)
 
 
 def top_risk_environment(spark, data_dir, client=None, squad=None, k=10):
+    """The environment with most critical findings among the top hosts."""
     return fd.top_risk_environment(spark, top_vulnerable_hosts(spark, data_dir, client, squad, k))
 
 
 def list_findings(spark, data_dir, client=None, squad=None, limit=500):
+    """The first findings by severity rank, host and load order."""
     return fd.list_findings(findings(spark, data_dir, client, squad), limit).select(
         "position", "file", "row_no", "qid", "asset_name", "severity", "title", "client",
         "db_type", "cmdb_status", "squad")

@@ -17,101 +17,122 @@ from patchscope.sources.tables import read_table
 
 
 def servers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned server inventory."""
     return sv.load_servers(read_table(spark, data_dir, "server_rows"))
 
 
 def full_cmdb(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
+    """The full CMDB of both regions, optionally of one tenant."""
     return cm.scope_client(cm.cmdb_full(read_table(spark, data_dir, "cmdb_rows")), client)
 
 
 def old_cmdb(spark, data_dir):
+    """The older CMDB sheet bound to named columns."""
     return sh.load_old_cmdb(read_table(spark, data_dir, "sheet_rows"))
 
 
 def planning(spark, data_dir):
+    """The maintenance planning sheet bound to named columns."""
     return sh.load_planning(read_table(spark, data_dir, "sheet_rows"))
 
 
 def tenant_databases(spark, data_dir):
+    """The second tenant's database sheet bound to named columns."""
     return sh.load_tenant_databases(read_table(spark, data_dir, "sheet_rows"))
 
 
 def enriched_cmdb(spark, data_dir, client=None):
+    """Full-CMDB rows left-joined to the server inventory."""
     return hs.join_inventory(full_cmdb(spark, data_dir, client), servers(spark, data_dir))
 
 
 # --- loaders ---------------------------------------------------------------------
 
 def load_servers(spark, data_dir):
+    """The cleaned server inventory with topology and patch level."""
     return servers(spark, data_dir).select(
         "file", "row_no", "environment", "primary_hostname", "standby_hostname", "psu_version",
         "responsible_team", "system_product", "total_servers", "has_standby", "has_ggs")
 
 
 def clean_text(spark, data_dir):
+    """Every server sheet text cell stripped, NULL as ''."""
     return sv.clean_server_text(read_table(spark, data_dir, "server_rows")).select(
         "file", "row_no", "environment", "primary_hostname", "standby_hostname", "psu_version", "observation")
 
 
 def derive_server_topology(spark, data_dir):
+    """Standby, weight and replication flags of each server row."""
     return servers(spark, data_dir).select("file", "row_no", "has_standby", "total_servers", "has_ggs")
 
 
 def clean_patch_level(spark, data_dir):
+    """Each server's patch level with discontinued cleared."""
     return servers(spark, data_dir).select("file", "row_no", "psu_version")
 
 
 def classify_patch_level(spark, data_dir):
+    """Each server's patch badge."""
     return servers(spark, data_dir).select(
         "file", "row_no", "psu_version", R.classify_patch_level("psu_version").alias("patch_class"))
 
 
 def infer_tenant(spark, data_dir):
+    """Each server's tenant inferred from its hostname prefix."""
     return servers(spark, data_dir).select(
         "file", "row_no", "primary_hostname", R.infer_tenant("primary_hostname").alias("tenant"))
 
 
 def load_cmdb(spark, data_dir):
+    """The older CMDB sheet bound to named columns."""
     return old_cmdb(spark, data_dir).select(
         "file", "row_no", "environment", "name", "contingency_name", "db_type", "status", "ip_address")
 
 
 def load_planning(spark, data_dir):
+    """The maintenance planning sheet bound to named columns."""
     return planning(spark, data_dir).select(
         "file", "row_no", "hostname", "contingency_name", "start_time", "end_time", "validation_contact")
 
 
 def load_tenant_databases(spark, data_dir):
+    """The second tenant's database sheet bound to named columns."""
     return tenant_databases(spark, data_dir).select(
         "file", "row_no", "environment", "name", "contingent", "psu_version", "ip", "status", "os")
 
 
 def drop_blank_rows(spark, data_dir):
+    """Sheet rows past the header with a non-blank leading cell."""
     return sh.drop_blank_rows(read_table(spark, data_dir, "sheet_rows")).select(
         "file", "sheet", "row_no", "cells", "kinds")
 
 
 def profile_headers(spark, data_dir):
+    """The header row of every sheet of every file."""
     return sh.profile_headers(read_table(spark, data_dir, "sheet_rows"))
 
 
 def refresh_cmdb_rows(spark, data_dir):
+    """The full CMDB rows as written by a refresh."""
     return full_cmdb(spark, data_dir).select(
         "file", "client", "source_sheet", "row_no", "hostname", "contingency", "db_type", "status",
         "environment", "zone", "country", "ip_service")
 
 
 def load_cmdb_full_brazil(spark, data_dir):
+    """Full-CMDB rows of the Brazilian sheet."""
     return cm.region_rows(full_cmdb(spark, data_dir), cm.BRAZIL_SHEET).select(
         "file", "row_no", "client", "hostname", "db_type", "status", "environment", "source_sheet")
 
 
 def load_cmdb_full_latam(spark, data_dir):
+    """Full-CMDB rows of the LATAM sheet."""
     return cm.region_rows(full_cmdb(spark, data_dir), cm.LATAM_SHEET).select(
         "file", "row_no", "client", "hostname", "db_type", "status", "zone", "country", "source_sheet")
 
 
 def union_cmdb_regions(spark, data_dir):
+    """Both regional layouts in one schema."""
     cols = ["file", "source_sheet", "row_no", "client", "hostname", "zone", "country"]
     full = full_cmdb(spark, data_dir)
     brazil = cm.region_rows(full, cm.BRAZIL_SHEET).select(*cols)
@@ -120,27 +141,32 @@ def union_cmdb_regions(spark, data_dir):
 
 
 def filter_database_hosts(spark, data_dir):
+    """CMDB rows describing a database host, type normalised."""
     return cm.database_hosts(read_table(spark, data_dir, "cmdb_rows")).select(
         "file", "sheet", "row_no", "hostname", "db_type")
 
 
 def normalize_db_type(spark, data_dir):
+    """Raw and normalised database type of every CMDB row."""
     return read_table(spark, data_dir, "cmdb_rows").select(
         "file", "sheet", "row_no", F.col("db_type").alias("raw_type"), R.normalize_db_type("db_type").alias("db_type"))
 
 
 def normalize_cmdb_status(spark, data_dir):
+    """Raw and normalised status of every CMDB row."""
     return read_table(spark, data_dir, "cmdb_rows").select(
         "file", "sheet", "row_no", F.col("status").alias("raw_status"),
         R.normalize_cmdb_status("status").alias("status"))
 
 
 def classify_environment(spark, data_dir):
+    """Environment badge of each full-CMDB row."""
     return full_cmdb(spark, data_dir).select(
         "file", "source_sheet", "row_no", "environment", R.classify_environment("environment").alias("env_class"))
 
 
 def classify_cmdb_rows(spark, data_dir):
+    """Health class and engine family of each full-CMDB row."""
     return full_cmdb(spark, data_dir).select(
         "file", "source_sheet", "row_no", R.cmdb_health("status").alias("health"),
         R.engine_family("db_type").alias("family"))
@@ -149,22 +175,26 @@ def classify_cmdb_rows(spark, data_dir):
 # --- joins and profiles ---------------------------------------------------------------
 
 def join_cmdb_inventory(spark, data_dir):
+    """Full-CMDB rows enriched with inventory patch level, window and contact."""
     return enriched_cmdb(spark, data_dir).select(
         "file", "source_sheet", "row_no", "server_file", "server_row_no", "hostname", "environment",
         "oracle_psu", "oracle_start", "oracle_end", "oracle_observation", "oracle_contact")
 
 
 def project_host_fallbacks(spark, data_dir):
+    """First non-blank IP, patch level and contact, and the maintenance window."""
     return hs.host_fallbacks(enriched_cmdb(spark, data_dir))
 
 
 def host_profiles(spark, data_dir):
+    """One profile per known host: CMDB first, else inventory only."""
     return hs.host_profiles(enriched_cmdb(spark, data_dir), servers(spark, data_dir))
 
 
 # --- lists ----------------------------------------------------------------------------
 
 def list_servers(spark, data_dir, environment=None, psu_version=None, search=None, page=1, per_page=50):
+    """One page of the filtered, searched server list."""
     df = servers(spark, data_dir)
     for col, value in (("environment", environment), ("psu_version", psu_version)):
         if value:
@@ -175,11 +205,13 @@ def list_servers(spark, data_dir, environment=None, psu_version=None, search=Non
 
 
 def paginate_servers(spark, data_dir, page=1, per_page=50):
+    """One page of the whole server list with total and page count."""
     return paginate(servers(spark, data_dir), ["environment", "primary_hostname", "file", "row_no"],
                     page, per_page).select("position", "file", "row_no", "primary_hostname", "total", "pages")
 
 
 def list_cmdb(spark, data_dir, environment=None, db_type=None, status=None, search=None, page=1, per_page=50):
+    """One page of the filtered, searched older-CMDB list."""
     df = old_cmdb(spark, data_dir)
     for col, value in (("environment", environment), ("db_type", db_type), ("status", status)):
         if value:
@@ -190,11 +222,13 @@ def list_cmdb(spark, data_dir, environment=None, db_type=None, status=None, sear
 
 
 def list_planning(spark, data_dir):
+    """All planning rows by hostname, numbered."""
     return number_all(planning(spark, data_dir), ["hostname", "file", "row_no"]).select(
         "position", "file", "row_no", "hostname", "start_time", "end_time")
 
 
 def list_tenant_databases(spark, data_dir, search=None, page=1, per_page=50):
+    """One page of the searched second-tenant database list."""
     df = tenant_databases(spark, data_dir)
     df = df.where(search_any(["name", "product", "description", "ip"], search))
     return paginate(df, ["environment", "name", "file", "row_no"], page, per_page).select(
@@ -202,6 +236,7 @@ def list_tenant_databases(spark, data_dir, search=None, page=1, per_page=50):
 
 
 def filtered_cmdb_list(spark, data_dir, client=None, db_type=None, status=None, environment=None, search=None):
+    """The scoped, filtered, searched, inventory-joined CMDB rows."""
     df = enriched_cmdb(spark, data_dir, client)
     for col, value in (("db_type", db_type), ("status", status), ("environment", environment)):
         if value:
@@ -210,12 +245,14 @@ def filtered_cmdb_list(spark, data_dir, client=None, db_type=None, status=None,
 
 
 def cmdb_list_order():
+    """Tenant, environment, hostname, load order, then matched server row."""
     return ["client", "environment", "hostname", "file", "sheet_rank", "row_no",
             F.col("server_row_no").asc_nulls_first()]
 
 
 def list_cmdb_full(spark, data_dir, client=None, db_type=None, status=None, environment=None, search=None,
                    page=1, per_page=50):
+    """One page of the filtered, searched, enriched full-CMDB list."""
     df = filtered_cmdb_list(spark, data_dir, client, db_type, status, environment, search)
     return paginate(df, cmdb_list_order(), page, per_page).select(
         "file", "position", "source_sheet", "row_no", "client", "hostname", "oracle_psu", "total", "pages")
@@ -237,6 +274,7 @@ def search_hostnames(spark, data_dir, term="", limit=15):
 
 
 def inventory_facets(spark, data_dir):
+    """Sorted distinct filter values of servers, changes and the older CMDB."""
     from patchscope.plans.changes import changes
     srv, chg, old = servers(spark, data_dir), changes(spark, data_dir), old_cmdb(spark, data_dir)
 
@@ -256,6 +294,7 @@ def inventory_facets(spark, data_dir):
 
 
 def cmdb_facets(spark, data_dir):
+    """Sorted distinct tenant, type, status and environment values."""
     full = full_cmdb(spark, data_dir)
     parts = [full.select(F.lit("client").alias("facet"), F.col("client").alias("value"))
              .where(F.col("value").isNotNull())]

@@ -38,6 +38,7 @@ def _root(spark, target_root, name):
 
 
 def consolidation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The five cleaned consolidation tables of one input folder."""
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     return {
         "servers": sv.load_servers(read_table(spark, data_dir, "server_rows")),
@@ -49,12 +50,14 @@ def consolidation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 
 
 def consolidation_files(spark, data_dir) -> DataFrame:
+    """Every consolidation file named by the raw tables."""
     return (read_table(spark, data_dir, "server_rows").select("file")
             .union(read_table(spark, data_dir, "change_rows").select("file"))
             .union(read_table(spark, data_dir, "sheet_rows").select("file")).distinct())
 
 
 def rows_per_file(spark, staged: dict[str, DataFrame]) -> DataFrame:
+    """Rows written per (file, table)."""
     parts = [df.groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
              .select("file", F.lit(name).alias("table"), "rows") for name, df in staged.items()]
     out = parts[0]
@@ -78,6 +81,7 @@ def audit_rows(files: DataFrame, report: DataFrame) -> DataFrame:
 
 
 def failed_audit_rows(spark, source: str, error: Exception) -> DataFrame:
+    """The audit row of a failed run."""
     return spark.range(1).select(
         F.lit(source).alias("source_file"), F.lit("").alias("sheets_imported"),
         F.lit(0).cast("bigint").alias("total_records"), F.lit("error").alias("status"),
@@ -101,11 +105,13 @@ def run_consolidation(spark: SparkSession, data_dir: str, target_root: str) -> t
 
 
 def refresh_consolidation(spark, data_dir, target_root=None):
+    """Refresh the five consolidation tables; rows written per file and table."""
     report, _ = run_consolidation(spark, data_dir, _root(spark, target_root, "consolidation"))
     return report.select("file", "table", F.col("rows").cast("bigint").alias("rows"))
 
 
 def import_audit(spark, data_dir, target_root=None):
+    """Refresh the consolidation tables; the audit rows of the run."""
     _, audit = run_consolidation(spark, data_dir, _root(spark, target_root, "consolidation"))
     return audit.select(*AUDIT_COLUMNS)
 
@@ -143,6 +149,7 @@ def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
 
 
 def merge_catalog_new_qids(spark, data_dir, target_root=None):
+    """Write the extended catalog; the catalog with its new flags."""
     catalog, _ = write_catalog(spark, data_dir, _root(spark, target_root, "catalog"))
     return catalog.select("qid", "title", "severity", "threat", "solution", "category", "new")
 
@@ -162,6 +169,7 @@ def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
 
 
 def append_detections(spark, data_dir, target_root=None):
+    """Extend the catalog, then append detections by source; the appended rows."""
     det, _ = run_detection_append(spark, data_dir, _root(spark, target_root, "detections"))
     return det.select("file", "row_no", "qid", "asset_name", "asset_ip", "environment", "status",
                       "first_detected", "last_detected", "detection_age", "source")
@@ -188,6 +196,7 @@ def _write_new(spark, df, root, name, partition_by=None):
 
 
 def update_changes(spark, data_dir, target_root=None):
+    """Apply the batch's updates and write the new change table."""
     root = _root(spark, target_root, "change_updates")
     changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
     out = _write_new(spark, ch.apply_updates(changes, edits), root, "gmuds")
@@ -198,6 +207,7 @@ def update_changes(spark, data_dir, target_root=None):
 
 
 def delete_changes(spark, data_dir, target_root=None):
+    """Apply the batch's deletes, write the rest; whether each target existed."""
     root = _root(spark, target_root, "change_deletes")
     changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
     _write_new(spark, ch.apply_deletes(changes, edits), root, "gmuds")
@@ -206,6 +216,7 @@ def delete_changes(spark, data_dir, target_root=None):
 
 
 def apply_change_edits(spark, data_dir, target_root=None):
+    """Apply deletes and last updates and write the new change table."""
     root = _root(spark, target_root, "change_edits")
     changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
     out = _write_new(spark, ch.apply_edits(changes, edits), root, "gmuds")
@@ -228,18 +239,21 @@ def export_csv(spark, df, order_keys, columns, root, name):
 
 
 def export_servers_csv(spark, data_dir, target_root=None):
+    """Export the server list as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
     return export_csv(spark, pinv.servers(spark, data_dir), ["environment", "primary_hostname", "file", "row_no"],
                       SERVER_CSV_COLUMNS, root, "servers")
 
 
 def export_changes_csv(spark, data_dir, client=None, target_root=None):
+    """Export the scoped change list as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
     keys = [F.col("start_date").desc(), "file", "sheet", "row_no"]
     return export_csv(spark, pch.changes(spark, data_dir, client), keys, CHANGE_CSV_COLUMNS, root, "gmuds")
 
 
 def export_cmdb_csv(spark, data_dir, client=None, target_root=None):
+    """Export the scoped, inventory-joined CMDB list as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
     keys = ["client", "environment", "hostname", "file", "sheet_rank", "row_no",
             F.col("server_row_no").asc_nulls_first()]
@@ -254,22 +268,26 @@ def _replace_one(spark, df, name, partition_by, target_root, job):
 
 
 def load_servers(spark, data_dir, target_root=None):
+    """Write the servers table (replacing it); the written rows."""
     out = _replace_one(spark, pinv.servers(spark, data_dir), "servers", None, target_root, "servers")
     return out.select("file", "row_no", "environment", "primary_hostname", "standby_hostname", "psu_version",
                       "responsible_team", "system_product", "total_servers", "has_standby", "has_ggs")
 
 
 def load_cmdb(spark, data_dir, target_root=None):
+    """Write the older CMDB table (replacing it); the written rows."""
     out = _replace_one(spark, pinv.old_cmdb(spark, data_dir), "cmdb_databases", None, target_root, "cmdb")
     return out.select("file", "row_no", "environment", "name", "contingency_name", "db_type", "status", "ip_address")
 
 
 def load_planning(spark, data_dir, target_root=None):
+    """Write the planning table (replacing it); the written rows."""
     out = _replace_one(spark, pinv.planning(spark, data_dir), "planning", None, target_root, "planning")
     return out.select("file", "row_no", "hostname", "contingency_name", "start_time", "end_time", "validation_contact")
 
 
 def load_tenant_databases(spark, data_dir, target_root=None):
+    """Write the second tenant's database table (replacing it); the written rows."""
     out = _replace_one(spark, pinv.tenant_databases(spark, data_dir), "pagonxt_databases", None, target_root,
                        "pagonxt")
     return out.select("file", "row_no", "environment", "name", "contingent", "psu_version", "ip", "status", "os")

@@ -14,6 +14,7 @@ from patchscope.sources.tables import read_table
 
 
 def filter_tenant_scope(spark, data_dir, requested=""):
+    """The CMDB rows each login may see under its tenant restriction."""
     scopes = sp.user_scopes(read_table(spark, data_dir, "user_scopes"), requested)
     return sp.scoped_rows(scopes, full_cmdb(spark, data_dir)).select(
         "file", "username", "effective_client", "source_sheet", "row_no", "client", "hostname")

@@ -13,20 +13,24 @@ WS_CHARS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
 def strip(x: str) -> str:
+    """DuckDB expression: Unicode white space stripped."""
     return f"trim({x}, {WS_CHARS})"
 
 
 def clean(x: str) -> str:
+    """DuckDB expression: stripped, NULL as ''."""
     return f"coalesce(trim({x}, {WS_CHARS}), '')"
 
 
 def db_type(x: str) -> str:
+    """DuckDB expression: normalised database type."""
     s = clean(x)
     cases = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in DB_TYPE_ALIASES.items())
     return f"(CASE lower({s}) {cases} ELSE {s} END)"
 
 
 def cmdb_status(x: str) -> str:
+    """DuckDB expression: normalised CMDB status."""
     s = clean(x)
     return (f"(CASE WHEN {s} = '' THEN '' WHEN starts_with(lower({s}), 'descontinuado') THEN 'Descontinuado' "
             f"WHEN lower({s}) = 'sendo descontinuado' THEN 'Sendo Descontinuado' "
@@ -34,6 +38,7 @@ def cmdb_status(x: str) -> str:
 
 
 def squad(x: str) -> str:
+    """DuckDB expression: squad of a title by whole-word rules."""
     t = f"lower(coalesce({x}, ''))"
     cases = " ".join(
         f"WHEN regexp_matches({t}, '(^|[^\\pL\\pN_])({words})([^\\pL\\pN_]|$)') THEN '{name}'"
@@ -131,6 +136,7 @@ MONTHS = "['JANEIRO', 'FEVEREIRO', 'MARÇO', 'ABRIL', 'MAIO', 'JUNHO', 'JULHO',
 
 
 def change_status(x: str) -> str:
+    """DuckDB expression: canonical change status."""
     from patchscope.functions.rules import CHANGE_STATUS_EXACT
     s = strip(x)
     exact = " ".join(f"WHEN {s} = '{k}' THEN '{v}'" for k, v in CHANGE_STATUS_EXACT.items())
@@ -188,6 +194,7 @@ ENRICHED = """enriched AS (
 
 
 def sheet_layout(sheet: str, columns: list[str]) -> str:
+    """DuckDB query binding a sheet's positional cells to names."""
     cols = ", ".join(f"{clean(f'cells[{i + 1}]')} AS {c}" for i, c in enumerate(columns))
     return f"SELECT file, row_no, {cols} FROM sheet_rows WHERE sheet = '{sheet}' AND {KEPT_SHEET_ROW}"
 
