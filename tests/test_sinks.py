@@ -107,3 +107,21 @@ def test_absent_sheet_keeps_old_rows_and_failure_is_audited(spark, sf001):
         loads.run_consolidation(spark, missing, root)
     log = spark.read.parquet(f"{root}/import_log").where("status = 'error'").collect()
     assert len(log) == 1 and log[0].total_records == 0 and log[0].message
+
+
+def test_reports_of_writing_jobs(spark, sf001):
+    from patchscope.operators import changes as ch
+    from patchscope.operators import scans as sc
+    root = work_dir(spark, "reports")
+    loads.append_changes(spark, sf001, target_root=root).count()
+    rejected = spark.read.parquet(f"{root}/_reports/rejected_forms").count()
+    forms = read_table(spark, sf001, "change_forms")
+    assert rejected == ch.rejected_forms(forms).count()
+    det, new_qids = loads.run_detection_append(spark, sf001, root)
+    catalog = sc.merge_catalog(read_table(spark, sf001, "vuln_defs"), read_table(spark, sf001, "scan_rows"))
+    assert new_qids == catalog.where("new").count()
+    assert det.count() == sc.detections(read_table(spark, sf001, "scan_rows")).count()
+    loads.apply_change_edits(spark, sf001, target_root=root).count()
+    unknown = spark.read.parquet(f"{root}/_reports/unknown_targets").count()
+    from patchscope.plans import changes as pch
+    assert unknown == ch.unknown_targets(pch.changes(spark, sf001), pch.edits(spark, sf001)).count()
