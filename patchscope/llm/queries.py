@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
 from patchscope.sources.tables import read_table
@@ -22,3 +23,9 @@ def passage_deduplication(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = drop_repeated_words(read_table(spark, data_dir, "documents"), window=13)
     words = F.btrim(F.regexp_replace("kept", r"[ \t-\r]+", " "), F.lit(" "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash over four-word shingles and the group that it links to within four bits."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
+    return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
