@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
@@ -29,3 +30,8 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash over four-word shingles and the group that it links to within four bits."""
     groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.93 or more within its label, and the group that they form."""
+    return embedding_groups(read_table(spark, data_dir, "embeddings"), least=0.93)
