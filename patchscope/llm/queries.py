@@ -9,6 +9,7 @@ from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
+from patchscope.llm.warc import archive_round_trip
 from patchscope.sources.tables import read_table
 
 
@@ -35,3 +36,25 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links at a cosine of 0.93 or more within its label, and the group that they form."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"), least=0.93)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What WARC archives of all pages hold for each, read back from the files."""
+    chunks = archive_round_trip(read_table(spark, data_dir, "pages"))
+    return chunks.where("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS html, strlen(coalesce(html, '')) AS payload_bytes,
+           sha1(coalesce(html, '')) AS payload_digest
+    FROM pages
+), held AS (
+    SELECT *, CASE WHEN payload_bytes >= 1000 THEN max(page_id) OVER (PARTITION BY payload_digest) END AS holder
+    FROM payloads
+)
+SELECT page_id, payload_bytes, payload_digest,
+       CASE WHEN holder IS DISTINCT FROM page_id AND holder IS NOT NULL THEN 'revisit' ELSE 'response' END AS record_type,
+       CASE WHEN holder IS DISTINCT FROM page_id THEN holder END AS refers_to
+FROM held
+"""
