@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchscope.llm.embeddings import embedding_groups
+from patchscope.llm.html import extract_main_text
 from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
+from patchscope.llm.urls import judge_urls
 from patchscope.llm.warc import archive_round_trip
 from patchscope.sources.tables import read_table
 
@@ -58,3 +60,31 @@ SELECT page_id, payload_bytes, payload_digest,
        CASE WHEN holder IS DISTINCT FROM page_id THEN holder END AS refers_to
 FROM held
 """
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's URL allowed or blocked, by stated rules and by rules mined from the labels."""
+    labels = read_table(spark, data_dir, "labels").select(
+        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("unwanted"))
+    return judge_urls(read_table(spark, data_dir, "pages"), labels, allow=["com/", "www.example.com/en/"],
+                      block=["example.com/en/", "net/es/", "net/fr/"])
+
+
+JUDGED_URLS_SQL = """
+WITH parts AS (
+    SELECT page_id, url, coalesce(translate(regexp_extract(url, '://([^/?#]*)', 1),
+               'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') AS host,
+           coalesce(regexp_extract(url, '://[^/?#]*([^?#]*)', 1), '') AS path
+    FROM pages
+), rules(rule) AS (VALUES ('com/'), ('example.com/en/'), ('www.example.com/en/'), ('net/es/'), ('net/fr/'))
+SELECT page_id, host, path,
+       (SELECT arg_max(rule, length(rule)) FROM rules
+        WHERE ('.' || host) LIKE '%.' || split_part(rule, '/', 1)
+          AND starts_with(path, substr(rule, strpos(rule, '/')))) AS rule
+FROM parts
+"""
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
