@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscope.llm.decontaminate import find_leaks
 from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.html import extract_main_text
 from patchscope.llm.simhash import simhash_groups
@@ -88,3 +89,9 @@ FROM parts
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of benchmark items, with the items."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
+        "doc_id", "item_id", "agreeing")
