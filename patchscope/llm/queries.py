@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from patchscope.llm.decontaminate import find_leaks
 from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.html import extract_main_text
+from patchscope.llm.mixing import mix
+from patchscope.llm.quality import score_quality
 from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
@@ -95,3 +97,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of benchmark items, with the items."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")).select(
         "doc_id", "item_id", "agreeing")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance to be good, and whether it stays."""
+    scores = score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scores.withColumn("kept", F.coalesce(F.col("quality") >= 0.5, F.lit(True)))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents sampled towards more even shares of sources, languages and topics."""
+    return mix(read_table(spark, data_dir, "documents")).drop("text")

@@ -8,7 +8,7 @@ matcher (a suffix array or suffix trees) tells which windows are equal.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +29,13 @@ Encoder = Callable[[np.ndarray], np.ndarray]
 Matcher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc`` (the id, null as the smallest), ``key`` (tells texts under one id apart) and ``text``, dealt by ``doc``."""
-    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"),
-                       F.xxhash64("text").alias("key"), "text").repartition("doc")
+def numbered(docs: DataFrame, rest: Sequence[str]) -> DataFrame:
+    """``doc`` (the id, null as the smallest), ``key`` (tells texts under one id apart) and ``text``, dealt by ``doc``.
+
+    Columns named in ``rest`` come along as a struct of this name.
+    """
+    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("key"), "text",
+                       *([F.struct(*rest).alias("rest")] if rest else [])).repartition("doc")
 
 
 def copies(docs: DataFrame) -> DataFrame:
@@ -74,12 +77,13 @@ def _isin(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def _anchor_rows(window: int, encode: Encoder, common: np.ndarray):
-    """Batches of (doc, key, text, copied) to the anchors of each text that is no copy."""
+    """Documents to the anchors of each text that is no copy."""
+    names = ("doc", "key", "text", "copied")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, docs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            for doc, key, text, copied in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, key, text, copied in zip(*(batch.column(n).to_pylist() for n in names)):
                 if copied and key in copied:
                     continue
                 anchors = np.unique(window_anchors(encode(text_bytes(text)), window))
@@ -96,11 +100,12 @@ STRETCH = "part long, doc long, key long, start int, stop int, tokens binary"
 
 
 def _stretch_rows(window: int, encode: Encoder, common: np.ndarray):
-    """Batches of (doc, key, text, copied, anchors) to the stretches of text under shared anchors.
+    """Documents with ``anchors`` to the stretches of text under them.
 
     Of equal stretches in a batch only the earliest document's goes on to be
     compared; the later ones are known to repeat it and carry no tokens.
     """
+    names = ("doc", "key", "text", "copied", "anchors")
 
     def stretches(doc: int, key: int, text: str, shared: list[int]):
         codes = encode(text_bytes(text))
@@ -122,7 +127,7 @@ def _stretch_rows(window: int, encode: Encoder, common: np.ndarray):
         for batch in batches:
             first: dict[bytes, tuple] = {}
             out: list[tuple] = []
-            for doc, key, text, copied, shared in zip(*(c.to_pylist() for c in batch.columns)):
+            for doc, key, text, copied, shared in zip(*(batch.column(n).to_pylist() for n in names)):
                 if copied and key in copied:
                     continue
                 for row in stretches(doc, key, text, shared):
@@ -212,15 +217,16 @@ def _repeat_rows(window: int, match: Matcher, kind: str):
     return rows
 
 
-def with_repeats(docs: DataFrame, window: int, encode: Encoder, match: Matcher, kind: str) -> DataFrame:
-    """Every document as ``doc``, ``key``, ``text``, ``copied`` and ``spans``.
+def with_repeats(docs: DataFrame, window: int, encode: Encoder, match: Matcher, kind: str,
+                 rest: Sequence[str] = ()) -> DataFrame:
+    """Every document as ``doc``, ``key``, ``text``, ``copied`` and ``spans``, and ``rest`` if columns are named there.
 
     ``copied`` lists the keys of texts that an earlier document holds as a
     whole; ``spans`` lists (key, start, stop), the tokens of windows that an
     earlier document holds, for all other texts. Spans may overlap.
     """
     common = common_anchors(docs, window, encode)
-    texts = numbered(docs)
+    texts = numbered(docs, rest)
     known = texts.join(copies(docs), "doc", "left")
     anchors = known.mapInArrow(_anchor_rows(window, encode, common), "anchor long, doc long")
     holders = Window.partitionBy("anchor")

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from patchscope.llm.repeats import document_id, removed_tokens, with_repeats
 from patchscope.llm.tokens import text_bytes, word_bounds, word_codes
@@ -49,24 +50,32 @@ def _kept_text(text: str | None, data: np.ndarray, starts: np.ndarray, ends: np.
     return b" ".join(raw[a:b] for a, b in zip(starts[first], ends[last])).decode("utf-8", "surrogatepass")
 
 
-def _kept_rows(window: int):
+def _kept_rows(window: int, count: int):
+    """Batches of ``with_repeats`` to what is left, after the ``count`` columns that it carries along."""
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for doc, key, text, copied, spans in zip(*(c.to_pylist() for c in batch.columns)):
+            for key, text, copied, spans in zip(*(batch.column(n).to_pylist() for n in ("key", "text", "copied", "spans"))):
                 data = text_bytes(text)
                 starts, ends = word_bounds(data)
                 gone = removed_tokens(len(starts), window, key, copied, spans)
-                out.append((doc, key, len(starts), int(gone.sum()), _kept_text(text, data, starts, ends, gone)))
-            doc, key, count, removed, kept = zip(*out) if out else ((),) * 5
+                out.append((len(starts), int(gone.sum()), _kept_text(text, data, starts, ends, gone)))
+            words, removed, kept = zip(*out) if out else ((),) * 3
+            carried = [batch.column("doc"), *([batch.column("rest")] if count else [])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc, pa.int64()), pa.array(key, pa.int64()), pa.array(count, pa.int64()),
-                 pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc", "key", "n_words", "n_removed", "kept"])
+                [*carried, pa.array(words, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
+                ["doc", *(["rest"] if count else []), "n_words", "n_removed", "kept"])
 
     return rows
 
 
+def _kept_words(docs: DataFrame, window: int, rest: list[str]) -> DataFrame:
+    marked = with_repeats(docs, window, word_codes, deep_nodes, "u8", rest)
+    carried = f"rest {marked.schema['rest'].dataType.simpleString()}, " if rest else ""
+    return marked.mapInArrow(_kept_rows(window, len(rest)), f"doc long, {carried}n_words long, n_removed long, kept string")
+
+
 def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     """Remove each word covered by ``window`` words in a row that also start in a document with a smaller ``doc_id``.
 
@@ -78,6 +87,14 @@ def drop_repeated_words(docs: DataFrame, window: int = 13) -> DataFrame:
     gives an empty result. Other columns of ``docs`` are ignored. ``window``
     is at least 4.
     """
-    marked = with_repeats(docs, window, word_codes, deep_nodes, "u8")
-    kept = marked.mapInArrow(_kept_rows(window), "doc long, key long, n_words long, n_removed long, kept string")
-    return kept.select(document_id().alias("doc_id"), "n_words", "n_removed", "kept")
+    return _kept_words(docs, window, []).select(document_id().alias("doc_id"), "n_words", "n_removed", "kept")
+
+
+def drop_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
+    """The documents with the text that ``drop_repeated_words`` leaves them, and all their other columns.
+
+    Documents that lose all their words go; those that had none stay.
+    """
+    rest = [name for name in docs.columns if name != "text"]
+    kept = _kept_words(docs, window, rest).where("n_words = 0 or n_removed < n_words")
+    return kept.select(*(F.col("kept").alias("text") if name == "text" else F.col("rest")[name].alias(name) for name in docs.columns))
