@@ -23,7 +23,7 @@ from patchscope.llm.tokens import runs, text_bytes, window_anchors
 CHUNK_TOKENS = 1 << 20
 #: Every so many documents, one is looked at for anchors that are common everywhere.
 COMMON_SAMPLE = 5000
-COMMON_SHARE = 0.004
+COMMON_SHARE = 0.01
 
 Encoder = Callable[[np.ndarray], np.ndarray]
 Matcher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -137,7 +137,10 @@ def _stretch_rows(window: int, encode: Encoder, common: np.ndarray):
                     if doc < held[1]:
                         first[row[5]], row = row, held
                     repeated = row[1] != first[row[5]][1]  # else it stands twice in one document
-                    out.append((row[0] ^ row[1], *row[1:5], None) if repeated else row)
+                    if repeated and out and out[-1][5] is None and (*out[-1][1:3], out[-1][4]) == row[1:4]:
+                        out[-1] = (*out[-1][:4], row[4], None)  # goes on where the last one ended
+                    else:
+                        out.append((row[0] ^ row[1], *row[1:5], None) if repeated else row)
                 if len(first) + len(out) > 200_000:
                     yield _batch([*out, *first.values()])
                     first, out = {}, []
