@@ -23,7 +23,10 @@ from patchscope.llm.tokens import runs, text_bytes, window_anchors
 CHUNK_TOKENS = 1 << 20
 #: Every so many documents, one is looked at for anchors that are common everywhere.
 COMMON_SAMPLE = 5000
-COMMON_SHARE = 0.01
+COMMON_SHARE = 0.02
+
+#: Tells texts apart that share an id; half a hash, since it goes along with every stretch.
+TEXT_KEY = "xxhash64(text) & 4294967295"
 
 Encoder = Callable[[np.ndarray], np.ndarray]
 Matcher = Callable[[np.ndarray, np.ndarray, int], np.ndarray]
@@ -34,13 +37,13 @@ def numbered(docs: DataFrame, rest: Sequence[str]) -> DataFrame:
 
     Columns named in ``rest`` come along as a struct of this name.
     """
-    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("key"), "text",
+    return docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.expr(TEXT_KEY).alias("key"), "text",
                        *([F.struct(*rest).alias("rest")] if rest else [])).repartition("doc")
 
 
 def copies(docs: DataFrame) -> DataFrame:
     """Per ``doc``, the keys of its texts that an earlier document holds as a whole."""
-    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.xxhash64("text").alias("key"),
+    texts = docs.select(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("doc"), F.expr(TEXT_KEY).alias("key"),
                         F.unhex(F.md5("text")).alias("digest")).where("digest is not null")
     first = texts.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     return (texts.join(first, "digest").where("doc > first")

@@ -72,9 +72,11 @@ def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
     """For every window of that many tokens, the smallest gram hash inside it.
 
     Equal windows have equal anchors wherever they stand, and neighbouring
-    windows mostly share theirs.
+    windows mostly share theirs. Anchors have 48 bits, which keeps shuffles
+    small; two that are equal by chance only cost a comparison.
     """
     hashes, size = gram_hashes(codes)
+    hashes = hashes >> np.uint64(16)
     span, reach = 1, window - size + 1
     if len(hashes) < reach:
         return np.zeros(0, np.uint64)
