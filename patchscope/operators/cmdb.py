@@ -19,6 +19,8 @@ LATAM_SHEET = "CMDB Geral LATAM"
 # Regional CMDB sheet → tenant, in load order (Brazil first).
 CMDB_SHEET_TENANTS = {BRAZIL_SHEET: "GetNet", LATAM_SHEET: "PagoNxt"}
 ALL_TENANTS = ("", "none", "Todos")
+# Changes and table totals know no tenant group: there, "Todos" is a client like any other.
+NO_TENANT = ("", "none")
 
 CMDB_TEXT_COLUMNS = [
     "hostname", "contingency", "db_type", "db_version", "zone", "country", "status", "server_type",
@@ -77,9 +79,10 @@ def region_rows(full: DataFrame, sheet: str) -> DataFrame:
     return full.where(F.col("source_sheet") == sheet)
 
 
-def scope_client(df: DataFrame, client: str | None, column: str = "client") -> DataFrame:
-    """Rows of one tenant; an empty value, ``none`` or ``Todos`` keeps all."""
-    if client is None or client in ALL_TENANTS:
+def scope_client(df: DataFrame, client: str | None, column: str = "client",
+                 everything: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
+    """Rows of one tenant; null or a value of ``everything`` keeps all."""
+    if client is None or client in everything:
         return df
     return df.where(F.col(column) == F.lit(client))
 

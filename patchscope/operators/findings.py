@@ -60,7 +60,9 @@ SUMMARY_KEYS = ["host_key", "asset_name", "severity", "squad", "db_type", "cmdb_
 
 
 def summarize(findings_df: DataFrame) -> DataFrame:
-    """Per (host, spelling, severity, squad): finding count and load position of the first.
+    """Per (host, spelling, severity, squad): finding count and, if known, load position of the first.
+
+    Takes findings, or findings of detections counted beforehand.
 
     This is the only aggregation over the full findings. Its buffers are two
     numbers, so it hash-aggregates and combines map-side: a hot host adds rows
@@ -68,8 +70,9 @@ def summarize(findings_df: DataFrame) -> DataFrame:
     ``cmdb_environment`` depend on the host alone and add no groups; the
     spellings of one host are few.
     """
-    return (findings_df.groupBy(*SUMMARY_KEYS)
-            .agg(F.count(F.lit(1)).alias("cnt"), F.min("load_seq").alias("first_seq")))
+    count = F.sum("detections") if "detections" in findings_df.columns else F.count(F.lit(1))
+    first = [F.min("load_seq").alias("first_seq")] if "load_seq" in findings_df.columns else []
+    return findings_df.groupBy(*SUMMARY_KEYS).agg(count.alias("cnt"), *first)
 
 
 def host_count(summary: DataFrame) -> DataFrame:

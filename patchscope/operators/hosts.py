@@ -45,7 +45,7 @@ def host_profiles(enriched: DataFrame, servers: DataFrame) -> DataFrame:
     """One profile per known host: its first enriched CMDB row, else its first inventory row."""
     unmatched_last = F.when(F.col("server_row_no").isNull(), F.lit(1)).otherwise(F.lit(0))
     cmdb_first = F.min(F.struct(
-        "file", "sheet_rank", "row_no", unmatched_last.alias("_u"), "server_file", "server_row_no",
+        "file", "sheet_rank", "row_no", unmatched_last.alias("_u"), "server_row_no", "server_file",
         "hostname", "environment", "db_type", "status", "oracle_psu", "oracle_team", "oracle_standby")).alias("p")
     from_cmdb = (enriched.where(F.col("hostname") != "")
                  .groupBy(F.lower("hostname").alias("host_key")).agg(cmdb_first)

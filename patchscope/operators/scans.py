@@ -72,16 +72,35 @@ def with_load_seq(scans: DataFrame) -> DataFrame:
             .drop("_file_seq"))
 
 
-def detections(scans: DataFrame) -> DataFrame:
-    """Every valid scan row occurrence as an active detection.
+def valid_source_rows(scans: DataFrame) -> DataFrame:
+    """Valid rows of the sheets that hold detections."""
+    return valid_scan_rows(scans).where(scan_source(F.col("sheet")).isNotNull())
+
+
+def detection_counts(scans: DataFrame, ordered: bool = False) -> DataFrame:
+    """Detections per asset name and qid: ``detections``, and the first one's ``load_seq`` if ``ordered``.
+
+    Reports repeat a host's vulnerabilities, so this is far smaller than the
+    scans; statistics join the catalog and the hosts to it.
+    """
+    rows = valid_source_rows(scans)
+    first = [F.min("load_seq").alias("load_seq")] if ordered else []
+    rows = with_load_seq(rows.select("received_at", "file", "row_no", "asset_name", "qid_value")) if ordered else rows
+    return (rows.groupBy("asset_name", F.col("qid_value").alias("qid"))
+            .agg(F.count(F.lit(1)).alias("detections"), *first))
+
+
+def detections(scans: DataFrame, ordered: bool = False) -> DataFrame:
+    """Every valid scan row occurrence as an active detection, with ``load_seq`` if ``ordered``.
 
     ``detection_age`` is the integer value of its text, 0 when blank or not an
     integer; the other scan fields are raw text with NULL as ''.
     """
     age = integer_text(F.col("detection_age")).try_cast("int")
-    return (with_load_seq(valid_scan_rows(scans).where(scan_source(F.col("sheet")).isNotNull()))
+    rows = valid_source_rows(scans)
+    return ((with_load_seq(rows) if ordered else rows)
             .select(
-                "file", "sheet", "row_no", "received_at", "load_seq",
+                "file", "sheet", "row_no", "received_at", *(["load_seq"] if ordered else []),
                 F.col("qid_value").alias("qid"),
                 *[raw(c).alias(c) for c in ("asset_name", "asset_ip", "environment")],
                 F.lit(DETECTION_STATUS).alias("status"),

@@ -10,7 +10,7 @@ from patchscope.functions import rules as R
 from patchscope.functions.text import clean, equals_optional, search_any
 from patchscope.operators import changes as ch
 from patchscope.operators import hosts as hs
-from patchscope.operators.cmdb import scope_client
+from patchscope.operators.cmdb import NO_TENANT, scope_client
 from patchscope.operators.lists import paginate
 from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
@@ -22,7 +22,8 @@ def change_order():
 
 def changes(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
     """Loaded change rows, optionally of one tenant."""
-    return scope_client(ch.load_changes(read_table(spark, data_dir, "change_rows")), client)
+    return scope_client(ch.load_changes(read_table(spark, data_dir, "change_rows")), client,
+                        everything=NO_TENANT)
 
 
 def edits(spark, data_dir):

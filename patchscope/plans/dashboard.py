@@ -9,6 +9,7 @@ from patchscope.functions import rules as R
 from patchscope.plans.changes import changes
 from patchscope.plans import sql_parts as _q
 from patchscope.plans.inventory import filtered_cmdb_list, full_cmdb, old_cmdb, servers
+from patchscope.operators.cmdb import ALL_TENANTS, NO_TENANT, scope_client
 from patchscope.session import checkpoint_root
 from patchscope.sources.tables import read_table
 
@@ -106,6 +107,17 @@ def changes_by_assignee(spark, data_dir, client=None):
     return _count_by(changes(spark, data_dir, client), "assigned_to", keep_blank=False)
 
 
+def change_outcomes_by_month(spark, data_dir):
+    """Per month of the change sheets, how many changes were closed, cancelled and replanned, and their shares."""
+    outcome = {"closed": "encerrada", "cancelled": "cancelada", "replanned": "replanejar"}
+    counts = (changes(spark, data_dir).withColumn("outcome", R.classify_status("status"))
+              .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+              .agg(F.count(F.lit(1)).alias("changes"),
+                   *(F.count_if(F.col("outcome") == status).alias(name) for name, status in outcome.items())))
+    return counts.select("*", *(rounded_pct(F.col(name), F.col("changes")).alias(f"{name}_pct") for name in outcome)
+                         ).orderBy("year", "month")
+
+
 def top_assignees(spark, data_dir, client=None, k=10):
     """The k busiest assignees with their share of the leader's count."""
     top = changes_by_assignee(spark, data_dir, client).limit(k)
@@ -159,7 +171,7 @@ def cmdb_client_by_type(spark, data_dir, client=None):
 def table_totals(spark, data_dir, client=None):
     """Row counts of the older CMDB, the full CMDB and the changes."""
     old = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
-    full = full_cmdb(spark, data_dir, client).agg(F.count(F.lit(1)).alias("total"))
+    full = scope_client(full_cmdb(spark, data_dir), client, everything=NO_TENANT).agg(F.count(F.lit(1)).alias("total"))
     chg = changes(spark, data_dir, client).agg(F.count(F.lit(1)).alias("total"))
     return (old.select(F.lit("cmdb_databases").alias("table_name"), "total")
             .union(full.select(F.lit("cmdb_full"), "total"))
@@ -243,6 +255,8 @@ def fleet_dashboard(spark, data_dir, client=None):
     full = full_cmdb(spark, data_dir, client)
     m_gs = full.groupingSets([["db_type"], ["environment"], ["status"], []], "db_type", "environment", "status").agg(
         F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt")).checkpoint(eager=True)
+    # Breakdowns of the CMDB take "Todos" for all tenants; its total knows no such client.
+    cmdb_total = F.lit(0) if client in set(ALL_TENANTS) - set(NO_TENANT) else F.col("cnt")
     old_total = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
 
     def rows(df, section, name_col, value_col):
@@ -251,7 +265,8 @@ def fleet_dashboard(spark, data_dir, client=None):
 
     parts = kpis + [
         rows(old_total, "totals", F.lit("cmdb_databases"), "total"),
-        rows(_with_zero(m_gs.where(F.col("g") == 7).select("cnt"), spark, "cnt"), "totals", F.lit("cmdb_full"), "cnt"),
+        rows(_with_zero(m_gs.where(F.col("g") == 7).select(cmdb_total.alias("cnt")), spark, "cnt"), "totals",
+             F.lit("cmdb_full"), "cnt"),
         rows(_with_zero(c_gs.where(F.col("g") == 15).select("cnt"), spark, "cnt"), "totals", F.lit("gmuds"), "cnt"),
         rows(s_gs.where(F.col("g") == 1), "server_env", F.col("environment"), "weight"),
         rows(s_gs.where((F.col("g") == 2) & (F.col("psu_version") != "")), "server_psu", F.col("psu_version"), "weight"),
@@ -345,6 +360,26 @@ SELECT 'cmdb_databases' AS table_name, count(*) AS total FROM old
 UNION ALL SELECT 'cmdb_full', count(*) FROM cmdb
 UNION ALL SELECT 'gmuds', count(*) FROM chg"""
 
+CHANGE_OUTCOMES_BY_MONTH_SQL = f"""WITH {_q.CHANGES}, s AS (
+    SELECT year, month, lower(status) AS ls FROM chg
+), o AS (
+    SELECT year, month, CASE
+               WHEN contains(ls, 'encerrada') OR contains(ls, 'conclu') THEN 'closed'
+               WHEN contains(ls, 'implementar') OR contains(ls, 'em andamento') THEN 'open'
+               WHEN contains(ls, 'replanejar') OR contains(ls, 'replanejada') THEN 'replanned'
+               WHEN contains(ls, 'cancel') THEN 'cancelled' END AS outcome
+    FROM s
+), c AS (
+    SELECT year, month, count(*) AS changes, count(*) FILTER (WHERE outcome = 'closed') AS closed,
+           count(*) FILTER (WHERE outcome = 'cancelled') AS cancelled,
+           count(*) FILTER (WHERE outcome = 'replanned') AS replanned
+    FROM o GROUP BY year, month
+)
+SELECT *, CAST(floor(closed / changes * 100 + 0.5) AS BIGINT) AS closed_pct,
+       CAST(floor(cancelled / changes * 100 + 0.5) AS BIGINT) AS cancelled_pct,
+       CAST(floor(replanned / changes * 100 + 0.5) AS BIGINT) AS replanned_pct
+FROM c"""
+
 CMDB_BY_CLIENT_SQL = f"""WITH {_q.CMDB_FULL} SELECT client, count(*) AS cnt FROM cmdb GROUP BY client"""
 
 CMDB_TYPE_BY_ENVIRONMENT_SQL = f"""WITH {_q.CMDB_FULL}

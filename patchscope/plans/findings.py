@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patchscope.functions.dates import parse_sheet_datetime
 from patchscope.operators import cmdb as cm
 from patchscope.operators import findings as fd
 from patchscope.operators import scans as sc
@@ -36,9 +37,11 @@ def findings(spark: SparkSession, data_dir: str, client: str | None = None,
     return fd.filter_squad(f, squad)
 
 
-def summary(spark, data_dir, client=None, squad=None) -> DataFrame:
-    """The per-host, per-severity, per-squad summary every statistic reads."""
-    return fd.summarize(findings(spark, data_dir, client, squad))
+def summary(spark, data_dir, client=None, squad=None, ordered=False) -> DataFrame:
+    """The per-host, per-severity, per-squad summary every statistic reads; ``ordered`` adds each first finding."""
+    counts = sc.detection_counts(_scans(spark, data_dir), ordered)
+    f = fd.findings(counts, catalog(spark, data_dir), hosts(spark, data_dir, client))
+    return fd.summarize(fd.filter_squad(f, squad))
 
 
 # --- scan loading -----------------------------------------------------------
@@ -157,7 +160,7 @@ def severity_profile(spark, data_dir, client=None, squad=None):
 
 def top_vulnerable_hosts(spark, data_dir, client=None, squad=None, k=10):
     """The k hosts with most critical findings."""
-    return fd.top_hosts(summary(spark, data_dir, client, squad), k)
+    return fd.top_hosts(summary(spark, data_dir, client, squad, ordered=True), k)
 
 
 def top_risk_environment(spark, data_dir, client=None, squad=None, k=10):
@@ -181,7 +184,7 @@ def vulnerability_stats_report(spark, data_dir, client=None, squad=None, k=10):
     joined only once.
     """
     checkpoint_root(spark)
-    s = summary(spark, data_dir, client, squad).checkpoint(eager=True)
+    s = summary(spark, data_dir, client, squad, ordered=True).checkpoint(eager=True)
     empty = F.lit("")
     parts = [
         fd.host_count(s).select(F.lit("hosts").alias("section"), empty.alias("name"), F.col("hosts").alias("cnt")),
@@ -196,6 +199,22 @@ def vulnerability_stats_report(spark, data_dir, client=None, squad=None, k=10):
     return out.select("section", "name", F.col("cnt").cast("bigint").alias("cnt"))
 
 
+def stale_detections(spark, data_dir):
+    """Vulnerabilities last detected before the day of their tenant's newest scan: they left the reports.
+
+    Detections are reduced to one row for each host and qid before anything is joined.
+    """
+    scans = read_table(spark, data_dir, "scan_rows")
+    source = sc.scan_source(F.col("sheet"))
+    day = F.try_to_date(F.regexp_extract("file", "^scan_[^_]*_([0-9]{4}-[0-9]{2}-[0-9]{2})_", 1), "yyyy-MM-dd")
+    newest = scans.groupBy(source.alias("source")).agg(F.max(day).alias("newest_scan"))  # a row for each tenant
+    last = (sc.valid_scan_rows(scans).groupBy(source.alias("source"), F.lower("asset_name").alias("host_key"), F.col("qid_value").alias("qid"))
+            .agg(F.max(parse_sheet_datetime("last_detected")).alias("last_detected")))
+    return (last.join(F.broadcast(newest.where("source is not null")), "source")
+            .where(F.col("last_detected").cast("date") < F.col("newest_scan"))
+            .select("source", "host_key", "qid", "last_detected", "newest_scan"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 FILTER_SCAN_ROWS_SQL = f"""WITH {_q.VALID_SCANS}

@@ -258,7 +258,7 @@ def list_cmdb_full(spark, data_dir, client=None, db_type=None, status=None, envi
         "file", "position", "source_sheet", "row_no", "client", "hostname", "oracle_psu", "total", "pages")
 
 
-def search_hostnames(spark, data_dir, term="", limit=15):
+def search_hostnames(spark, data_dir, term="db", limit=15):
     """Hostnames containing a term across the three inventories, first ``limit`` by name."""
     srv, full, old = servers(spark, data_dir), full_cmdb(spark, data_dir), old_cmdb(spark, data_dir)
 
@@ -472,7 +472,11 @@ sheets AS (SELECT DISTINCT file, sheet FROM sheet_rows)
 SELECT s.file, s.sheet, f.row_no AS header_row, coalesce(f.headers, CAST([] AS VARCHAR[])) AS headers
 FROM sheets s LEFT JOIN firsts f USING (file, sheet)"""
 
-SEARCH_HOSTNAMES_SQL = """SELECT CAST(NULL AS VARCHAR) AS hostname, CAST(NULL AS VARCHAR) AS source WHERE false"""
+SEARCH_HOSTNAMES_SQL = f"""WITH {_q.SERVERS}, {_q.CMDB_FULL}, {_q.OLD_CMDB}, names AS (
+    SELECT unnest([primary_hostname, standby_hostname]) AS hostname, 'servers' AS source FROM servers
+    UNION SELECT unnest([hostname, contingency]), 'cmdb_full' FROM cmdb
+    UNION SELECT unnest([name, contingency_name]), 'cmdb' FROM old)
+SELECT hostname, source FROM names WHERE lower(hostname) LIKE '%db%' ORDER BY hostname, source LIMIT 15"""
 
 REFRESH_CMDB_FULL_SQL = f"""WITH {_q.CMDB_FULL}
 SELECT file, client, source_sheet, row_no, hostname, contingency, db_type, status, environment, zone, country,

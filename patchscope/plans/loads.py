@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from patchscope.functions.dates import month_sheet_name
 from patchscope.operators import changes as ch
 from patchscope.operators import cmdb as cm
 from patchscope.operators import scans as sc
@@ -49,6 +50,18 @@ def consolidation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     }
 
 
+def present_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The files that hold a sheet of each consolidation table, whether or not any of its rows is kept."""
+    sheets = read_table(spark, data_dir, "sheet_rows")
+    return {
+        "servers": read_table(spark, data_dir, "server_rows").select("file"),
+        "cmdb": sheets.where(F.col("sheet") == sh.OLD_CMDB_SHEET).select("file"),
+        "gmuds": read_table(spark, data_dir, "change_rows").select("file"),
+        "planning": sheets.where(F.col("sheet") == sh.PLANNING_SHEET).select("file"),
+        "pagonxt": sheets.where(F.col("sheet") == sh.TENANT_DB_SHEET).select("file"),
+    }
+
+
 def consolidation_files(spark, data_dir) -> DataFrame:
     """Every consolidation file named by the raw tables."""
     return (read_table(spark, data_dir, "server_rows").select("file")
@@ -85,14 +98,14 @@ def failed_audit_rows(spark, source: str, error: Exception) -> DataFrame:
     return spark.range(1).select(
         F.lit(source).alias("source_file"), F.lit("").alias("sheets_imported"),
         F.lit(0).cast("bigint").alias("total_records"), F.lit("error").alias("status"),
-        F.lit(str(error)[:2000]).alias("message"), F.current_timestamp().alias("imported_at"))
+        F.lit(str(error)).alias("message"), F.current_timestamp().alias("imported_at"))
 
 
 def run_consolidation(spark: SparkSession, data_dir: str, target_root: str) -> tuple[DataFrame, DataFrame]:
     """Refresh the five consolidation tables and append the audit; returns (report, audit)."""
     try:
         outputs = {name: (df, CONSOLIDATION_TABLES[name]) for name, df in consolidation_tables(spark, data_dir).items()}
-        staged = tb.replace_tables(spark, outputs, target_root)
+        staged = tb.replace_tables(spark, outputs, target_root, present=present_files(spark, data_dir))
         report = rows_per_file(spark, staged).where(F.col("rows") > 0)
         tb.write_table(report, f"{target_root}/_reports/consolidation")
         report = tb.read_written(spark, f"{target_root}/_reports/consolidation", report.schema)
@@ -100,8 +113,10 @@ def run_consolidation(spark: SparkSession, data_dir: str, target_root: str) -> t
     except Exception as error:
         tb.append_table(failed_audit_rows(spark, data_dir, error), f"{target_root}/import_log")
         raise
+    tb.write_table(audit, f"{target_root}/_reports/import_audit")
+    audit = tb.read_written(spark, f"{target_root}/_reports/import_audit", audit.schema)
     tb.append_table(audit, f"{target_root}/import_log")
-    return report, tb.read_written(spark, f"{target_root}/import_log", audit.schema)
+    return report, audit
 
 
 def refresh_consolidation(spark, data_dir, target_root=None):
@@ -119,8 +134,10 @@ def import_audit(spark, data_dir, target_root=None):
 def refresh_cmdb_full(spark, data_dir, target_root=None):
     """Replace ``cmdb_full`` per tenant partition; a region absent from the input keeps its rows."""
     root = _root(spark, target_root, "cmdb_full")
-    full = cm.cmdb_full(read_table(spark, data_dir, "cmdb_rows"))
-    written = tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root)["cmdb_full"]
+    rows = read_table(spark, data_dir, "cmdb_rows")
+    full = cm.cmdb_full(rows)
+    regions = rows.select("sheet").distinct().select(cm.sheet_tenant().alias("client")).where("client is not null")
+    written = tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root, present={"cmdb_full": regions})["cmdb_full"]
     audit = written.agg(
         F.lit(data_dir).alias("source_file"),
         F.concat_ws(", ", F.array_sort(F.collect_set("source_sheet"))).alias("sheets_imported"),
@@ -138,7 +155,11 @@ def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     The count comes from an observation on the write itself, so it costs no second pass.
     """
     scans = read_table(spark, data_dir, "scan_rows")
-    catalog = sc.merge_catalog(read_table(spark, data_dir, "vuln_defs"), scans)
+    held, path = read_table(spark, data_dir, "vuln_defs"), f"{target_root}/qualys_vulnerabilities"
+    if tb.path_exists(spark, path):  # qids of earlier appends are held as well
+        earlier = spark.read.parquet(path).select(held.columns)
+        held = earlier.unionByName(held.join(earlier.select("qid"), "qid", "left_anti").select(held.columns))
+    catalog = sc.merge_catalog(held, scans)
     obs = Observation("catalog")
     staged = tb.replace_tables(spark, {"qualys_vulnerabilities": (
         catalog.observe(obs, F.count_if(F.col("new")).alias("new_qids")), None)}, target_root)
@@ -163,9 +184,9 @@ def run_detection_append(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     _, new_qids = write_catalog(spark, data_dir, target_root)
     det = sc.detections(read_table(spark, data_dir, "scan_rows"))
     det_path = f"{target_root}/qualys_detections"
-    rows = det.drop("title", "severity", "solution", "sheet", "received_at", "load_seq")
+    rows = det.drop("title", "severity", "solution", "sheet", "received_at")
     tb.append_table(rows, det_path, ["source"])
-    return tb.read_written(spark, det_path, rows.schema), new_qids
+    return rows, new_qids
 
 
 def append_detections(spark, data_dir, target_root=None):
@@ -183,10 +204,14 @@ def append_changes(spark, data_dir, target_root=None):
     """Append valid forms to the change table by year and month; rejected forms are reported."""
     root = _root(spark, target_root, "changes")
     forms = read_table(spark, data_dir, "change_forms")
-    rows = ch.forms_to_changes(forms)
+    rows = ch.forms_to_changes(forms).select(
+        F.lit("change_forms").alias("file"), month_sheet_name(F.to_timestamp_ntz("start_date")).alias("sheet"),
+        F.col("form_id").alias("row_no"), "*")
+    tb.write_table(rows, f"{root}/_reports/appended_forms")
+    rows = tb.read_written(spark, f"{root}/_reports/appended_forms", rows.schema)
     tb.append_table(rows, f"{root}/gmuds", ["year", "month"])
     tb.write_table(ch.rejected_forms(forms).select("form_id", "start_at"), f"{root}/_reports/rejected_forms")
-    return tb.read_written(spark, f"{root}/gmuds", rows.schema).select(*CHANGE_TABLE_COLUMNS)
+    return rows.select(*CHANGE_TABLE_COLUMNS)
 
 
 def _write_new(spark, df, root, name, partition_by=None):
@@ -264,7 +289,7 @@ def export_cmdb_csv(spark, data_dir, client=None, target_root=None):
 
 def _replace_one(spark, df, name, partition_by, target_root, job):
     root = _root(spark, target_root, job)
-    return tb.replace_tables(spark, {name: (df, partition_by)}, root)[name]
+    return tb.replace_tables(spark, {name: (df, partition_by)}, root, whole=True)[name]
 
 
 def load_servers(spark, data_dir, target_root=None):

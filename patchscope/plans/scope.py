@@ -33,14 +33,15 @@ def findings_by_user_scope(spark, data_dir):
     """Vulnerable hosts and critical findings visible to each login, in one pass.
 
     Detections join the per-scope host rows (each host appears under the
-    all-tenant scope and its own tenant), are summarised per scope, and the
+    all-tenant scope and its own tenant) once they are counted per host; the
     logins then pick their scope's figures by an equi-join.
     """
-    det = sc.detections(read_table(spark, data_dir, "scan_rows"))
+    det = sc.detection_counts(read_table(spark, data_dir, "scan_rows"))
     cat = catalog(spark, data_dir).select("qid", "severity")
     hosts = scoped_hosts(full_cmdb(spark, data_dir)).select("scope_key", "host_key")
-    f = (det.select("qid", F.lower("asset_name").alias("host_key")).join(cat, "qid").join(hosts, "host_key"))
-    per_host = f.groupBy("scope_key", "host_key").agg(F.count_if(fd.is_critical()).alias("critical"))
+    found = det.select("qid", F.lower("asset_name").alias("host_key"), "detections").join(cat, "qid")
+    critical = F.sum(F.when(fd.is_critical(), F.col("detections")).otherwise(0)).alias("critical")
+    per_host = found.groupBy("host_key").agg(critical).join(hosts.distinct(), "host_key")
     per_scope = per_host.groupBy("scope_key").agg(
         F.count(F.lit(1)).alias("hosts"), F.sum("critical").cast("bigint").alias("critical"))
     users = sp.user_scopes(read_table(spark, data_dir, "user_scopes"))

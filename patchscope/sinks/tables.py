@@ -59,10 +59,23 @@ def publish(spark: SparkSession, staged: DataFrame, target: str, partition_by: l
     writer.parquet(target)
 
 
+def _without_emptied(spark: SparkSession, staged: DataFrame, target: str, present: DataFrame) -> DataFrame | None:
+    """The whole new table, if a source that is present in the input has old rows but no new ones; else None."""
+    if not path_exists(spark, target):
+        return None
+    old, keys = read_written(spark, target, staged.schema), present.columns
+    emptied = present.distinct().join(staged.select(keys), keys, "left_anti").join(old.select(keys), keys, "left_semi")
+    return old.join(present.distinct(), keys, "left_anti").unionByName(staged) if emptied.head(1) else None
+
+
 def replace_tables(spark: SparkSession, outputs: dict[str, tuple[DataFrame, list[str] | None]],
-                   root: str, run_id: str | None = None) -> dict[str, DataFrame]:
+                   root: str, run_id: str | None = None, present: dict[str, DataFrame] | None = None,
+                   whole: bool = False) -> dict[str, DataFrame]:
     """Stage every output, then publish each into ``<root>/<name>``.
 
+    ``present`` names a table's sources in the input, so that a source of which
+    no row was kept loses its old rows too. With ``whole``, no old row stays.
+
     Returns each staged table, which holds exactly this run's rows.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
@@ -72,7 +85,15 @@ def replace_tables(spark: SparkSession, outputs: dict[str, tuple[DataFrame, list
         write_table(df, path, partition_by)
         staged[name] = read_written(spark, path, df.schema)
     for name, (_, partition_by) in outputs.items():
-        publish(spark, staged[name], f"{root}/{name}", partition_by)
+        target = f"{root}/{name}"
+        merged = _without_emptied(spark, staged[name], target, present[name]) if present and name in present else None
+        if merged is not None:
+            write_table(merged, f"{root}/_staging/{run_id}/{name}_merged", partition_by)
+            merged = read_written(spark, f"{root}/_staging/{run_id}/{name}_merged", merged.schema)
+        if merged is not None or whole:
+            write_table(staged[name] if merged is None else merged, target, partition_by)
+        else:
+            publish(spark, staged[name], target, partition_by)
     return staged
 
 

@@ -192,7 +192,7 @@ def _read_row(elem, shared, styles, date1904):
         elif t == "e":
             text, kind = raw, "e"
         elif t == "d":
-            text, kind = raw.replace("T", " ")[:19], "d"
+            text, kind = raw.replace("T", " "), "d"
         else:
             style = int(c.get("s", "0"))
             kind = (styles[style] if style < len(styles) else None) or "n"

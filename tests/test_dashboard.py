@@ -40,3 +40,10 @@ def test_patch_compliance_and_shares(spark, sf001):
     assert pc.updated + pc.outdated <= pc.total
     shares = dsh.environment_share(spark, sf001).collect()
     assert all(r.environment != "" for r in shares)
+
+
+def test_todos_is_no_client_of_changes_and_totals(spark, sf001):
+    assert dsh.changes_by_status(spark, sf001, client="Todos").count() == 0
+    totals = {r.table_name: r.total for r in dsh.table_totals(spark, sf001, client="Todos").collect()}
+    assert totals["cmdb_full"] == totals["gmuds"] == 0 < totals["cmdb_databases"]
+    assert dsh.cmdb_by_type(spark, sf001, client="Todos").count() == dsh.cmdb_by_type(spark, sf001).count()

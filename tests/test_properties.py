@@ -16,7 +16,7 @@ def top_and_stats(spark, data_dir, parts):
         scans = scans.repartition(parts)
     catalog = sc.merge_catalog(read_table(spark, data_dir, "vuln_defs"), scans)
     hosts = cm.dedupe_hosts_last_wins(cm.cmdb_full(read_table(spark, data_dir, "cmdb_rows")))
-    summary = fd.summarize(fd.findings(sc.detections(scans), catalog, hosts))
+    summary = fd.summarize(fd.findings(sc.detections(scans, ordered=True), catalog, hosts))
     return (sorted(map(tuple, fd.top_hosts(summary).collect())),
             sorted(map(tuple, fd.by_severity(summary).collect())),
             sorted(map(tuple, catalog.collect())))

@@ -125,3 +125,67 @@ def test_reports_of_writing_jobs(spark, sf001):
     unknown = spark.read.parquet(f"{root}/_reports/unknown_targets").count()
     from patchscope.plans import changes as pch
     assert unknown == ch.unknown_targets(pch.changes(spark, sf001), pch.edits(spark, sf001)).count()
+
+
+def _rows_of(spark, path):
+    return spark.read.parquet(path)
+
+
+def _folder(spark, sf001, changed):
+    """The tables of sf0.01 that the loading jobs read, some of them changed."""
+    folder = work_dir(spark, "input")
+    for name in ("server_rows", "change_rows", "sheet_rows", "cmdb_rows", "scan_rows", "vuln_defs", "change_forms"):
+        rows = read_table(spark, sf001, name)
+        changed.get(name, lambda r: r)(rows).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_second_change_load_replaces_every_month(spark, sf001):
+    root = work_dir(spark, "twice")
+    loads.load_changes(spark, sf001, root)
+    one_month = _folder(spark, sf001, {"change_rows": lambda r: r.where(F.col("sheet") == "MARÇO-25")})
+    kept = loads.load_changes(spark, one_month, root).count()
+    assert 0 < kept == _rows_of(spark, f"{root}/gmuds").count()
+
+
+def test_present_sheet_without_rows_clears_its_old_rows(spark, sf001):
+    root = work_dir(spark, "twice")
+    loads.refresh_consolidation(spark, sf001, root)
+    blank = _folder(spark, sf001, {
+        "server_rows": lambda r: r.select("file", "sheet", "row_no", *(F.lit("").alias(c) for c in r.columns[3:])),
+        "cmdb_rows": lambda r: r.withColumn("db_type", F.when(F.col("sheet") == cm.BRAZIL_SHEET, F.col("db_type")))})
+    loads.refresh_consolidation(spark, blank, root)
+    assert tb.read_written(spark, f"{root}/servers", "file string, row_no bigint").count() == 0
+    assert _rows_of(spark, f"{root}/planning").count() > 0
+    loads.refresh_cmdb_full(spark, sf001, root)
+    loads.refresh_cmdb_full(spark, blank, root)
+    assert {r.client for r in _rows_of(spark, f"{root}/cmdb_full").select("client").distinct().collect()} == {"GetNet"}
+
+
+def test_audit_returns_the_rows_of_its_own_run(spark, sf001):
+    root = work_dir(spark, "twice")
+    first, second = (loads.import_audit(spark, sf001, root).count() for _ in range(2))
+    assert first == second and _rows_of(spark, f"{root}/import_log").count() == 2 * first
+
+
+def test_second_append_keeps_the_catalog_of_the_first(spark, sf001):
+    root = work_dir(spark, "twice")
+    files = [r.file for r in read_table(spark, sf001, "scan_rows").select("file").distinct().orderBy("file").collect()]
+    for part in (files[: len(files) // 2], files[len(files) // 2 :]):
+        folder = _folder(spark, sf001, {"scan_rows": lambda r, part=part: r.where(F.col("file").isin(part))})
+        appended = loads.append_detections(spark, folder, root)
+        assert {r.file for r in appended.select("file").distinct().collect()} <= set(part)
+    catalog = _rows_of(spark, f"{root}/qualys_vulnerabilities").select("qid")
+    assert catalog.count() == catalog.distinct().count()
+    assert _rows_of(spark, f"{root}/qualys_detections").join(catalog, "qid", "left_anti").count() == 0
+
+
+def test_appended_forms_look_like_other_changes(spark, sf001):
+    root = work_dir(spark, "twice")
+    loads.load_changes(spark, sf001, root)
+    before = _rows_of(spark, f"{root}/gmuds").count()
+    added = loads.append_changes(spark, sf001, root)
+    assert added.where("form_id is null").count() == 0
+    table = _rows_of(spark, f"{root}/gmuds")
+    assert table.count() == before + added.count()
+    assert table.where("file is null or sheet is null or row_no is null").count() == 0
