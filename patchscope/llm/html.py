@@ -168,8 +168,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 def tag_weights(pages: DataFrame) -> dict[str, float]:
     """What each tag scores, learned from pages whose author marked the main text.
 
-    These are pages with an ``article`` or ``main`` element, at most
-    ``TRAINING_PAGES`` of them in hash order. A tag scores 0 if it stands only
+    These are pages with an ``article`` or ``main`` element, out of the first
+    ``TRAINING_PAGES`` in the hash order of their ids. A tag scores 0 if it stands only
     inside of such elements, and ``-TAG_COST`` if it never does; asides don't
     count. Only tags that five pages have are learned, so that the result is
     bounded by the vocabulary of HTML.
@@ -193,9 +193,9 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
                 [pa.array(names, pa.string()), *(pa.array([c[t] for t in names], pa.int64()) for c in (inside, everywhere, seen))],
                 ["tag", "inside", "everywhere", "seen"])
 
-    labelled = pages.where("html is not null").where(F.col("html").rlike("(?i)<(article|main)[\\s>]"))
-    sample = labelled.select("html", F.xxhash64("html").alias("turn")).orderBy("turn").limit(TRAINING_PAGES).select("html")
-    counts = (sample.repartition(16).mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
+    turn = F.xxhash64("page_id")
+    last = pages.select(turn.alias("turn")).orderBy("turn").limit(TRAINING_PAGES).agg(F.max("turn")).first()[0]
+    counts = (pages.where(turn <= F.lit(last)).select("html").mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
               .agg(*(F.sum(c).alias(c) for c in ("inside", "everywhere", "seen"))).where("seen >= 5").collect())
     prior = {r.tag: tag_weight(r.tag, {}) / -TAG_COST * PRIOR for r in counts}  # sightings outside of main text
     return {r.tag: -TAG_COST * (r.everywhere - r.inside + prior[r.tag]) / (r.everywhere + PRIOR) for r in counts}
