@@ -195,7 +195,7 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
 
     turn = F.xxhash64("page_id")
     last = pages.select(turn.alias("turn")).orderBy("turn").limit(TRAINING_PAGES).agg(F.max("turn")).first()[0]
-    counts = (pages.where(turn <= F.lit(last)).select("html").mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
+    counts = (pages.where((turn <= F.lit(last)) & F.col("html").isNotNull()).select("html").mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
               .agg(*(F.sum(c).alias(c) for c in ("inside", "everywhere", "seen"))).where("seen >= 5").collect())
     prior = {r.tag: tag_weight(r.tag, {}) / -TAG_COST * PRIOR for r in counts}  # sightings outside of main text
     return {r.tag: -TAG_COST * (r.everywhere - r.inside + prior[r.tag]) / (r.everywhere + PRIOR) for r in counts}

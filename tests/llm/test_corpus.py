@@ -136,6 +136,12 @@ def test_main_text():
     assert main_text(None, {}) == main_text("<nav>only a menu</nav>", {}) == ""
 
 
+def test_pages_without_html(spark):
+    rows = [(1, "u", None), (None, None, "<article><p>Two words</article>"), (3, "u", "")]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {(r.page_id, r.text) for r in found} == {(1, ""), (None, "Two words"), (3, "")}
+
+
 def test_archives_hold_each_payload_once(spark):
     page = "é" * 700_000
     rows = [(1, "http://a/ä", page), (2, None, page), (3, "u", "short"), (4, "u", "short"), (5, "u", None)]
