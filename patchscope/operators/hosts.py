@@ -11,6 +11,11 @@ from patchscope.operators.ranking import row_numbers
 CHANGE_KEY = ["file", "sheet", "row_no"]
 
 
+def only_hosts(rows: DataFrame, column: str, hosts: list[str] | None) -> DataFrame:
+    """Rows whose ``column`` is one of ``hosts`` in any letter case; all rows for None."""
+    return rows if hosts is None else rows.where(F.lower(column).isin([name.lower() for name in hosts]))
+
+
 def join_inventory(full: DataFrame, servers: DataFrame) -> DataFrame:
     """Left join of CMDB rows to server rows on lower-cased name and equal environment.
 
@@ -74,18 +79,19 @@ def change_mentions(changes: DataFrame, host_keys: DataFrame, lengths: list[int]
     generated code), and an equi-join on the host key keeps the exact matches:
     the work is text length × number of distinct name lengths, and the join
     shuffles or broadcasts on the key. A substring cut short at the end of a
-    text can only equal a key that also occurs in full, so no guard is needed;
-    repeated matches of one pair collapse in the final ``distinct``.
+    text can only equal a key that also occurs in full, so no guard is needed.
+    Only the change key and a hash travel with the substrings; title and start
+    date join the matches once repeats of a pair are gone.
     """
-    texts = changes.select(*CHANGE_KEY, "start_date", "title",
-                           F.explode(F.array(fold("title"), fold("observation"))).alias("_txt"))
+    row = F.xxhash64("start_date", "title").alias("_row")  # tells rows apart that share a key
+    texts = changes.select(*CHANGE_KEY, row, F.explode(F.array(fold("title"), fold("observation"))).alias("_txt"))
     texts = texts.where(F.length("_txt") > 0)
-    positions = texts.select(*CHANGE_KEY, "start_date", "title", "_txt",
-                             F.explode(F.sequence(F.lit(1), F.length("_txt"))).alias("_i"))
-    subs = positions.select(*CHANGE_KEY, "start_date", "title",
-                            F.explode(F.array(*[F.substring("_txt", F.col("_i"), F.lit(n)) for n in lengths]))
-                            .alias("host_key"))
-    return subs.join(host_keys, "host_key").distinct()
+    positions = texts.select(*CHANGE_KEY, "_row", "_txt", F.explode(F.sequence(F.lit(1), F.length("_txt"))).alias("_i"))
+    subs = positions.select(*CHANGE_KEY, "_row", F.explode(F.array(*[
+        F.substring("_txt", F.col("_i"), F.lit(n)) for n in lengths or [1]])).alias("host_key"))
+    pairs = subs.join(host_keys, "host_key").distinct()
+    named = changes.select(*CHANGE_KEY, row, "start_date", "title").distinct()
+    return pairs.join(named, [*CHANGE_KEY, "_row"]).select("host_key", *CHANGE_KEY, "start_date", "title")
 
 
 def rank_history(pairs: DataFrame) -> DataFrame:

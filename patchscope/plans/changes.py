@@ -10,7 +10,7 @@ from patchscope.functions import rules as R
 from patchscope.functions.text import clean, equals_optional, search_any
 from patchscope.operators import changes as ch
 from patchscope.operators import hosts as hs
-from patchscope.operators.cmdb import NO_TENANT, scope_client
+from patchscope.operators.cmdb import ALL_TENANTS, scope_client
 from patchscope.operators.lists import paginate
 from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
@@ -20,10 +20,17 @@ def change_order():
     return [F.col("start_date").desc(), "file", "sheet", "row_no"]
 
 
-def changes(spark: SparkSession, data_dir: str, client: str | None = None) -> DataFrame:
-    """Loaded change rows, optionally of one tenant."""
-    return scope_client(ch.load_changes(read_table(spark, data_dir, "change_rows")), client,
-                        everything=NO_TENANT)
+def changes(spark: SparkSession, data_dir: str, client: str | None = None,
+            everything: tuple[str, ...] = ALL_TENANTS) -> DataFrame:
+    """Loaded change rows, optionally of one tenant; a client of ``everything`` keeps all."""
+    return scope_client(ch.load_changes(read_table(spark, data_dir, "change_rows")), client, everything=everything)
+
+
+def filtered_changes(spark, data_dir, client=None, year=None, month=None, status=None, assigned_to=None, search=None):
+    """The scoped, filtered, searched change rows that lists and exports share."""
+    df = changes(spark, data_dir, client)
+    df = df.where(equals_optional({"year": year, "month": month, "status": status, "assigned_to": assigned_to}))
+    return df.where(search_any(["change_number", "title", "assigned_to"], search))
 
 
 def edits(spark, data_dir):
@@ -112,9 +119,7 @@ def filter_text_search(spark, data_dir, term=""):
 def list_changes(spark, data_dir, client=None, year=None, month=None, status=None, assigned_to=None,
                  search=None, page=1, per_page=50):
     """One page of the scoped, filtered, searched change list, newest start first."""
-    df = changes(spark, data_dir, client)
-    df = df.where(equals_optional({"year": year, "month": month, "status": status, "assigned_to": assigned_to}))
-    df = df.where(search_any(["change_number", "title", "assigned_to"], search))
+    df = filtered_changes(spark, data_dir, client, year, month, status, assigned_to, search)
     return paginate(df, change_order(), page, per_page).select(
         "position", "file", "sheet", "row_no", "start_date", "title", "total", "pages")
 
@@ -159,18 +164,18 @@ def history_for(host_keys: DataFrame, changes_df: DataFrame) -> DataFrame:
     return hs.rank_history(hs.change_mentions(changes_df, host_keys, lengths))
 
 
-def host_change_history(spark, data_dir):
-    """For every CMDB host, the changes naming it, newest first."""
+def host_change_history(spark, data_dir, hosts=None):
+    """For every CMDB host, or those named in ``hosts``, the changes naming it, newest first."""
     from patchscope.plans.inventory import full_cmdb
-    keys = hs.folded_host_keys(full_cmdb(spark, data_dir), "hostname")
+    keys = hs.folded_host_keys(hs.only_hosts(full_cmdb(spark, data_dir), "hostname", hosts), "hostname")
     return history_for(keys, changes(spark, data_dir)).select(
         "host_key", "file", "sheet", "row_no", "start_date", "title", "rank")
 
 
-def host_detail_report(spark, data_dir):
-    """Every host profile with its number of matching changes and the newest one."""
+def host_detail_report(spark, data_dir, hosts=None):
+    """Every host profile, or those of ``hosts``, with its number of matching changes and the newest one."""
     from patchscope.plans.inventory import host_profiles
-    profiles = host_profiles(spark, data_dir)
+    profiles = host_profiles(spark, data_dir, hosts)
     keys = profiles.select("host_key").distinct()
     hist = history_for(keys, changes(spark, data_dir))
     per_host = hist.groupBy("host_key").agg(

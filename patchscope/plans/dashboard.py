@@ -93,18 +93,18 @@ def patch_share(spark, data_dir):
 
 def changes_by_status(spark, data_dir, client=None):
     """Change count per non-blank status, largest first."""
-    return _count_by(changes(spark, data_dir, client), "status", keep_blank=False)
+    return _count_by(changes(spark, data_dir, client, NO_TENANT), "status", keep_blank=False)
 
 
 def changes_by_month(spark, data_dir, client=None):
     """Change count per sheet year and month, oldest first."""
-    return (changes(spark, data_dir, client).groupBy("year", "month").agg(F.count(F.lit(1)).alias("cnt"))
+    return (changes(spark, data_dir, client, NO_TENANT).groupBy("year", "month").agg(F.count(F.lit(1)).alias("cnt"))
             .orderBy("year", "month"))
 
 
 def changes_by_assignee(spark, data_dir, client=None):
     """Change count per non-blank assignee, largest first."""
-    return _count_by(changes(spark, data_dir, client), "assigned_to", keep_blank=False)
+    return _count_by(changes(spark, data_dir, client, NO_TENANT), "assigned_to", keep_blank=False)
 
 
 def change_outcomes_by_month(spark, data_dir):
@@ -172,7 +172,7 @@ def table_totals(spark, data_dir, client=None):
     """Row counts of the older CMDB, the full CMDB and the changes."""
     old = old_cmdb(spark, data_dir).agg(F.count(F.lit(1)).alias("total"))
     full = scope_client(full_cmdb(spark, data_dir), client, everything=NO_TENANT).agg(F.count(F.lit(1)).alias("total"))
-    chg = changes(spark, data_dir, client).agg(F.count(F.lit(1)).alias("total"))
+    chg = changes(spark, data_dir, client, NO_TENANT).agg(F.count(F.lit(1)).alias("total"))
     return (old.select(F.lit("cmdb_databases").alias("table_name"), "total")
             .union(full.select(F.lit("cmdb_full"), "total"))
             .union(chg.select(F.lit("gmuds"), "total")))
@@ -248,7 +248,7 @@ def fleet_dashboard(spark, data_dir, client=None):
     kpis = [_with_zero(s_tot.select(expr.alias(n)), spark, n).select(
         F.lit("kpi").alias("section"), F.lit(n).alias("name"), F.col(n).alias("value")) for n, expr in kpi_cols.items()]
 
-    chg = changes(spark, data_dir, client)
+    chg = changes(spark, data_dir, client, NO_TENANT)
     c_gs = chg.groupingSets([["status"], ["year", "month"], ["assigned_to"], []], "status", "year", "month",
                             "assigned_to").agg(F.grouping_id().alias("g"), F.count(F.lit(1)).alias("cnt")
                                                ).checkpoint(eager=True)

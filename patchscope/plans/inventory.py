@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchscope.functions import rules as R
-from patchscope.functions.text import search_any
+from patchscope.functions.text import equals_optional, search_any
 from patchscope.operators import cmdb as cm
 from patchscope.operators import hosts as hs
 from patchscope.operators import servers as sv
@@ -186,20 +186,23 @@ def project_host_fallbacks(spark, data_dir):
     return hs.host_fallbacks(enriched_cmdb(spark, data_dir))
 
 
-def host_profiles(spark, data_dir):
-    """One profile per known host: CMDB first, else inventory only."""
-    return hs.host_profiles(enriched_cmdb(spark, data_dir), servers(spark, data_dir))
+def host_profiles(spark, data_dir, hosts=None):
+    """One profile per known host, or per host named in ``hosts``: CMDB first, else inventory only."""
+    return hs.host_profiles(hs.only_hosts(enriched_cmdb(spark, data_dir), "hostname", hosts),
+                            hs.only_hosts(servers(spark, data_dir), "primary_hostname", hosts))
 
 
 # --- lists ----------------------------------------------------------------------------
 
+def filtered_servers(spark, data_dir, environment=None, psu_version=None, search=None):
+    """The filtered, searched server rows that lists and exports share."""
+    df = servers(spark, data_dir).where(equals_optional({"environment": environment, "psu_version": psu_version}))
+    return df.where(search_any(["primary_hostname", "standby_hostname", "system_product", "responsible_team"], search))
+
+
 def list_servers(spark, data_dir, environment=None, psu_version=None, search=None, page=1, per_page=50):
     """One page of the filtered, searched server list."""
-    df = servers(spark, data_dir)
-    for col, value in (("environment", environment), ("psu_version", psu_version)):
-        if value:
-            df = df.where(F.col(col) == F.lit(value))
-    df = df.where(search_any(["primary_hostname", "standby_hostname", "system_product", "responsible_team"], search))
+    df = filtered_servers(spark, data_dir, environment, psu_version, search)
     return paginate(df, ["environment", "primary_hostname", "file", "row_no"], page, per_page).select(
         "position", "file", "row_no", "environment", "primary_hostname", "psu_version", "total", "pages")
 

@@ -263,26 +263,25 @@ def export_csv(spark, df, order_keys, columns, root, name):
     return csvsink.read_csv(spark, path, columns)
 
 
-def export_servers_csv(spark, data_dir, target_root=None):
-    """Export the server list as one CSV file; the exported rows."""
+def export_servers_csv(spark, data_dir, target_root=None, **filters):
+    """Export the server list, with the filters of ``list_servers``, as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
-    return export_csv(spark, pinv.servers(spark, data_dir), ["environment", "primary_hostname", "file", "row_no"],
-                      SERVER_CSV_COLUMNS, root, "servers")
+    return export_csv(spark, pinv.filtered_servers(spark, data_dir, **filters),
+                      ["environment", "primary_hostname", "file", "row_no"], SERVER_CSV_COLUMNS, root, "servers")
 
 
-def export_changes_csv(spark, data_dir, client=None, target_root=None):
-    """Export the scoped change list as one CSV file; the exported rows."""
+def export_changes_csv(spark, data_dir, client=None, target_root=None, **filters):
+    """Export the scoped change list, with the filters of ``list_changes``, as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
-    keys = [F.col("start_date").desc(), "file", "sheet", "row_no"]
-    return export_csv(spark, pch.changes(spark, data_dir, client), keys, CHANGE_CSV_COLUMNS, root, "gmuds")
+    return export_csv(spark, pch.filtered_changes(spark, data_dir, client, **filters), pch.change_order(),
+                      CHANGE_CSV_COLUMNS, root, "gmuds")
 
 
-def export_cmdb_csv(spark, data_dir, client=None, target_root=None):
-    """Export the scoped, inventory-joined CMDB list as one CSV file; the exported rows."""
+def export_cmdb_csv(spark, data_dir, client=None, target_root=None, **filters):
+    """Export the scoped CMDB list, with the filters of ``list_cmdb_full``, as one CSV file; the exported rows."""
     root = _root(spark, target_root, "exports")
-    keys = ["client", "environment", "hostname", "file", "sheet_rank", "row_no",
-            F.col("server_row_no").asc_nulls_first()]
-    return export_csv(spark, pinv.enriched_cmdb(spark, data_dir, client), keys, CMDB_CSV_COLUMNS, root, "cmdb_full")
+    return export_csv(spark, pinv.filtered_cmdb_list(spark, data_dir, client, **filters), pinv.cmdb_list_order(),
+                      CMDB_CSV_COLUMNS, root, "cmdb_full")
 
 
 # --- single-table loads: write the cleaned table (replacing it) and return it ----------------

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +28,9 @@ def write_csv(spark: SparkSession, df: DataFrame, order: list[Column | str], fol
     Lines are built with native string expressions and written by the text
     writer, so values keep their bytes (a line break inside a quoted value
     stays as it is). The header and the rows go through one range-partitioned
-    global sort (header first), whose partitions are then concatenated in
-    order into the single output file.
+    global sort (header first). Its partitions are written in parallel and then
+    copied one after the other, as a stream, into the single file, which
+    replaces that of an earlier export.
     """
     cols = columns or df.columns
     rows = df.select("*", F.lit(1).alias("_header_last"),
@@ -37,15 +40,24 @@ def write_csv(spark: SparkSession, df: DataFrame, order: list[Column | str], fol
                                  F.lit(BOM + ",".join(_quote_name(c) for c in cols)).alias("_line"))
     keys = [F.col("_header_last")] + [F.col(c) if isinstance(c, str) else c for c in order]
     lines = head.unionByName(rows).orderBy(*keys).select(F.col("_line").alias("value"))
-    tmp = f"{folder}/_{name}_parts"
-    lines.coalesce(1).write.mode("overwrite").option("lineSep", "\r\n").text(tmp)
+    tmp = f"{folder}/_{name}_parts_{uuid.uuid4().hex[:12]}"
+    lines.write.option("lineSep", "\r\n").text(tmp)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     tmp_path = jvm.org.apache.hadoop.fs.Path(tmp)
     fs = tmp_path.getFileSystem(conf)
-    part = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")][0]
+    parts = [s.getPath() for s in fs.listStatus(tmp_path) if s.getPath().getName().startswith("part-")]
     target = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.csv")
-    fs.rename(part, target)
+    out = fs.create(target, True)
+    try:
+        for part in sorted(parts, key=lambda p: int(p.getName().split("-")[1])):
+            source = fs.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
     fs.delete(tmp_path, True)
     return target.toString()
 
