@@ -1,4 +1,7 @@
-"""Quality classifier by co-training: one model reads texts, one reads metadata, and each teaches the other."""
+"""Quality classifier by co-training: one model reads texts, one reads metadata, and each teaches the other.
+
+Toxic documents are often well written otherwise, so a model of their own finds them.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchscope.llm.logistic import chance, fit_logistic
 from patchscope.llm.tokens import text_bytes, word_codes
+from patchscope.llm.toxicity import ToxicWords, distinct_words, learn_toxic_words
 
 #: Documents that the models are fitted on, taken in hash order: with a label, and without one.
 LABELLED_ROWS = 8000
@@ -55,26 +60,7 @@ class Model(NamedTuple):
 
     def scores(self, text: np.ndarray, meta: np.ndarray) -> np.ndarray:
         """The chance that each document is good."""
-        return _chance(np.stack([text @ self.text[1:] + self.text[0], meta @ self.meta[1:] + self.meta[0]], 1), self.combined)
-
-
-def _chance(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(features @ weights[1:] + weights[0], -30, 30)))
-
-
-def fit_logistic(features: np.ndarray, good: np.ndarray, penalty: float = 1e-4, steps: int = 25) -> np.ndarray:
-    """Logistic regression by Newton's method; the intercept comes first."""
-    features = np.concatenate([np.ones((len(features), 1)), features], 1)
-    weights, ridge = np.zeros(features.shape[1]), np.full(features.shape[1], penalty * len(features))
-    for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (chance - good) + ridge * weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + np.diag(ridge + 1e-9)
-        change = np.linalg.solve(curve, slope)
-        weights -= change
-        if np.abs(change).max() < 1e-3:
-            break
-    return weights
+        return chance(np.stack([text @ self.text[1:] + self.text[0], meta @ self.meta[1:] + self.meta[0]], 1), self.combined)
 
 
 def co_train(text: np.ndarray, meta: np.ndarray, good: np.ndarray) -> Model | None:
@@ -95,7 +81,7 @@ def co_train(text: np.ndarray, meta: np.ndarray, good: np.ndarray) -> Model | No
         weights = [fit_logistic(view[r], y) for view, r, y in zip(views, rows, labels)]
         if turn == ROUNDS or not taught:
             break
-        sure = [pool[np.argsort(_chance(view[pool], w))] for view, w in zip(views, weights)]
+        sure = [pool[np.argsort(chance(view[pool], w))] for view, w in zip(views, weights)]
         count = taught * (turn + 1)
         bad = int(count * (1 - rate))
         for learner, order in ((0, sure[1]), (1, sure[0])):  # each learns what the other is sure of
@@ -106,39 +92,64 @@ def co_train(text: np.ndarray, meta: np.ndarray, good: np.ndarray) -> Model | No
     return Model(*weights, fit_logistic(logits, good[held].astype(float), penalty=1e-3))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Fit on at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS`` other documents."""
+class Judge(NamedTuple):
+    """What is known of good and of toxic documents; either can be missing."""
+
+    quality: Model | None
+    toxic: ToxicWords | None
+
+    def score(self, text: str | None, lang: str | None, source: str | None) -> float:
+        """The chance that a document is good, or that it isn't toxic, whichever is less."""
+        found, data = 1.0, text_bytes(text)
+        if self.quality:
+            found = float(self.quality.scores(text_features(data)[None], meta_features(data, lang, source)[None])[0])
+        return min(found, 1 - self.toxic.chance(distinct_words(text))) if self.toxic else found
+
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Judge | None:
+    """Fit on at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS`` other documents; None if nothing can be learned."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            views = [[], []]
-            for text, lang, source in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            views = [[], [], []]
+            for text, lang, source, toxic in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 data = text_bytes(text)
                 views[0].append(text_features(data).tobytes())
                 views[1].append(meta_features(data, lang, source).tobytes())
-            yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.binary()) for v in views), batch.column(3), batch.column(4)],
-                                             ["words", "meta", "good", "turn"])
+                views[2].append(distinct_words(text).tobytes() if toxic >= 0 else b"")
+            yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.binary()) for v in views), *batch.columns[3:]],
+                                             ["text", "meta", "words", "toxic", "good", "turn"])
 
     turn = F.xxhash64("doc_id").alias("turn")
-    known = (labels.where("doc_id is not null and quality is not null").groupBy("doc_id")
-             .agg(F.min("quality").cast("int").alias("good")).select("doc_id", "good", turn).orderBy("turn").limit(LABELLED_ROWS))
-    pool = docs.where("doc_id is not null").select("doc_id", F.lit(-1).alias("good"), turn).orderBy("turn").limit(POOL_ROWS)
-    chosen = known.union(pool).groupBy("doc_id", "turn").agg(F.max("good").alias("good"))  # bounded, so it can be sent
+    toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
+    unknown = F.lit(-1)
+    known = (labels.select("doc_id", "quality", toxic.alias("toxic"))
+             .where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id")
+             .agg(F.coalesce(F.min("quality").cast("int"), unknown).alias("good"),
+                  F.coalesce(F.max("toxic").cast("int"), unknown).alias("toxic"))
+             .select("doc_id", "good", "toxic", turn).orderBy("turn").limit(LABELLED_ROWS))
+    pool = (docs.where("doc_id is not null").select("doc_id", unknown.alias("good"), unknown.alias("toxic"), turn)
+            .orderBy("turn").limit(POOL_ROWS))
+    chosen = known.union(pool).groupBy("doc_id", "turn").agg(  # bounded, so it can be sent
+        F.max("good").alias("good"), F.max("toxic").alias("toxic"))
     sample = docs.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string")).join(
-        F.broadcast(chosen), "doc_id").select("text", "lang", "source", "good", "turn")
-    found = sample.mapInArrow(rows, "words binary, meta binary, good int, turn long").toPandas().sort_values("turn", kind="stable")
+        F.broadcast(chosen), "doc_id").select("text", "lang", "source", "toxic", "good", "turn")
+    found = sample.mapInArrow(rows, "text binary, meta binary, words binary, toxic int, good int, turn long").toPandas().sort_values(
+        "turn", kind="stable")
     if not len(found):
         return None
-    text, meta = (np.frombuffer(b"".join(found[n]), np.float32).reshape(len(found), -1) for n in ("words", "meta"))
-    return co_train(text, meta, found["good"].to_numpy())
+    text, meta = (np.frombuffer(b"".join(found[n]), np.float32).reshape(len(found), -1) for n in ("text", "meta"))
+    judged = found[found["toxic"] >= 0]
+    judge = Judge(co_train(text, meta, found["good"].to_numpy()),
+                  learn_toxic_words([np.frombuffer(w, np.uint32) for w in judged["words"]], judged["toxic"].to_numpy()))
+    return judge if any(judge) else None
 
 
-def _batch_scores(batch: pa.RecordBatch, model: Model) -> np.ndarray:
+def _batch_scores(batch: pa.RecordBatch, judge: Judge) -> np.ndarray:
     found = np.zeros(batch.num_rows)
     columns = (batch.column(n).cast(pa.string()).to_pylist() for n in ("text", "lang", "source"))
     for i, (text, lang, source) in enumerate(zip(*columns)):
-        data = text_bytes(text)
-        found[i] = model.scores(text_features(data)[None], meta_features(data, lang, source)[None])[0]
+        found[i] = judge.score(text, lang, source)
     return found
 
 
@@ -146,30 +157,31 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``quality``, the chance that a document is good, for every row of ``docs``.
 
     Takes ``doc_id``, ``text``, ``lang`` and ``source``, and labels with
-    ``doc_id`` and ``quality`` (1 good, 0 bad; a document with both is bad).
-    Null columns are values like others, and whole texts count. With fewer than
-    ten labelled documents of either class there is no model, and ``quality`` is
-    null. An empty table gives an empty result; other columns are ignored.
+    ``doc_id``, ``quality`` (1 good, 0 bad; a document with both is bad) and, where
+    known, ``toxic`` (1 or 0); a toxic document isn't good, however well written.
+    Null columns are values like others, and whole texts count. Either label
+    needs ten documents of both classes to be learned; if neither has them,
+    ``quality`` is null. An empty table gives an empty result; other columns are ignored.
     """
-    model = fit_quality(docs, labels)
-    if model is None:
+    judge = fit_quality(docs, labels)
+    if judge is None:
         return docs.select("doc_id", F.lit(None).cast("double").alias("quality"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_batch_scores(batch, model))], ["doc_id", "quality"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(_batch_scores(batch, judge))], ["doc_id", "quality"])
 
     return docs.select("doc_id", "text", "lang", "source").mapInArrow(rows, "doc_id long, quality double")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents with a ``quality`` of at least ``least``, with all their columns; all, if there is no model."""
-    model = fit_quality(docs, labels)
-    if model is None:
+    judge = fit_quality(docs, labels)
+    if judge is None:
         return docs
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_batch_scores(batch, model) >= least))
+            yield batch.filter(pa.array(_batch_scores(batch, judge) >= least))
 
     return docs.mapInArrow(rows, docs.schema)

@@ -174,6 +174,22 @@ def test_quality_on_held_out_documents(spark):
     assert drop_low_quality(docs, labels.limit(0)).count() == 301
 
 
+def test_a_few_toxic_words_in_a_long_good_text(spark):
+    # The insults and texts are made up for this test.
+    insults = ["blockhead", "nitwit", "numbskull", "dimwit", "halfwit", "dunce"]
+
+    def text(i):
+        words = _words(i, 40 + 30 * (i % 20)).split()
+        for k in range(3 if i % 5 == 0 else 0):
+            words.insert((i * 7 + 11 * k) % len(words), insults[(i // 5 + k) % 6].upper() + "!")
+        return " ".join(words)
+
+    docs = spark.createDataFrame([(i, text(i), "en", "s") for i in range(600)], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in drop_low_quality(docs, labels).collect()}
+    assert {i for i in kept if i >= 300} == {i for i in range(300, 600) if i % 5}
+
+
 def test_marginals_are_met():
     words = np.array([50.0, 10, 30, 10])
     codes, targets = [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])], [np.array([0.5, 0.5]), np.array([0.6, 0.4])]
