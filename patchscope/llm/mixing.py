@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import zlib
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -10,12 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patchscope.llm.storage import saved
 from patchscope.llm.tokens import text_bytes, word_codes
 
 TOPICS = 8
 WORD_BINS = 1024
-#: Documents that the topics are learned from, taken in hash order.
-TOPIC_ROWS = 3000
+#: Points are rounded to this many steps, so that their sums are exact and don't depend on how rows are dealt.
+STEPS = float(1 << 20)
 #: Sources and languages with a marginal of their own, the largest first; all smaller ones share one.
 OWN_SOURCES = 1000
 OWN_LANGUAGES = 100
@@ -27,28 +29,100 @@ def _word_bins(codes: np.ndarray) -> np.ndarray:
     return np.log1p(np.bincount(codes >> np.uint64(54), minlength=WORD_BINS))
 
 
-def learn_topics(docs: DataFrame, seed: int = 5) -> np.ndarray:
-    """Bin weights and, below them, a direction for each topic, by k-means over a bounded sample of texts."""
+def _stored_bins(docs: DataFrame) -> DataFrame:
+    """The filled bins of every text with words, and their counts, as written files."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for text in batch.column(0):
+                counts = np.bincount(word_codes(text_bytes(text.as_py())) >> np.uint64(54), minlength=WORD_BINS)
+                filled = np.flatnonzero(counts)
+                if len(filled):
+                    found.append((filled.astype(np.uint16).tobytes(), counts[filled].astype(np.uint32).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["bins", "counts"])
+
+    return saved(docs.select("text").mapInArrow(rows, "bins binary, counts binary"), "word-bins")
+
+
+def _points(batch: pa.RecordBatch, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bins and values of all texts of a batch, one after the other, and where each text starts; each has length 1."""
+    parts = batch.column(0).to_pylist()
+    bins = np.frombuffer(b"".join(parts), np.uint16).astype(np.int64)
+    starts = np.cumsum([0, *(len(p) // 2 for p in parts[:-1])])
+    values = np.log1p(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)) * rarity[bins]
+    lengths = np.sqrt(np.add.reduceat(values * values, starts))
+    return bins, np.rint(values / np.repeat(lengths, np.diff([*starts, len(bins)])) * STEPS) / STEPS, starts
+
+
+def _summed(stored: DataFrame, size: int, add: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of ``add(batch)``, an array of ``size`` numbers."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            if batch.num_rows:
+                total += add(batch)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "value"])
+
+    found = stored.mapInArrow(rows, "at long, value double").groupBy("at").agg(F.sum("value").alias("value")).toPandas()
+    total = np.zeros(size)
+    total[found["at"].to_numpy(int)] = found["value"]
+    return total
+
+
+def _next_centre(stored: DataFrame, rarity: np.ndarray, centres: np.ndarray, seed: int) -> np.ndarray | None:
+    """Draw a text by its distance from the nearest centre, so that copies of a centre are never drawn."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
         for batch in batches:
-            bins = [_word_bins(word_codes(text_bytes(t))).astype(np.float32).tobytes() for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(bins, pa.binary())], ["turn", "bins"])
+            if not batch.num_rows:
+                continue
+            bins, values, starts = _points(batch, rarity)
+            far = np.ones(len(starts))
+            if len(centres):
+                far = 1 - np.add.reduceat(centres.T[bins] * values[:, None], starts).max(1)
+            draws = np.array([zlib.crc32(b + c, seed) for b, c in zip(*(batch.column(i).to_pylist() for i in (0, 1)))])
+            turns = np.where(far > 1e-5, -np.log((draws + 0.5) / 2**32) / np.maximum(far, 1e-5), np.inf)
+            first = int(turns.argmin())
+            end = starts[first + 1] if first + 1 < len(starts) else len(bins)
+            if np.isfinite(turns[first]) and (best is None or turns[first] < best[0]):
+                best = (turns[first], np.bincount(bins[starts[first] : end], values[starts[first] : end], WORD_BINS).tobytes())
+        if best:
+            yield pa.RecordBatch.from_arrays([pa.array([best[0]]), pa.array([best[1]], pa.binary())], ["turn", "point"])
+
+    found = stored.mapInArrow(rows, "turn double, point binary").orderBy("turn", "point").first()
+    return np.frombuffer(found.point) if found else None
+
 
-    turns = docs.select(F.xxhash64("doc_id").alias("turn")).orderBy("turn").limit(TOPIC_ROWS).distinct()
-    sample = docs.select("text", F.xxhash64("doc_id").alias("turn")).join(F.broadcast(turns), "turn").select("text", "turn")
-    found = sample.limit(2 * TOPIC_ROWS).mapInArrow(rows, "turn long, bins binary").toPandas().sort_values(["turn", "bins"])
-    if not len(found):
+def learn_topics(docs: DataFrame, seed: int = 5) -> np.ndarray:
+    """Bin weights and, below them, a direction for each topic, by k-means over all texts.
+
+    There are fewer topics if there are fewer different texts.
+    """
+    stored = _stored_bins(docs)
+    held = _summed(stored, WORD_BINS + 1, lambda batch: np.append(np.bincount(
+        np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=WORD_BINS), batch.num_rows))
+    if not held[-1]:
         return np.ones((TOPICS + 1, WORD_BINS))
-    bins = np.frombuffer(b"".join(found["bins"]), np.float32).reshape(-1, WORD_BINS).astype(np.float64)
-    rarity = np.log((len(bins) + 1) / ((bins > 0).sum(0) + 1)) + 0.01
-    points = bins * rarity
-    points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-9)
-    centres = points[np.random.default_rng(seed).integers(0, len(points), TOPICS)]
+    rarity = np.log((held[-1] + 1) / (held[:-1] + 1)) + 0.01
+    centres = np.zeros((0, WORD_BINS))
+    while len(centres) < TOPICS and (new := _next_centre(stored, rarity, centres, seed + len(centres))) is not None:
+        centres = np.concatenate([centres, new[None]])
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        bins, values, starts = _points(batch, rarity)
+        nearest = np.add.reduceat(centres.T[bins] * values[:, None], starts).argmax(1)
+        return np.bincount(np.repeat(nearest, np.diff([*starts, len(bins)])) * WORD_BINS + bins, values, centres.size)
+
     for _ in range(20):
-        nearest = (points @ centres.T).argmax(1)
-        sums = np.stack([points[nearest == k].sum(0) if (nearest == k).any() else centres[k] for k in range(TOPICS)])
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
+        found = _summed(stored, centres.size, sums).reshape(centres.shape)
+        lengths = np.linalg.norm(found, axis=1, keepdims=True)
+        before, centres = centres, np.where(lengths > 0, found / np.maximum(lengths, 1e-9), centres)
+        if np.array_equal(before, centres):
+            break
     return np.concatenate([rarity[None], centres])
 
 

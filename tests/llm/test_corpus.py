@@ -14,7 +14,7 @@ from patchscope.llm.decontaminate import drop_leaks, find_leaks
 from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.fingerprints import fingerprint
 from patchscope.llm.html import extract_main_text, main_text
-from patchscope.llm.mixing import fit_marginals, keep_chances, mix
+from patchscope.llm.mixing import fit_marginals, keep_chances, learn_topics, mix, with_topics
 from patchscope.llm.quality import drop_low_quality, score_quality
 from patchscope.llm.simhash import drop_simhash_duplicates, segment_radii, simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes, suffix_array
@@ -199,6 +199,15 @@ def test_marginals_are_met():
     assert chance.max() <= 1 and np.isclose((chance * words).sum(), 50)
 
 
+def test_a_rare_topic_among_many_copies(spark):
+    texts = [" ".join(f"{letter}{k}" for k in range(9)) for letter in "abcdefgh"]
+    rows = [(i, texts[0 if i < 4000 else 1 + i % 6], "en", "s") for i in range(6000)] + [(6000, texts[7], "en", "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    topics = learn_topics(docs)
+    assert np.array_equal(topics, learn_topics(docs.repartition(7)))
+    assert with_topics(docs, topics).select("text", "topic").distinct().select("topic").distinct().count() == 8
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
