@@ -18,9 +18,8 @@ TOPICS = 8
 WORD_BINS = 1024
 #: Points are rounded to this many steps, so that their sums are exact and don't depend on how rows are dealt.
 STEPS = float(1 << 20)
-#: Sources and languages with a marginal of their own, the largest first; all smaller ones share one.
-OWN_SOURCES = 1000
-OWN_LANGUAGES = 100
+#: Up to so many cells of source, language and topic are fitted in memory, more of them as a Spark table.
+MEMORY_CELLS = 100_000
 AXES = ("source_group", "lang_group", "topic")
 
 
@@ -183,15 +182,70 @@ def keep_chances(words: np.ndarray, share: np.ndarray, kept: float) -> np.ndarra
     return np.clip(chance, 0, 1)
 
 
-def _grouped(docs: DataFrame, column: str, group: str, most: int) -> DataFrame:
-    """Name the value of ``column``, or an empty text for null and for all but the ``most`` values with most words."""
-    large = docs.where(f"{column} is not null").groupBy(column).agg(F.sum("n_words").alias("n")).orderBy(F.desc("n"), column)
-    names = [r[0] for r in large.limit(most).collect()]
-    return docs.withColumn(group, F.when(F.col(column).isin(names), F.col(column)).otherwise(""))
+Targets = Mapping[str, Mapping[object, float]] | None
+
+
+def fit_in_memory(cells: DataFrame, kept: float, evenness: float, targets: Targets) -> DataFrame:
+    """Cells with their ``weight`` and ``chance``, see ``mix``."""
+    found = cells.toPandas().sort_values(list(AXES), ignore_index=True)
+    words = found["words"].to_numpy(float)
+    codes, aims = [], []
+    for axis in AXES:
+        code, values = pd.factorize(found[axis], sort=True)
+        stated = (targets or {}).get(axis)
+        codes.append(code)
+        aims.append(np.array([stated.get(v, 0.0) for v in values]) if stated
+                    else np.bincount(code, (words / words.sum()) ** evenness, len(values)))
+    share = fit_marginals(words, codes, aims)
+    found["weight"] = share / (words / words.sum())
+    found["chance"] = keep_chances(words, share, kept)
+    return cells.sparkSession.createDataFrame(list(found[[*AXES, "weight", "chance"]].itertuples(index=False, name=None)),
+                                              "source_group string, lang_group string, topic int, weight double, chance double")
+
+
+def fit_as_table(cells: DataFrame, kept: float, evenness: float, targets: Targets, rounds: int = 200) -> DataFrame:
+    """The same as ``fit_in_memory`` for any number of cells: each value of an axis has a factor, kept in a table."""
+    total = float(cells.agg(F.sum("words")).first()[0])
+    factors = {}
+    for axis in AXES:
+        aims = cells.groupBy(axis).agg(F.sum(F.pow(F.col("words") / total, F.lit(evenness))).alias("aim"))
+        if stated := (targets or {}).get(axis):
+            given = cells.sparkSession.createDataFrame([(v, float(t)) for v, t in stated.items()],
+                                                       f"{axis} {cells.schema[axis].dataType.simpleString()}, aim double")
+            aims = aims.select(axis).join(given, axis)
+        whole = aims.agg(F.sum("aim")).first()[0]
+        factors[axis] = saved(aims.select(axis, (F.col("aim") / whole).alias("aim"), F.lit(1.0).alias(f"{axis}_factor")), "factors")
+
+    def shares() -> DataFrame:
+        found = cells.withColumn("share", F.col("words") / total)
+        for axis in AXES:
+            found = found.join(factors[axis].drop("aim", "gap"), axis).withColumn("share", F.col("share") * F.col(f"{axis}_factor"))
+        return found.select(*AXES, "words", "share")
+
+    for _ in range(rounds):
+        worst = 0.0
+        for axis in AXES:
+            now = shares().groupBy(axis).agg(F.sum("share").alias("now"))
+            scale = F.when(F.col("now") > 0, F.col("aim") / F.col("now")).otherwise(0.0)
+            factors[axis] = saved(factors[axis].drop("gap").join(now, axis, "left").select(
+                axis, "aim", (F.col(f"{axis}_factor") * scale).alias(f"{axis}_factor"),
+                F.abs(F.col("aim") - F.coalesce("now", F.lit(0.0))).alias("gap")), "factors")
+            worst = max(worst, factors[axis].agg(F.max("gap")).first()[0])
+        if worst < 1e-9:
+            break
+    found = saved(cells.join(shares().drop("words"), list(AXES), "left").fillna(0.0, ["share"]), "shares")
+    scale, wanted = 0.0, F.col("share") / F.col("words")
+    while True:  # what full cells lack for their share goes to the others
+        full = wanted * scale > 1
+        taken, free = found.agg(F.sum(F.when(full, F.col("words")).otherwise(0)), F.sum(F.when(full, 0.0).otherwise(F.col("share")))).first()
+        if not free or (larger := (kept * total - taken) / free) <= scale * (1 + 1e-12):
+            break
+        scale = larger
+    return found.select(*AXES, (wanted * total).alias("weight"), F.least(F.lit(1.0), wanted * scale).alias("chance"))
 
 
 def mix(docs: DataFrame, kept: float = 0.5, evenness: float = 0.7,
-        targets: Mapping[str, Mapping[object, float]] | None = None, seed: int = 11) -> DataFrame:
+        targets: Targets = None, seed: int = 11) -> DataFrame:
     """Sample documents so that sources, languages and topics get their target shares of words.
 
     ``targets`` gives shares for ``source_group``, ``lang_group`` or ``topic``
@@ -203,34 +257,21 @@ def mix(docs: DataFrame, kept: float = 0.5, evenness: float = 0.7,
     with these columns and ``topic``, ``n_words``, ``weight`` (the target share
     of the document's cell over its present one) and ``chance`` (to be sampled).
     The draw depends on ``doc_id`` and text alone, so repeated rows stay or go
-    together. Null languages and sources count as one more value each.
+    together. Every source and language counts, however small; null and empty
+    ones are one value, the empty text.
     Documents without words weigh nothing and go. An empty table gives an empty
     result; other columns are ignored.
     """
     found = with_topics(docs, learn_topics(docs))
-    sizes = found.groupBy("source", "lang", "topic").agg(F.sum("n_words").alias("n_words")).where("n_words > 0")
-    sizes = sizes.transform(_grouped, "source", "source_group", OWN_SOURCES).transform(_grouped, "lang", "lang_group", OWN_LANGUAGES)
-    cells = sizes.groupBy(*AXES).agg(F.sum("n_words").alias("words")).toPandas().sort_values(list(AXES), ignore_index=True)
-    words = cells["words"].to_numpy(float)
-    if len(cells):
-        codes, aims = [], []
-        for axis in AXES:
-            code, values = pd.factorize(cells[axis], sort=True)
-            stated = (targets or {}).get(axis)
-            codes.append(code)
-            aims.append(np.array([stated.get(v, 0.0) for v in values]) if stated
-                        else np.bincount(code, (words / words.sum()) ** evenness, len(values)))
-        share = fit_marginals(words, codes, aims)
-        cells["weight"] = share / (words / words.sum())
-        cells["chance"] = keep_chances(words, share, kept)
-    else:
-        cells = cells.assign(weight=[], chance=[])
-    spark = docs.sparkSession
-    table = spark.createDataFrame(list(cells[[*AXES, "weight", "chance"]].itertuples(index=False, name=None)),
-                                  "source_group string, lang_group string, topic int, weight double, chance double")
     for axis in ("source", "lang"):
-        own = [v for v in cells[f"{axis}_group"].unique() if v != ""]
-        found = found.withColumn(f"{axis}_group", F.when(F.col(axis).isin(own), F.col(axis)).otherwise(""))
+        found = found.withColumn(f"{axis}_group", F.coalesce(axis, F.lit("")))
+    cells = saved(found.groupBy(*AXES).agg(F.sum("n_words").alias("words")).where("words > 0"), "cells")
+    count = cells.count()
+    if not count:
+        return found.where("false").select("doc_id", "text", "lang", "source", "topic", "n_words",
+                                           F.lit(0.0).alias("weight"), F.lit(0.0).alias("chance"))
+    fit = fit_in_memory if count <= MEMORY_CELLS else fit_as_table
+    table = saved(fit(cells, kept, evenness, targets), "chances")  # the size of files tells Spark whether to send it
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53))
-    return (found.where("n_words > 0").join(F.broadcast(table), list(AXES)).where(draw < F.col("chance"))
+    return (found.where("n_words > 0").join(table, list(AXES)).where(draw < F.col("chance"))
             .select("doc_id", "text", "lang", "source", "topic", "n_words", "weight", "chance"))

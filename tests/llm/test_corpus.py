@@ -14,7 +14,7 @@ from patchscope.llm.decontaminate import drop_leaks, find_leaks
 from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.fingerprints import fingerprint
 from patchscope.llm.html import extract_main_text, main_text
-from patchscope.llm.mixing import fit_marginals, keep_chances, learn_topics, mix, with_topics
+from patchscope.llm.mixing import fit_as_table, fit_in_memory, fit_marginals, keep_chances, learn_topics, mix, with_topics
 from patchscope.llm.quality import drop_low_quality, score_quality
 from patchscope.llm.simhash import drop_simhash_duplicates, segment_radii, simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes, suffix_array
@@ -208,6 +208,22 @@ def test_a_rare_topic_among_many_copies(spark):
     assert with_topics(docs, topics).select("text", "topic").distinct().select("topic").distinct().count() == 8
 
 
+def test_small_sources_have_their_own_target(spark):
+    rows = [(i, "some words " * (1 if i % 1500 == 7 else 2), "en", f"s{i % 1500}") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    found = mix(docs, kept=0.9, targets={"source_group": {"s7": 1.0}}).collect()
+    assert {r.doc_id for r in found} == {7, 1507}
+
+
+def test_cells_fit_alike_in_memory_and_as_a_table(spark):
+    rows = [("a", "en", 0, 500), ("a", "de", 0, 40), ("b", "en", 0, 90), ("b", "de", 0, 10), ("", "en", 0, 5)]
+    cells = spark.createDataFrame(rows, "source_group string, lang_group string, topic int, words long").coalesce(1)
+    for targets in (None, {"source_group": {"a": 1.0, "b": 1.0}}):
+        one, two = (sorted(map(tuple, fit(cells, 0.5, 0.7, targets).collect())) for fit in (fit_in_memory, fit_as_table))
+        assert [r[:3] for r in one] == [r[:3] for r in two]
+        assert np.allclose([r[3:] for r in one], [r[3:] for r in two], atol=1e-6)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int")
