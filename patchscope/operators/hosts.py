@@ -101,7 +101,8 @@ def rank_history(pairs: DataFrame) -> DataFrame:
     the rank comes from the skew-safe global numbering rather than a window
     partitioned by host.
     """
-    return row_numbers(pairs, [F.col("start_date").desc(), *CHANGE_KEY], group="host_key", name="rank")
+    ranked = row_numbers(pairs, [F.col("start_date").desc(), *CHANGE_KEY], group="host_key", name="rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def history_lengths(host_keys: DataFrame) -> list[int]:

@@ -30,4 +30,4 @@ def paginate(df: DataFrame, order: list[Column | str], page: int = 1, per_page:
 
 def number_all(df: DataFrame, order: list[Column | str]) -> DataFrame:
     """The whole list with a 1-based position, numbered without a single-task window."""
-    return row_numbers(df, order, name="position").withColumn("position", F.col("position").cast("bigint"))
+    return row_numbers(df, order, name="position")

@@ -23,7 +23,7 @@ ROW_BITS = 33
 
 def row_numbers(df: DataFrame, order: list[Column | str], group: str | None = None,
                 name: str = "rank") -> DataFrame:
-    """Add ``name``: 1-based position within ``group`` (or overall) in ``order``."""
+    """Add ``name``, a BIGINT: 1-based position within ``group`` (or overall) in ``order``."""
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = ([F.col(group)] if group else []) + [F.col(c) if isinstance(c, str) else c for c in order]
@@ -39,5 +39,5 @@ def row_numbers(df: DataFrame, order: list[Column | str], group: str | None = No
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     return (tagged.join(offsets.select(*gcols, "_offset", "_first"), gcols)
-            .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1))
             .drop("_id", "_part", "_pos", "_offset", "_first"))

@@ -35,7 +35,7 @@ def host_patch_priority(spark: SparkSession, data_dir: str, client: str | None =
                     F.coalesce("critical", F.lit(0)).cast("bigint").alias("critical")))
     order = [F.col("critical").desc(), F.col("patch_current").asc(), F.col("findings").desc(), F.col("host_key")]
     return row_numbers(rows, order, name="rank").select(
-        "rank", "host_key", "hostname", "db_type", "environment", "oracle_psu", "patch_class", "patch_current",
+        F.col("rank").cast("int").alias("rank"), "host_key", "hostname", "db_type", "environment", "oracle_psu", "patch_class", "patch_current",
         "findings", "critical")
 
 
