@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patchscope.llm.decontaminate import find_leaks
+from patchscope.llm.divergence import source_divergence
 from patchscope.llm.embeddings import embedding_groups
 from patchscope.llm.html import extract_main_text
 from patchscope.llm.mixing import mix
 from patchscope.llm.quality import score_quality
+from patchscope.llm.sharding import assign_shards
 from patchscope.llm.simhash import simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes
 from patchscope.llm.suffix_trees import drop_repeated_words
@@ -108,3 +110,50 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents sampled towards more even shares of sources, languages and topics."""
     return mix(read_table(spark, data_dir, "documents")).drop("text")
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of words, and the terms that mark each source."""
+    return source_divergence(read_table(spark, data_dir, "documents"), least_docs=10, top=10)
+
+
+SOURCE_AUDIT_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                              '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), words AS (SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (SELECT lang, term FROM words GROUP BY lang, term HAVING count(DISTINCT doc) >= 10
+), vocabulary AS (SELECT lang, count(*) AS terms FROM kept GROUP BY lang
+), groups AS (SELECT DISTINCT lang, source FROM docs
+), counts AS (SELECT lang, source, term, count(*) AS n FROM words JOIN kept USING (lang, term) GROUP BY ALL
+), every AS (
+    SELECT g.lang, g.source, k.term, coalesce(c.n, 0) AS n FROM groups g JOIN kept k USING (lang) LEFT JOIN counts c USING (lang, source, term)
+), shares AS (
+    SELECT *, 1 + 1000000000::HUGEINT * (n + 2) // (sum(n) OVER (PARTITION BY lang, source) + 2 * terms) AS p
+    FROM every JOIN vocabulary USING (lang)
+), usual AS (
+    SELECT lang, term, 1 + 1000000000::HUGEINT * (sum(n) + 2) // (sum(sum(n)) OVER (PARTITION BY lang) + 2 * any_value(terms)) AS q
+    FROM every JOIN vocabulary USING (lang) GROUP BY lang, term
+), sums AS (
+    SELECT a.lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares a JOIN shares b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source GROUP BY ALL
+), found AS (
+    SELECT g.lang, g.source, 'pair' AS part, o.source AS item, coalesce(s.value, 0) AS value
+    FROM groups g JOIN groups o ON g.lang = o.lang AND g.source <> o.source
+    LEFT JOIN sums s ON s.lang = g.lang AND s.source = g.source AND s.item = o.source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares JOIN usual USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM found QUALIFY part = 'pair' OR rank <= 10
+"""
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in one of 24 shards that hold equally many."""
+    found = assign_shards(read_table(spark, data_dir, "documents"), shards=24)
+    return found.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
