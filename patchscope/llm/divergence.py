@@ -15,7 +15,7 @@ from patchscope.llm.storage import saved
 #: What isn't part of a term becomes a space: all of ASCII but the letters, which become lower case.
 _PLAIN = bytes(b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 #: Terms counted in memory before they are handed on.
-_HELD = 1_000_000
+_HELD = 700_000
 #: Shares of terms are whole numbers of this part.
 SCALE = 1_000_000_000
 #: Terms of a language whose shares are compared at a time.
@@ -23,32 +23,27 @@ BLOCK = 4096
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts with the copies that each source has, to (lang, source, term, n).
-
-    A row without a source counts the documents of the language that hold the term.
-    """
-    counts: dict[tuple[str, str | None], Counter] = {}
+    """Texts with the copies that each source has, to (lang, source, term, n, documents)."""
+    counts: dict[tuple[str, str], tuple[Counter, Counter]] = {}
 
     def found() -> Iterator[pa.RecordBatch]:
-        for (lang, source), terms in counts.items():
+        for (lang, source), (terms, documents) in counts.items():
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()),
-                 pa.array(terms.keys(), pa.binary()), pa.array(terms.values(), pa.int64())], ["lang", "source", "term", "n"])
+                [pa.array([lang] * len(terms), pa.string()), pa.array([source] * len(terms), pa.string()), pa.array(terms.keys(), pa.binary()),
+                 pa.array(terms.values(), pa.int64()), pa.array(map(documents.__getitem__, terms), pa.int64())],
+                ["lang", "source", "term", "n", "documents"])
         counts.clear()
 
     for batch in batches:
         for i, (lang, text, holders) in enumerate(zip(*(batch.column(n).to_pylist() for n in ("lang", "text", "holders")))):
             terms = text.translate(_PLAIN).split()
-            documents = sum(h["copies"] for h in holders)
-            if documents > 1:
-                terms = Counter(terms)
-            for source, copies, found_terms in [*((h["source"], h["copies"], terms) for h in holders), (None, documents, set(terms))]:
-                held = counts.setdefault((lang, source), Counter())
-                if copies > 1 or documents > 1:
-                    found_terms = Counter(found_terms)
-                    found_terms = {term: n * copies for term, n in found_terms.items()}
-                held.update(found_terms)
-            if i % 64 == 0 and sum(map(len, counts.values())) > _HELD:
+            different = set(terms)
+            for holder in holders:
+                held, documents = counts.setdefault((lang, holder["source"]), (Counter(), Counter()))
+                copies = holder["copies"]
+                held.update(terms if copies == 1 else {term: n * copies for term, n in Counter(terms).items()})
+                documents.update(different if copies == 1 else dict.fromkeys(different, copies))
+            if i % 64 == 0 and sum(len(held) for held, _ in counts.values()) > _HELD:
                 yield from found()
     yield from found()
 
@@ -116,10 +111,12 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, top: int = 10) -> D
     copies = saved(rows.groupBy(*same, "source").agg(F.count("*").alias("copies")), "copies")
     holders = copies.groupBy(*same).agg(F.collect_list(F.struct("source", "copies")).alias("holders"))
     texts = rows.groupBy(*same).agg(F.any_value("text").cast("binary").alias("text")).join(holders, same)
-    counted = texts.select("lang", "text", "holders").mapInArrow(_term_counts, "lang string, source string, term binary, n long")
-    counted = saved(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n")), "terms")
-    kept = counted.where(F.col("source").isNull() & (F.col("n") >= least_docs)).select("lang", "term")
-    counts = saved(counted.where("source is not null").join(kept, ["lang", "term"]), "kept-terms")
+    counted = texts.select("lang", "text", "holders").mapInArrow(
+        _term_counts, "lang string, source string, term binary, n long, documents long")
+    counted = saved(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "terms")
+    kept = counted.groupBy("lang", "term").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_docs)
+    kept = saved(kept.select("lang", "term"), "vocabulary")
+    counts = saved(counted.drop("documents").join(kept, ["lang", "term"]), "kept-terms")
 
     terms = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     groups = (copies.select("lang", "source").distinct()
