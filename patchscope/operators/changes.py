@@ -35,6 +35,8 @@ CHANGE_KEY = ["file", "sheet", "row_no"]
 FORM_DEFAULTS = {"client": "GetNet", "db_type": "Oracle", "environment": "PROD",
                  "status": "Planejada", "change_number": "N/A"}
 DEFAULT_DURATION_HOURS = 2
+#: The file name of changes that were submitted as forms.
+FORMS_FILE = "forms"
 
 
 def union_month_sheets(change_rows: DataFrame) -> DataFrame:
@@ -78,13 +80,17 @@ def delete_targets(edits: DataFrame) -> DataFrame:
 
 
 def apply_updates(changes: DataFrame, edits: DataFrame) -> DataFrame:
-    """Sent fields overwrite, unsent ones become NULL; untargeted rows pass unchanged."""
-    upd = latest_updates(edits).withColumn("_matched", F.lit(True))
-    joined = changes.join(upd.select(*CHANGE_KEY, "_matched", *[F.col(c).alias(f"_new_{c}") for c in EDITABLE_FIELDS]),
+    """Sent fields overwrite, unsent ones become NULL; untargeted rows pass unchanged.
+
+    A column ``last_edit_seq`` of ``changes`` takes the number of the update.
+    """
+    fields = [*EDITABLE_FIELDS, "last_edit_seq"]
+    upd = latest_updates(edits).withColumn("_matched", F.lit(True)).withColumnRenamed("edit_seq", "last_edit_seq")
+    joined = changes.join(upd.select(*CHANGE_KEY, "_matched", *[F.col(c).alias(f"_new_{c}") for c in fields]),
                           CHANGE_KEY, "left")
     cols = []
     for c in changes.columns:
-        if c in EDITABLE_FIELDS:
+        if c in fields:
             cols.append(F.when(F.col("_matched"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
@@ -140,6 +146,27 @@ def forms_to_changes(forms: DataFrame) -> DataFrame:
     )
 
 
+def form_change_rows(forms: DataFrame) -> DataFrame:
+    """Valid forms as rows of the change table, with the month sheet that they belong to."""
+    rows = forms_to_changes(forms)
+    unknown = [F.lit("").alias(c) for c in CLASSIC_FIELDS + EXTENDED_FIELDS]
+    return rows.select(F.lit(FORMS_FILE).alias("file"), month_sheet_name(F.to_timestamp_ntz("start_date")).alias("sheet"),
+                       F.col("form_id").alias("row_no"), "year", "month", *CHANGE_FIELDS, *unknown)
+
+
+def mark_applied(edits: DataFrame, changes: DataFrame) -> DataFrame:
+    """Edits with ``found``, whether their target is a change, and ``applied``, whether it still was one at their turn.
+
+    A delete ends a change, so edits behind it in ``edit_seq`` order are not applied.
+    """
+    gone = (edits.where(F.col("action") == "delete").groupBy(*CHANGE_KEY).agg(F.min("edit_seq").alias("_deleted")))
+    known = changes.select(*CHANGE_KEY).distinct().withColumn("found", F.lit(True))
+    return (edits.join(known, CHANGE_KEY, "left").join(gone, CHANGE_KEY, "left")
+            .withColumn("found", F.coalesce("found", F.lit(False)))
+            .withColumn("applied", F.col("found") & (F.col("_deleted").isNull() | (F.col("edit_seq") <= F.col("_deleted"))))
+            .drop("_deleted"))
+
+
 def form_title(forms: DataFrame) -> DataFrame:
     """The standard change title built from type, priority, patch level and hosts."""
     change_type = (F.when(clean("change_type") != "", strip("change_type"))

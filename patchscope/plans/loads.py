@@ -9,25 +9,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from patchscope.functions.dates import month_sheet_name
 from patchscope.operators import changes as ch
 from patchscope.operators import cmdb as cm
 from patchscope.operators import scans as sc
 from patchscope.operators import servers as sv
 from patchscope.operators import sheets as sh
 from patchscope.plans import sql_parts as _q
+from patchscope.plans import change_table as ctab
 from patchscope.plans import changes as pch
 from patchscope.plans import inventory as pinv
 from patchscope.session import work_dir
 from patchscope.sinks import csv as csvsink
 from patchscope.sinks import tables as tb
+from patchscope.sinks import versions as vs
 from patchscope.sources.tables import read_table
 
-# Consolidation tables in audit order, with the partitions a refresh replaces.
+# Consolidation tables in audit order, with the keys of the sheets that a refresh replaces.
 CONSOLIDATION_TABLES = {
     "servers": ["file"],
     "cmdb": ["file"],
-    "gmuds": ["year", "month", "file"],
+    "gmuds": ctab.KEYS,
     "planning": ["file"],
     "pagonxt": ["file"],
 }
@@ -44,19 +45,19 @@ def consolidation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFr
     return {
         "servers": sv.load_servers(read_table(spark, data_dir, "server_rows")),
         "cmdb": sh.load_old_cmdb(sheet_rows),
-        "gmuds": ch.load_changes(read_table(spark, data_dir, "change_rows")),
+        "gmuds": ctab.change_rows(spark, data_dir),
         "planning": sh.load_planning(sheet_rows),
         "pagonxt": sh.load_tenant_databases(sheet_rows),
     }
 
 
-def present_files(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The files that hold a sheet of each consolidation table, whether or not any of its rows is kept."""
+def present_sheets(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The sheets of each consolidation table in the input, whether or not any of their rows is kept."""
     sheets = read_table(spark, data_dir, "sheet_rows")
     return {
         "servers": read_table(spark, data_dir, "server_rows").select("file"),
         "cmdb": sheets.where(F.col("sheet") == sh.OLD_CMDB_SHEET).select("file"),
-        "gmuds": read_table(spark, data_dir, "change_rows").select("file"),
+        "gmuds": ctab.present_months(spark, data_dir),
         "planning": sheets.where(F.col("sheet") == sh.PLANNING_SHEET).select("file"),
         "pagonxt": sheets.where(F.col("sheet") == sh.TENANT_DB_SHEET).select("file"),
     }
@@ -102,10 +103,17 @@ def failed_audit_rows(spark, source: str, error: Exception) -> DataFrame:
 
 
 def run_consolidation(spark: SparkSession, data_dir: str, target_root: str) -> tuple[DataFrame, DataFrame]:
-    """Refresh the five consolidation tables and append the audit; returns (report, audit)."""
+    """Refresh the five consolidation tables and append the audit; returns (report, audit).
+
+    Every sheet in the input replaces its own rows and no others; edits of a
+    replaced month are forgotten with it. All tables switch together.
+    """
     try:
         outputs = {name: (df, CONSOLIDATION_TABLES[name]) for name, df in consolidation_tables(spark, data_dir).items()}
-        staged = tb.replace_tables(spark, outputs, target_root, present=present_files(spark, data_dir))
+        present = present_sheets(spark, data_dir)
+        log = {ctab.LOG: (ctab.empty_log(spark), ctab.KEYS)}
+        staged = vs.change_tables(spark, target_root, outputs | log, present=present | {ctab.LOG: present["gmuds"]})
+        del staged[ctab.LOG]
         report = rows_per_file(spark, staged).where(F.col("rows") > 0)
         tb.write_table(report, f"{target_root}/_reports/consolidation")
         report = tb.read_written(spark, f"{target_root}/_reports/consolidation", report.schema)
@@ -137,7 +145,7 @@ def refresh_cmdb_full(spark, data_dir, target_root=None):
     rows = read_table(spark, data_dir, "cmdb_rows")
     full = cm.cmdb_full(rows)
     regions = rows.select("sheet").distinct().select(cm.sheet_tenant().alias("client")).where("client is not null")
-    written = tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root, present={"cmdb_full": regions})["cmdb_full"]
+    written = vs.change_tables(spark, root, {"cmdb_full": (full, ["client"])}, present={"cmdb_full": regions})["cmdb_full"]
     audit = written.agg(
         F.lit(data_dir).alias("source_file"),
         F.concat_ws(", ", F.array_sort(F.collect_set("source_sheet"))).alias("sheets_imported"),
@@ -155,14 +163,14 @@ def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     The count comes from an observation on the write itself, so it costs no second pass.
     """
     scans = read_table(spark, data_dir, "scan_rows")
-    held, path = read_table(spark, data_dir, "vuln_defs"), f"{target_root}/qualys_vulnerabilities"
-    if tb.path_exists(spark, path):  # qids of earlier appends are held as well
-        earlier = spark.read.parquet(path).select(held.columns)
+    held, earlier = read_table(spark, data_dir, "vuln_defs"), vs.read_current(spark, target_root, "qualys_vulnerabilities")
+    if earlier is not None:  # qids of earlier appends are held as well
+        earlier = earlier.select(held.columns)
         held = earlier.unionByName(held.join(earlier.select("qid"), "qid", "left_anti").select(held.columns))
     catalog = sc.merge_catalog(held, scans)
     obs = Observation("catalog")
-    staged = tb.replace_tables(spark, {"qualys_vulnerabilities": (
-        catalog.observe(obs, F.count_if(F.col("new")).alias("new_qids")), None)}, target_root)
+    staged = vs.change_tables(spark, target_root, {"qualys_vulnerabilities": (
+        catalog.observe(obs, F.count_if(F.col("new")).alias("new_qids")), None)})
     new_qids = obs.get["new_qids"]
     tb.write_table(spark.range(1).select(F.lit(new_qids).cast("bigint").alias("new_qids")),
                    f"{target_root}/_reports/new_qids")
@@ -201,52 +209,38 @@ CHANGE_TABLE_COLUMNS = ["form_id", "year", "month", "client", "db_type", "enviro
 
 
 def append_changes(spark, data_dir, target_root=None):
-    """Append valid forms to the change table by year and month; rejected forms are reported."""
+    """Append valid forms to the stored change table, each once; all of them. Rejected forms are reported."""
     root = _root(spark, target_root, "changes")
     forms = read_table(spark, data_dir, "change_forms")
-    rows = ch.forms_to_changes(forms).select(
-        F.lit("change_forms").alias("file"), month_sheet_name(F.to_timestamp_ntz("start_date")).alias("sheet"),
-        F.col("form_id").alias("row_no"), "*")
-    tb.write_table(rows, f"{root}/_reports/appended_forms")
-    rows = tb.read_written(spark, f"{root}/_reports/appended_forms", rows.schema)
-    tb.append_table(rows, f"{root}/gmuds", ["year", "month"])
+    ctab.append_forms(spark, forms, root)
     tb.write_table(ch.rejected_forms(forms).select("form_id", "start_at"), f"{root}/_reports/rejected_forms")
-    return rows.select(*CHANGE_TABLE_COLUMNS)
-
-
-def _write_new(spark, df, root, name, partition_by=None):
-    path = f"{root}/{name}"
-    tb.write_table(df, path, partition_by)
-    return tb.read_written(spark, path, df.schema)
+    return ch.forms_to_changes(forms).select(*CHANGE_TABLE_COLUMNS)
 
 
 def update_changes(spark, data_dir, target_root=None):
-    """Apply the batch's updates and write the new change table."""
+    """Apply the batch's updates to the stored change table; the whole table."""
     root = _root(spark, target_root, "change_updates")
-    changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
-    out = _write_new(spark, ch.apply_updates(changes, edits), root, "gmuds")
-    tb.write_table(ch.unknown_targets(changes, edits.where(F.col("action") == "update")),
-                   f"{root}/_reports/missing_targets")
-    return out.select("file", "sheet", "row_no", "client", "status", "start_date", "title", "assigned_to",
-                      "observation", "vulnerability", "opened_by", "year", "month")
+    batch = ctab.edit_stored(spark, data_dir, root, "update")
+    tb.write_table(batch.where("not found"), f"{root}/_reports/missing_targets")
+    return ctab.current_changes(spark, root).select(
+        "file", "sheet", "row_no", "client", "status", "start_date", "title", "assigned_to", "observation",
+        "vulnerability", "opened_by", "year", "month")
 
 
 def delete_changes(spark, data_dir, target_root=None):
-    """Apply the batch's deletes, write the rest; whether each target existed."""
+    """Delete the batch's targets from the stored change table; whether each existed."""
     root = _root(spark, target_root, "change_deletes")
-    changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
-    _write_new(spark, ch.apply_deletes(changes, edits), root, "gmuds")
-    return _write_new(spark, ch.delete_report(changes, edits), root, "_reports/delete_targets").select(
-        "file", "sheet", "row_no", "existed")
+    batch = ctab.edit_stored(spark, data_dir, root, "delete")
+    return batch.groupBy("file", "sheet", "row_no").agg(F.bool_or("found").alias("existed"))
 
 
 def apply_change_edits(spark, data_dir, target_root=None):
-    """Apply deletes and last updates and write the new change table."""
+    """Apply the batch's deletes and updates to the stored change table; the whole table."""
     root = _root(spark, target_root, "change_edits")
-    changes, edits = pch.changes(spark, data_dir), pch.edits(spark, data_dir)
-    out = _write_new(spark, ch.apply_edits(changes, edits), root, "gmuds")
-    tb.write_table(ch.unknown_targets(changes, edits), f"{root}/_reports/unknown_targets")
-    return out.select("file", "sheet", "row_no", "status", "title", "assigned_to", "observation")
+    batch = ctab.edit_stored(spark, data_dir, root)
+    tb.write_table(batch.where("not found"), f"{root}/_reports/unknown_targets")
+    return ctab.current_changes(spark, root).select(
+        "file", "sheet", "row_no", "status", "title", "assigned_to", "observation")
 
 
 SERVER_CSV_COLUMNS = ["environment", "primary_hostname", "standby_hostname", "psu_version", "system_product",
@@ -288,12 +282,12 @@ def export_cmdb_csv(spark, data_dir, client=None, target_root=None, **filters):
 
 def _replace_one(spark, df, name, partition_by, target_root, job):
     root = _root(spark, target_root, job)
-    return tb.replace_tables(spark, {name: (df, partition_by)}, root, whole=True)[name]
+    return vs.change_tables(spark, root, {name: (df, partition_by)}, vs.WHOLE)[name]
 
 
 def load_servers(spark, data_dir, target_root=None):
     """Write the servers table (replacing it); the written rows."""
-    out = _replace_one(spark, pinv.servers(spark, data_dir), "servers", None, target_root, "servers")
+    out = _replace_one(spark, pinv.servers(spark, data_dir), "servers", ["file"], target_root, "servers")
     return out.select("file", "row_no", "environment", "primary_hostname", "standby_hostname", "psu_version",
                       "responsible_team", "system_product", "total_servers", "has_standby", "has_ggs")
 
@@ -306,7 +300,7 @@ def load_cmdb(spark, data_dir, target_root=None):
 
 def load_planning(spark, data_dir, target_root=None):
     """Write the planning table (replacing it); the written rows."""
-    out = _replace_one(spark, pinv.planning(spark, data_dir), "planning", None, target_root, "planning")
+    out = _replace_one(spark, pinv.planning(spark, data_dir), "planning", ["file"], target_root, "planning")
     return out.select("file", "row_no", "hostname", "contingency_name", "start_time", "end_time", "validation_contact")
 
 
@@ -318,8 +312,8 @@ def load_tenant_databases(spark, data_dir, target_root=None):
 
 
 def load_changes(spark, data_dir, target_root=None):
-    """Write ``gmuds`` partitioned by sheet year and month, replacing it."""
-    out = _replace_one(spark, pch.changes(spark, data_dir), "gmuds", ["year", "month"], target_root, "gmuds")
+    """Write ``gmuds`` partitioned by sheet year and month, replacing it; the written rows."""
+    out = ctab.load_sheets(spark, data_dir, _root(spark, target_root, "gmuds"))
     return out.select("file", "sheet", "row_no", F.col("year").cast("int").alias("year"),
                       F.col("month").cast("int").alias("month"), "client", "status", "start_date", "title",
                       "assigned_to", "vulnerability", "opened_by", "vulnerability_before", "new_gmud")

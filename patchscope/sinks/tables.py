@@ -1,28 +1,19 @@
-"""Parquet tables on shared storage.
-
-Replacement is staged: every output of a run is written completely under a
-staging folder first, and only then published into the table folders, so a
-failure while computing any output leaves all tables as they were. Tables keyed
-by their source (file, tenant, month) are published with dynamic partition
-overwrite: only the partitions present in the new data are replaced, and a
-source absent from this run keeps its rows.
-"""
+"""Plain Parquet folders on shared storage: reports, logs and tables that only grow."""
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds a path, and the path as its object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -51,51 +42,5 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def publish(spark: SparkSession, staged: DataFrame, target: str, partition_by: list[str] | None) -> None:
-    """Copy a staged table into place; keyed tables replace only their present partitions."""
-    writer = staged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(target)
-
-
-def _without_emptied(spark: SparkSession, staged: DataFrame, target: str, present: DataFrame) -> DataFrame | None:
-    """The whole new table, if a source that is present in the input has old rows but no new ones; else None."""
-    if not path_exists(spark, target):
-        return None
-    old, keys = read_written(spark, target, staged.schema), present.columns
-    emptied = present.distinct().join(staged.select(keys), keys, "left_anti").join(old.select(keys), keys, "left_semi")
-    return old.join(present.distinct(), keys, "left_anti").unionByName(staged) if emptied.head(1) else None
-
-
-def replace_tables(spark: SparkSession, outputs: dict[str, tuple[DataFrame, list[str] | None]],
-                   root: str, run_id: str | None = None, present: dict[str, DataFrame] | None = None,
-                   whole: bool = False) -> dict[str, DataFrame]:
-    """Stage every output, then publish each into ``<root>/<name>``.
-
-    ``present`` names a table's sources in the input, so that a source of which
-    no row was kept loses its old rows too. With ``whole``, no old row stays.
-
-    Returns each staged table, which holds exactly this run's rows.
-    """
-    run_id = run_id or uuid.uuid4().hex[:12]
-    staged = {}
-    for name, (df, partition_by) in outputs.items():
-        path = f"{root}/_staging/{run_id}/{name}"
-        write_table(df, path, partition_by)
-        staged[name] = read_written(spark, path, df.schema)
-    for name, (_, partition_by) in outputs.items():
-        target = f"{root}/{name}"
-        merged = _without_emptied(spark, staged[name], target, present[name]) if present and name in present else None
-        if merged is not None:
-            write_table(merged, f"{root}/_staging/{run_id}/{name}_merged", partition_by)
-            merged = read_written(spark, f"{root}/_staging/{run_id}/{name}_merged", merged.schema)
-        if merged is not None or whole:
-            write_table(staged[name] if merged is None else merged, target, partition_by)
-        else:
-            publish(spark, staged[name], target, partition_by)
-    return staged
-
-
 def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     write_table(df, path, partition_by, mode="append")

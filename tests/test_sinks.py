@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,32 +10,53 @@ from patchscope.plans import loads
 from patchscope.session import local_path, work_dir
 from patchscope.sinks import csv as csvsink
 from patchscope.sinks import tables as tb
+from patchscope.sinks import versions as vs
 from patchscope.sources.tables import read_table
 
 
 def test_failed_refresh_leaves_old_tables_readable(spark):
     root = work_dir(spark, "sink-test")
     old = spark.range(3).select(F.col("id"), F.lit("f").alias("file"))
-    tb.replace_tables(spark, {"t1": (old, ["file"]), "t2": (old, None)}, root)
+    vs.change_tables(spark, root, {"t1": (old, ["file"]), "t2": (old, None)})
     bad = spark.range(3).select((F.lit(1) / F.when(F.col("id") < 5, F.lit(0))).cast("int").alias("id"),
                                 F.lit("f").alias("file"))
     failing = bad.select(F.assert_true(F.col("id").isNotNull()).alias("x"), "id", "file")
     with pytest.raises(Exception):
-        tb.replace_tables(spark, {"t1": (old.withColumn("id", F.col("id") + 10), ["file"]),
-                                  "t2": (failing, None)}, root)
-    assert sorted(r.id for r in spark.read.parquet(f"{root}/t1").collect()) == [0, 1, 2]
-    assert spark.read.parquet(f"{root}/t2").count() == 3
+        vs.change_tables(spark, root, {"t1": (old.withColumn("id", F.col("id") + 10), ["file"]), "t2": (failing, None)})
+    assert sorted(r.id for r in vs.read_current(spark, root, "t1").collect()) == [0, 1, 2]
+    assert vs.read_current(spark, root, "t2").count() == 3
+
+
+def test_a_reader_keeps_its_version(spark):
+    root = work_dir(spark, "version-test")
+    one, two = (spark.range(n).select("id", F.lit("é %/=:").alias("file")) for n in (3, 5))
+    vs.change_tables(spark, root, {"t": (one, ["file"])})
+    before = vs.read_current(spark, root, "t")
+    vs.change_tables(spark, root, {"t": (two, ["file"])})
+    assert before.count() == 3 and vs.read_current(spark, root, "t").count() == 5
+    assert {r.file for r in before.collect()} == {"é %/=:"}
+    vs.change_tables(spark, root, {"t": (one.where("false"), ["file"])}, present={"t": spark.createDataFrame([("é %/=:",)], "file string")})
+    assert vs.read_current(spark, root, "t").count() == 0
+    assert vs.read_current(spark, root, "other") is None
+
+
+def test_sources_without_a_key_and_with_numbers(spark):
+    root = work_dir(spark, "version-test")
+    rows = spark.createDataFrame([(1, 2025, None), (2, 2025, "a"), (3, None, "a")], "id int, year int, file string")
+    vs.change_tables(spark, root, {"t": (rows, ["year", "file"])})
+    vs.change_tables(spark, root, {"t": (rows.where("id = 3").withColumn("id", F.lit(9)), ["year", "file"])})
+    assert sorted(tuple(r) for r in vs.read_current(spark, root, "t").collect()) == [(1, 2025, None), (2, 2025, "a"), (9, None, "a")]
 
 
 def test_absent_region_keeps_its_partition(spark, sf001):
     root = work_dir(spark, "cmdb-test")
     rows = read_table(spark, sf001, "cmdb_rows")
     full = cm.cmdb_full(rows)
-    tb.replace_tables(spark, {"cmdb_full": (full, ["client"])}, root)
-    before = spark.read.parquet(f"{root}/cmdb_full").groupBy("client").count().collect()
+    vs.change_tables(spark, root, {"cmdb_full": (full, ["client"])})
+    before = vs.read_current(spark, root, "cmdb_full").groupBy("client").count().collect()
     only_brazil = cm.cmdb_full(rows.where(F.col("sheet") == cm.BRAZIL_SHEET)).where(F.col("row_no") < 10)
-    tb.replace_tables(spark, {"cmdb_full": (only_brazil, ["client"])}, root)
-    after = {r.client: r["count"] for r in spark.read.parquet(f"{root}/cmdb_full").groupBy("client").count().collect()}
+    vs.change_tables(spark, root, {"cmdb_full": (only_brazil, ["client"])})
+    after = {r.client: r["count"] for r in vs.read_current(spark, root, "cmdb_full").groupBy("client").count().collect()}
     assert after["PagoNxt"] == {r.client: r["count"] for r in before}["PagoNxt"]
     assert after["GetNet"] == only_brazil.count()
 
@@ -73,7 +92,7 @@ def test_consolidation_report_and_audit(spark, sf001):
         assert r.sheets_imported == ", ".join(tables)
         assert r.total_records == sum(per_file.get((r.source_file, t), 0) for t in tables)
         assert r.message == f"Imported {r.total_records} total records from {len(tables)} data sources"
-    assert os.path.isdir(local_path(f"{root}/gmuds"))
+    assert vs.read_current(spark, root, "gmuds").count() == sum(n for (_, t), n in per_file.items() if t == "gmuds")
 
 
 def test_export_file_keeps_sort_order(spark, sf001):
@@ -97,11 +116,11 @@ def test_absent_sheet_keeps_old_rows_and_failure_is_audited(spark, sf001):
     root = work_dir(spark, "absent-sheet")
     data = work_dir(spark, "absent-sheet-input")
     loads.run_consolidation(spark, sf001, root)
-    servers_before = spark.read.parquet(f"{root}/servers").count()
+    servers_before = vs.read_current(spark, root, "servers").count()
     _copy_tables(spark, sf001, data, empty=("server_rows",))
     report, _ = loads.run_consolidation(spark, data, root)
     assert "servers" not in {r.table for r in report.collect()}
-    assert spark.read.parquet(f"{root}/servers").count() == servers_before
+    assert vs.read_current(spark, root, "servers").count() == servers_before
     missing = work_dir(spark, "missing-input")
     with pytest.raises(Exception):
         loads.run_consolidation(spark, missing, root)
@@ -127,10 +146,6 @@ def test_reports_of_writing_jobs(spark, sf001):
     assert unknown == ch.unknown_targets(pch.changes(spark, sf001), pch.edits(spark, sf001)).count()
 
 
-def _rows_of(spark, path):
-    return spark.read.parquet(path)
-
-
 def _folder(spark, sf001, changed):
     """The tables of sf0.01 that the loading jobs read, some of them changed."""
     folder = work_dir(spark, "input")
@@ -145,7 +160,7 @@ def test_second_change_load_replaces_every_month(spark, sf001):
     loads.load_changes(spark, sf001, root)
     one_month = _folder(spark, sf001, {"change_rows": lambda r: r.where(F.col("sheet") == "MARÇO-25")})
     kept = loads.load_changes(spark, one_month, root).count()
-    assert 0 < kept == _rows_of(spark, f"{root}/gmuds").count()
+    assert 0 < kept == vs.read_current(spark, root, "gmuds").count()
 
 
 def test_present_sheet_without_rows_clears_its_old_rows(spark, sf001):
@@ -155,17 +170,17 @@ def test_present_sheet_without_rows_clears_its_old_rows(spark, sf001):
         "server_rows": lambda r: r.select("file", "sheet", "row_no", *(F.lit("").alias(c) for c in r.columns[3:])),
         "cmdb_rows": lambda r: r.withColumn("db_type", F.when(F.col("sheet") == cm.BRAZIL_SHEET, F.col("db_type")))})
     loads.refresh_consolidation(spark, blank, root)
-    assert tb.read_written(spark, f"{root}/servers", "file string, row_no bigint").count() == 0
-    assert _rows_of(spark, f"{root}/planning").count() > 0
+    assert vs.read_current(spark, root, "servers").count() == 0
+    assert vs.read_current(spark, root, "planning").count() > 0
     loads.refresh_cmdb_full(spark, sf001, root)
     loads.refresh_cmdb_full(spark, blank, root)
-    assert {r.client for r in _rows_of(spark, f"{root}/cmdb_full").select("client").distinct().collect()} == {"GetNet"}
+    assert {r.client for r in vs.read_current(spark, root, "cmdb_full").select("client").distinct().collect()} == {"GetNet"}
 
 
 def test_audit_returns_the_rows_of_its_own_run(spark, sf001):
     root = work_dir(spark, "twice")
     first, second = (loads.import_audit(spark, sf001, root).count() for _ in range(2))
-    assert first == second and _rows_of(spark, f"{root}/import_log").count() == 2 * first
+    assert first == second and spark.read.parquet(f"{root}/import_log").count() == 2 * first
 
 
 def test_second_append_keeps_the_catalog_of_the_first(spark, sf001):
@@ -175,17 +190,17 @@ def test_second_append_keeps_the_catalog_of_the_first(spark, sf001):
         folder = _folder(spark, sf001, {"scan_rows": lambda r, part=part: r.where(F.col("file").isin(part))})
         appended = loads.append_detections(spark, folder, root)
         assert {r.file for r in appended.select("file").distinct().collect()} <= set(part)
-    catalog = _rows_of(spark, f"{root}/qualys_vulnerabilities").select("qid")
+    catalog = vs.read_current(spark, root, "qualys_vulnerabilities").select("qid")
     assert catalog.count() == catalog.distinct().count()
-    assert _rows_of(spark, f"{root}/qualys_detections").join(catalog, "qid", "left_anti").count() == 0
+    assert spark.read.parquet(f"{root}/qualys_detections").join(catalog, "qid", "left_anti").count() == 0
 
 
 def test_appended_forms_look_like_other_changes(spark, sf001):
     root = work_dir(spark, "twice")
     loads.load_changes(spark, sf001, root)
-    before = _rows_of(spark, f"{root}/gmuds").count()
+    before = vs.read_current(spark, root, "gmuds").count()
     added = loads.append_changes(spark, sf001, root)
     assert added.where("form_id is null").count() == 0
-    table = _rows_of(spark, f"{root}/gmuds")
+    table = vs.read_current(spark, root, "gmuds")
     assert table.count() == before + added.count()
     assert table.where("file is null or sheet is null or row_no is null").count() == 0
