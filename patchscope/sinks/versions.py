@@ -64,7 +64,7 @@ def _value(part: str) -> str | None:
     return None if value == "__HIVE_DEFAULT_PARTITION__" else value
 
 
-def _written(spark: SparkSession, folder: str, keys: list[str] | None) -> list[list]:
+def _written(spark: SparkSession, folder: str, schema: StructType, keys: list[str] | None) -> list[list]:
     """Source values and folder, relative to the table, of everything below a run's folder."""
     run = os.path.basename(folder)
     if not keys:
@@ -72,7 +72,7 @@ def _written(spark: SparkSession, folder: str, keys: list[str] | None) -> list[l
     fs, path = file_system(spark, folder)
     if not any(s.isDirectory() for s in fs.listStatus(path)):  # no row, so no partition
         return []
-    folders = {unquote(f).rsplit("/", 1)[0] for f in spark.read.parquet(folder).inputFiles()}
+    folders = {unquote(f).rsplit("/", 1)[0] for f in spark.read.schema(schema).parquet(folder).inputFiles()}
     found = sorted(f[f.index(run):] for f in folders)
     return [[[_value(part) for part in f.split("/")[1:]], f] for f in found]
 
@@ -103,7 +103,7 @@ def change_tables(spark: SparkSession, root: str, outputs: dict[str, tuple[DataF
     for name, (df, keys) in outputs.items():
         writer = df.write.partitionBy(*keys) if keys else df.write
         writer.parquet(f"{root}/{name}/{run}")
-        found[name] = _written(spark, f"{root}/{name}/{run}", keys)
+        found[name] = _written(spark, f"{root}/{name}/{run}", df.schema, keys)
         staged[name] = _read(spark, root, name, df.schema, found[name])
     gone = {name: {tuple(None if v is None else str(v) for v in row) for row in rows.distinct().collect()}
             for name, rows in (present or {}).items()}
