@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patchscope.functions.text import first_non_blank, fold, non_blank
@@ -70,28 +70,47 @@ def host_profiles(enriched: DataFrame, servers: DataFrame) -> DataFrame:
     return from_cmdb.unionByName(from_inventory)
 
 
-def change_mentions(changes: DataFrame, host_keys: DataFrame, lengths: list[int]) -> DataFrame:
-    """(host_key, change) pairs where the folded title or observation contains the host.
+#: Length of the pieces by which host names are looked up in texts.
+PIECE = 4
 
-    A plain ``contains`` join would compare every host with every change. Here
-    each text emits, at every position, its substrings of each host-name length
-    found in the fleet (static expressions, so the projection stays in
-    generated code), and an equi-join on the host key keeps the exact matches:
-    the work is text length × number of distinct name lengths, and the join
-    shuffles or broadcasts on the key. A substring cut short at the end of a
-    text can only equal a key that also occurs in full, so no guard is needed.
-    Only the change key and a hash travel with the substrings; title and start
-    date join the matches once repeats of a pair are gone.
+
+def _pieces(text: Column, lengths: list[int]) -> Column:
+    """All substrings of the given lengths; those at the end may be shorter."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    return F.flatten(F.transform(starts, lambda i: F.array(*[F.substring(text, i, F.lit(n)) for n in lengths])))
+
+
+def mentions(texts: DataFrame, columns: list[str], names: DataFrame) -> DataFrame:
+    """Rows of ``texts`` with each ``host_key`` of ``names`` that one of ``columns`` contains, ignoring case.
+
+    A plain ``contains`` join would compare every name with every text. Here each
+    name is listed under the rarest of its short pieces only, so that pieces which
+    many names share, such as a site's prefix, lead nowhere. The pieces of a text
+    find the names that it may contain, and only those are looked for in it.
+    Equal texts are cut into pieces once.
     """
-    row = F.xxhash64("start_date", "title").alias("_row")  # tells rows apart that share a key
-    texts = changes.select(*CHANGE_KEY, row, F.explode(F.array(fold("title"), fold("observation"))).alias("_txt"))
-    texts = texts.where(F.length("_txt") > 0)
-    positions = texts.select(*CHANGE_KEY, "_row", "_txt", F.explode(F.sequence(F.lit(1), F.length("_txt"))).alias("_i"))
-    subs = positions.select(*CHANGE_KEY, "_row", F.explode(F.array(*[
-        F.substring("_txt", F.col("_i"), F.lit(n)) for n in lengths or [1]])).alias("host_key"))
-    pairs = subs.join(host_keys, "host_key").distinct()
-    named = changes.select(*CHANGE_KEY, row, "start_date", "title").distinct()
-    return pairs.join(named, [*CHANGE_KEY, "_row"]).select("host_key", *CHANGE_KEY, "start_date", "title")
+    names = names.select("host_key").where(F.length("host_key") > 0).distinct().withColumn("_name", fold("host_key"))
+    # At most PIECE values; names shorter than a piece are rare, but texts must then be cut that short too.
+    lengths = sorted(r[0] for r in names.select(F.least(F.length("_name"), F.lit(PIECE))).distinct().collect())
+    if not lengths:
+        return texts.select("*", F.lit("").alias("host_key")).where("false")
+    parts = names.select("host_key", F.length("_name").alias("_n"), F.explode(_pieces(F.col("_name"), [PIECE])).alias("piece"))
+    parts = parts.where(F.length("piece") == F.least("_n", F.lit(PIECE))).distinct()
+    shared = parts.groupBy("piece").agg(F.count(F.lit(1)).alias("_names"))
+    index = (parts.join(shared, "piece").groupBy("host_key").agg(F.min(F.struct("_names", "piece"))["piece"].alias("piece")))
+
+    texts = texts.withColumn("_texts", F.array(*[F.coalesce(fold(c), F.lit("")) for c in columns]))
+    texts = texts.withColumn("_id", F.xxhash64("_texts"))
+    cut = texts.select("_id", F.explode("_texts").alias("_text")).distinct()
+    found = (cut.select("_id", F.explode(F.array_distinct(_pieces(F.col("_text"), lengths))).alias("piece"))
+             .join(index, "piece").select("_id", "host_key").distinct())
+    held = F.exists("_texts", lambda text: text.contains(fold("host_key")))
+    return texts.join(found, "_id").where(held).drop("_id", "_texts")
+
+
+def change_mentions(changes: DataFrame, host_keys: DataFrame) -> DataFrame:
+    """(host_key, change) pairs where the title or observation contains the host, ignoring case."""
+    return mentions(changes, ["title", "observation"], host_keys).select("host_key", *CHANGE_KEY, "start_date", "title").distinct()
 
 
 def rank_history(pairs: DataFrame) -> DataFrame:
@@ -105,10 +124,5 @@ def rank_history(pairs: DataFrame) -> DataFrame:
     return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
-def history_lengths(host_keys: DataFrame) -> list[int]:
-    """Distinct host-name lengths: a bounded list (names are short), read on the driver."""
-    return sorted(r[0] for r in host_keys.select(F.length("host_key").alias("n")).distinct().collect())
-
-
 def folded_host_keys(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column) != "").select(fold(F.lower(column)).alias("host_key")).distinct()

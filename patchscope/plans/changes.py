@@ -160,8 +160,7 @@ def form_changes(spark, data_dir):
 
 def history_for(host_keys: DataFrame, changes_df: DataFrame) -> DataFrame:
     """Ranked (host, change) pairs for the given host keys."""
-    lengths = hs.history_lengths(host_keys)
-    return hs.rank_history(hs.change_mentions(changes_df, host_keys, lengths))
+    return hs.rank_history(hs.change_mentions(changes_df, host_keys))
 
 
 def host_change_history(spark, data_dir, hosts=None):

@@ -173,7 +173,7 @@ def test_history_matches_substrings_once_per_change(spark):
          ("f", "MARÇO-25", 4, "TBD", "x_db1", "")],
         "file string, sheet string, row_no bigint, start_date string, title string, observation string")
     keys = spark.createDataFrame([("db1",), ("db10",), ("d",)], "host_key string")
-    pairs = hs.rank_history(hs.change_mentions(changes, keys, hs.history_lengths(keys)))
+    pairs = hs.rank_history(hs.change_mentions(changes, keys))
     got = sorted((r.host_key, r.row_no, r.rank) for r in pairs.collect())
     assert got == [("d", 2, 2), ("d", 4, 1), ("db1", 2, 2), ("db1", 4, 1), ("db10", 2, 1)]
 
