@@ -87,19 +87,19 @@ def scope_client(df: DataFrame, client: str | None, column: str = "client",
     return df.where(F.col(column) == F.lit(client))
 
 
-def dedupe_hosts_last_wins(full: DataFrame) -> DataFrame:
-    """One row per lower-cased non-empty hostname: the last in load order.
+def dedupe_hosts_last_wins(full: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """One row per lower-cased non-empty hostname: the last in load order, with the columns of ``more`` too.
 
     Load order is file, Brazil before LATAM, row number. The maximum of a struct
     led by that order picks the winner in one hash aggregation.
     """
     last = F.max(F.struct("file", "sheet_rank", "row_no", "source_sheet", "client", "db_type",
-                          "status", "environment", "hostname")).alias("last")
+                          "status", "environment", "hostname", *more)).alias("last")
     return (full.where(F.col("hostname") != "")
             .groupBy(F.lower("hostname").alias("host_key"))
             .agg(last)
             .select("last.file", "host_key", "last.source_sheet", "last.row_no", "last.client",
                     "last.db_type", "last.status", "last.environment", "last.hostname",
-                    "last.sheet_rank"))
+                    "last.sheet_rank", *[f"last.{c}" for c in more]))
 
 

@@ -30,6 +30,12 @@ def integer_text(c: Column) -> Column:
     return F.when(s.rlike(INTEGER_TEXT), s.try_cast("bigint"))
 
 
+def scan_day(file: Column | str) -> Column:
+    """The date in the file name of a scan report, ``scan_<tenant>_<yyyy-MM-dd>_<n>.xlsx``; NULL for other names."""
+    day = F.regexp_extract(file, "^scan_.+_([0-9]{4}-[0-9]{2}-[0-9]{2})_[0-9]+[.]xlsx$", 1)
+    return F.try_to_date(day, "yyyy-MM-dd")
+
+
 def scan_source(sheet: Column) -> Column:
     expr = None
     for name, tenant in SCAN_SHEET_SOURCES.items():
@@ -37,12 +43,20 @@ def scan_source(sheet: Column) -> Column:
     return expr
 
 
-def valid_scan_rows(scans: DataFrame) -> DataFrame:
-    """Rows with a real asset and a nonzero integer qid; adds ``qid_value``.
+def rejection(sheet: Column) -> Column:
+    """Why an import drops a row: ``header``, ``asset`` or ``qid``; NULL for valid rows.
 
-    Drops NULL and '' assets, repeated header rows, lookup misses on the lookup
-    sheet, and qids that are blank, zero or not integers (``12345.0`` fails).
+    Dropped are repeated header rows, NULL and '' assets, lookup misses on the
+    lookup sheet, and qids that are blank, zero or not integers (``12345.0``).
     """
+    asset, qid = F.col("asset_name"), integer_text(F.col("qid"))
+    return (F.when(asset == HEADER_ASSET, F.lit("header"))
+            .when(asset.isNull() | (asset == "") | ((sheet == LOOKUP_SHEET) & (asset == LOOKUP_MISS)), F.lit("asset"))
+            .when(qid.isNull() | (qid == 0), F.lit("qid")))
+
+
+def valid_scan_rows(scans: DataFrame) -> DataFrame:
+    """Rows with a real asset and a nonzero integer qid, which is added as ``qid_value``."""
     asset = F.col("asset_name")
     qid_value = integer_text(F.col("qid"))
     keep = (asset.isNotNull() & (asset != "") & (asset != HEADER_ASSET)
