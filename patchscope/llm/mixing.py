@@ -23,45 +23,74 @@ MEMORY_CELLS = 100_000
 AXES = ("source_group", "lang_group", "topic")
 
 
-def _word_bins(codes: np.ndarray) -> np.ndarray:
-    """Damped counts of a text's words in hashed bins."""
-    return np.log1p(np.bincount(codes >> np.uint64(54), minlength=WORD_BINS))
+#: Texts that are compared with the topics at a time.
+AT_ONCE = 1024
+
+
+def _counted(texts: pa.Array) -> tuple[list[bytes], list[bytes], list[int]]:
+    """For each text the hashed bins that its words fall into, how many fall into each, and its number of words."""
+    bins, counts, sizes = [], [], []
+    for text in texts:
+        codes = word_codes(text_bytes(text.as_py()))
+        found = np.bincount(codes >> np.uint64(54), minlength=WORD_BINS)
+        filled = np.flatnonzero(found)
+        bins.append(filled.astype(np.uint16).tobytes())
+        counts.append(found[filled].astype(np.uint32).tobytes())
+        sizes.append(len(codes))
+    return bins, counts, sizes
+
+
+def _points(bins: list[bytes], counts: list[bytes], rarity: np.ndarray) -> list[bytes]:
+    """Values for the filled bins of each text: damped counts times rarity, of length 1 together."""
+    found = []
+    for b, c in zip(bins, counts):
+        values = np.log1p(np.frombuffer(c, np.uint32)) * rarity[np.frombuffer(b, np.uint16)]
+        found.append((np.rint(values / max(np.sqrt(np.sum(values * values)), 1e-9) * STEPS) / STEPS).astype(np.float32).tobytes())
+    return found
+
+
+def _matrices(bins: list[bytes], values: list[bytes]) -> Iterator[np.ndarray]:
+    """Points as rows of a matrix, some at a time. Products of such rows are exact, in whatever order they are summed."""
+    for start in range(0, len(bins), AT_ONCE):
+        part = bins[start : start + AT_ONCE]
+        rows = np.zeros((len(part), WORD_BINS))
+        at = np.repeat(np.arange(len(part)), [len(b) // 2 for b in part])
+        rows[at, np.frombuffer(b"".join(part), np.uint16)] = np.frombuffer(b"".join(values[start : start + AT_ONCE]), np.float32)
+        yield rows
+
+
+def _nearest(bins: list[bytes], values: list[bytes], centres: np.ndarray) -> np.ndarray:
+    """The topic of every point; the first one for texts without words."""
+    return np.concatenate([np.zeros(0, np.int64), *((rows @ centres.T).argmax(1) for rows in _matrices(bins, values))])
 
 
 def _stored_bins(docs: DataFrame) -> DataFrame:
-    """The filled bins of every text with words, and their counts, as written files."""
+    """Word bins of every text that has words, with its source, language and number of words, as written files."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text in batch.column(0):
-                counts = np.bincount(word_codes(text_bytes(text.as_py())) >> np.uint64(54), minlength=WORD_BINS)
-                filled = np.flatnonzero(counts)
-                if len(filled):
-                    found.append((filled.astype(np.uint16).tobytes(), counts[filled].astype(np.uint32).tobytes()))
-            yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)], ["bins", "counts"])
+            bins, counts, sizes = _counted(batch.column("text"))
+            found = [batch.column("source_group"), batch.column("lang_group"), pa.array(bins, pa.binary()), pa.array(counts, pa.binary()),
+                     pa.array(sizes, pa.int64())]
+            names = ["source_group", "lang_group", "bins", "counts", "n_words"]
+            yield pa.RecordBatch.from_arrays(found, names).filter(pa.array(np.array(sizes, int) > 0))
 
-    return saved(docs.select("text").mapInArrow(rows, "bins binary, counts binary"), "word-bins")
+    return saved(_grouped(docs).select("text", "source_group", "lang_group").mapInArrow(
+        rows, "source_group string, lang_group string, bins binary, counts binary, n_words long"), "word-bins")
 
 
-def _points(batch: pa.RecordBatch, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bins and values of all texts of a batch, one after the other, and where each text starts; each has length 1."""
-    parts = batch.column(0).to_pylist()
-    bins = np.frombuffer(b"".join(parts), np.uint16).astype(np.int64)
-    starts = np.cumsum([0, *(len(p) // 2 for p in parts[:-1])])
-    values = np.log1p(np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32)) * rarity[bins]
-    lengths = np.sqrt(np.add.reduceat(values * values, starts))
-    return bins, np.rint(values / np.repeat(lengths, np.diff([*starts, len(bins)])) * STEPS) / STEPS, starts
+def _grouped(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({f"{axis}_group": F.coalesce(F.col(axis).cast("string"), F.lit("")) for axis in ("source", "lang")})
 
 
-def _summed(stored: DataFrame, size: int, add: Callable[[pa.RecordBatch], np.ndarray]) -> np.ndarray:
-    """The sum over all batches of ``add(batch)``, an array of ``size`` numbers."""
+def _summed(stored: DataFrame, size: int, add: Callable[[list[bytes], list[bytes]], np.ndarray]) -> np.ndarray:
+    """The sum over all batches of ``add`` of their first two columns, an array of ``size`` numbers."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
         for batch in batches:
             if batch.num_rows:
-                total += add(batch)
+                total += add(batch.column(0).to_pylist(), batch.column(1).to_pylist())
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "value"])
 
@@ -71,71 +100,76 @@ def _summed(stored: DataFrame, size: int, add: Callable[[pa.RecordBatch], np.nda
     return total
 
 
-def _next_centre(stored: DataFrame, rarity: np.ndarray, centres: np.ndarray, seed: int) -> np.ndarray | None:
+def _next_centre(points: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray | None:
     """Draw a text by its distance from the nearest centre, so that copies of a centre are never drawn."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = None
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            bins, values, starts = _points(batch, rarity)
-            far = np.ones(len(starts))
-            if len(centres):
-                far = 1 - np.add.reduceat(centres.T[bins] * values[:, None], starts).max(1)
-            draws = np.array([zlib.crc32(b + c, seed) for b, c in zip(*(batch.column(i).to_pylist() for i in (0, 1)))])
-            turns = np.where(far > 1e-5, -np.log((draws + 0.5) / 2**32) / np.maximum(far, 1e-5), np.inf)
-            first = int(turns.argmin())
-            end = starts[first + 1] if first + 1 < len(starts) else len(bins)
-            if np.isfinite(turns[first]) and (best is None or turns[first] < best[0]):
-                best = (turns[first], np.bincount(bins[starts[first] : end], values[starts[first] : end], WORD_BINS).tobytes())
+            bins, values = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            for start, matrix in enumerate(_matrices(bins, values)):
+                far = 1 - (matrix @ centres.T).max(1) if len(centres) else np.ones(len(matrix))
+                part = slice(start * AT_ONCE, (start + 1) * AT_ONCE)
+                draws = np.array([zlib.crc32(v, zlib.crc32(b, seed)) for b, v in zip(bins[part], values[part])])
+                turns = np.where(far > 1e-5, -np.log((draws + 0.5) / 2**32) / np.maximum(far, 1e-5), np.inf)
+                first = int(turns.argmin())
+                if np.isfinite(turns[first]) and (best is None or turns[first] < best[0]):
+                    best = (turns[first], matrix[first].tobytes())
         if best:
             yield pa.RecordBatch.from_arrays([pa.array([best[0]]), pa.array([best[1]], pa.binary())], ["turn", "point"])
 
-    found = stored.mapInArrow(rows, "turn double, point binary").orderBy("turn", "point").first()
+    found = points.mapInArrow(rows, "turn double, point binary").orderBy("turn", "point").first()
     return np.frombuffer(found.point) if found else None
 
 
-def learn_topics(docs: DataFrame, seed: int = 5) -> np.ndarray:
-    """Bin weights and, below them, a direction for each topic, by k-means over all texts.
-
-    There are fewer topics if there are fewer different texts.
-    """
-    stored = _stored_bins(docs)
-    held = _summed(stored, WORD_BINS + 1, lambda batch: np.append(np.bincount(
-        np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16), minlength=WORD_BINS), batch.num_rows))
+def _fit_topics(stored: DataFrame, seed: int) -> np.ndarray:
+    held = _summed(stored.select("bins", "counts"), WORD_BINS + 1, lambda bins, _: np.append(
+        np.bincount(np.frombuffer(b"".join(bins), np.uint16), minlength=WORD_BINS), len(bins)))
     if not held[-1]:
         return np.ones((TOPICS + 1, WORD_BINS))
     rarity = np.log((held[-1] + 1) / (held[:-1] + 1)) + 0.01
+
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _points(batch.column(0).to_pylist(), batch.column(1).to_pylist(), rarity)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["bins", "point"])
+
+    points = saved(stored.select("bins", "counts").mapInArrow(scaled, "bins binary, point binary"), "points")
     centres = np.zeros((0, WORD_BINS))
-    while len(centres) < TOPICS and (new := _next_centre(stored, rarity, centres, seed + len(centres))) is not None:
+    while len(centres) < TOPICS and (new := _next_centre(points, centres, seed + len(centres))) is not None:
         centres = np.concatenate([centres, new[None]])
 
-    def sums(batch: pa.RecordBatch) -> np.ndarray:
-        bins, values, starts = _points(batch, rarity)
-        nearest = np.add.reduceat(centres.T[bins] * values[:, None], starts).argmax(1)
-        return np.bincount(np.repeat(nearest, np.diff([*starts, len(bins)])) * WORD_BINS + bins, values, centres.size)
+    def sums(bins: list[bytes], values: list[bytes]) -> np.ndarray:
+        total = np.zeros(centres.shape)
+        for matrix in _matrices(bins, values):
+            nearest = (matrix @ centres.T).argmax(1)
+            total += (nearest == np.arange(len(centres))[:, None]).astype(float) @ matrix
+        return total.ravel()
 
     for _ in range(20):
-        found = _summed(stored, centres.size, sums).reshape(centres.shape)
+        found = _summed(points, centres.size, sums).reshape(centres.shape)
         lengths = np.linalg.norm(found, axis=1, keepdims=True)
-        before, centres = centres, np.where(lengths > 0, found / np.maximum(lengths, 1e-9), centres)
+        before, centres = centres, np.where(lengths > 0, np.rint(found / np.maximum(lengths, 1e-9) * STEPS) / STEPS, centres)
         if np.array_equal(before, centres):
             break
     return np.concatenate([rarity[None], centres])
 
 
+def learn_topics(docs: DataFrame, seed: int = 5) -> np.ndarray:
+    """Bin weights and, below them, a direction for each topic, by k-means over all texts.
+
+    There are fewer topics if there are fewer different texts.
+    """
+    return _fit_topics(_stored_bins(docs), seed)
+
+
 def with_topics(docs: DataFrame, topics: np.ndarray) -> DataFrame:
     """``doc_id``, ``text``, ``lang``, ``source``, ``topic`` and ``n_words`` of whole texts."""
-    directions = (topics[1:] * topics[0]).T
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, sizes = [], []
-            for text in batch.column("text"):
-                codes = word_codes(text_bytes(text.as_py()))
-                found.append(int((_word_bins(codes) @ directions).argmax()))
-                sizes.append(len(codes))
+            bins, counts, sizes = _counted(batch.column("text"))
+            found = _nearest(bins, _points(bins, counts, topics[0]), topics[1:])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.int32()), pa.array(sizes, pa.int64())],
                                              [*batch.schema.names, "topic", "n_words"])
 
@@ -143,6 +177,20 @@ def with_topics(docs: DataFrame, topics: np.ndarray) -> DataFrame:
     return columns.mapInArrow(rows, "doc_id long, text string, lang string, source string, topic int, n_words long")
 
 
+def _cells(stored: DataFrame, topics: np.ndarray) -> DataFrame:
+    """The words of every source, language and topic."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins, counts = batch.column("bins").to_pylist(), batch.column("counts").to_pylist()
+            found = _nearest(bins, _points(bins, counts, topics[0]), topics[1:])
+            yield pa.RecordBatch.from_arrays([batch.column("source_group"), batch.column("lang_group"), pa.array(found, pa.int32()),
+                                              batch.column("n_words")], [*AXES, "words"])
+
+    found = stored.mapInArrow(rows, "source_group string, lang_group string, topic int, words long")
+    return saved(found.groupBy(*AXES).agg(F.sum("words").alias("words")), "cells")
+
+
 def fit_marginals(words: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray], rounds: int = 200) -> np.ndarray:
     """Scale cells of a table until each axis sums to its target shares: the new share of every cell.
 
@@ -262,10 +310,9 @@ def mix(docs: DataFrame, kept: float = 0.5, evenness: float = 0.7,
     Documents without words weigh nothing and go. An empty table gives an empty
     result; other columns are ignored.
     """
-    found = with_topics(docs, learn_topics(docs))
-    for axis in ("source", "lang"):
-        found = found.withColumn(f"{axis}_group", F.coalesce(axis, F.lit("")))
-    cells = saved(found.groupBy(*AXES).agg(F.sum("n_words").alias("words")).where("words > 0"), "cells")
+    stored = _stored_bins(docs)
+    topics = _fit_topics(stored, seed=5)
+    cells, found = _cells(stored, topics), _grouped(with_topics(docs, topics))
     count = cells.count()
     if not count:
         return found.where("false").select("doc_id", "text", "lang", "source", "topic", "n_words",
