@@ -35,12 +35,12 @@ def fingerprint(text: str | None, shingle: int, seed: int = 42) -> int:
 
 
 def fingerprint_rows(shingle: int):
-    """Batches of (doc_id, text) to (doc_id, fingerprint)."""
+    """Batches with a text in the last column to the same with its ``fingerprint`` instead."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(1)]
+            prints = [fingerprint(t.as_py(), shingle) for t in batch.column(-1)]
             values = np.array(prints, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values)], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(values)], [*batch.schema.names[:-1], "fingerprint"])
 
     return rows

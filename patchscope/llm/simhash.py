@@ -65,19 +65,32 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, distance: int = 4) -> Data
     prints = saved(docs.select("doc_id", "text").mapInArrow(fingerprint_rows(shingle), "doc_id long, fingerprint long"),
                    "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = components(linked_fingerprints(distinct.select("fingerprint"), distance))
-    grouped = distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "fingerprint"))
+    grouped = _with_component(distinct, distance)
     ids = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
     labels = grouped.join(ids, "component").select("fingerprint", "component_id")
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _with_component(distinct: DataFrame, distance: int) -> DataFrame:
+    """Distinct fingerprints with the smallest one reachable over links as ``component``."""
+    groups = components(linked_fingerprints(distinct.select("fingerprint"), distance))
+    return distinct.join(groups, F.col("fingerprint") == F.col("node"), "left").withColumn(
+        "component", F.coalesce("component", "fingerprint"))
+
+
 def drop_simhash_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
-    """One document of each group: that with the smallest ``doc_id``, whole and with all its columns.
+    """One document of each group, whole and with all its columns: that with the smallest ``doc_id``.
 
-    Of rows that share this id, one stays. Documents without an id all stay.
+    Documents without an id come last. Of different texts that share the
+    smallest id of a group one stays, the same at every run, and the others are
+    judged in their own groups. Repeated rows are one document. Null and empty
+    texts are copies of each other. Any column names will do.
     """
-    groups = simhash_groups(docs, shingle, distance).where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(groups, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    key = F.xxhash64("doc_id", "text")
+    prints = saved(docs.select("doc_id", key.alias("row_key"), "text").mapInArrow(
+        fingerprint_rows(shingle), "doc_id long, row_key long, fingerprint long"), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key"))
+    grouped = _with_component(prints.groupBy("fingerprint").agg(first.alias("first")), distance)
+    kept = grouped.groupBy("component").agg(F.min("first").alias("first")).select("first.row_key")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("row_key")).join(kept, "row_key", "left_semi")
+    return rows.dropDuplicates(["row_key"]).select("row.*")

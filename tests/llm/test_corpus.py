@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from patchscope.llm.components import components
@@ -101,6 +104,14 @@ def test_simhash_groups(spark, docs, rows):
     assert {4, 5} & {r.doc_id for r in kept.collect()} == {4}
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    one, two, three = (_words(i, 60) for i in range(3))
+    rows = [(1, one), (2, one), (2, two), (2, two), (None, one), (None, three), (None, three), (3, None), (None, "")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, row_key string")
+    kept = drop_simhash_duplicates(docs)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, one), (2, two), (None, three), (3, None)], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.node, r.component) for r in components(links).collect()} == {(i, 0) for i in range(41)}
@@ -128,6 +139,37 @@ def test_leaks_with_replaced_words(spark):
     assert {r.doc_id for r in drop_leaks(docs, items).collect()} == {2, 3, 5}
 
 
+def _most_agreeing(text, item, stretch=13):
+    """Brute force: lay the item over the text at every shift and count equal words in every stretch."""
+    words, item = ([w for w in re.split(r"[\W_]+", (t or "").lower()) if w] for t in (text, item))
+    length = min(stretch, len(item))
+    best = max((sum(0 <= i + s < len(words) and words[i + s] == item[i] for i in range(at, at + length))
+                for s in range(-len(item), len(words)) for at in range(len(item) - length + 1)), default=0)
+    return best, best >= math.ceil(length * 0.8)
+
+
+def test_leaks_match_brute_force(spark):
+    draw = random.Random(4)
+    items = [(n, " ".join(f"i{n}w{k}" for k in range(n))) for n in (5, 6, 7, 8, 10, 12, 13, 20)] + [(99, None)]
+    docs = []
+    for i in range(240):
+        n, item = items[i % 8]
+        words = item.split()
+        for _ in range(draw.randrange(4)):
+            words[draw.randrange(len(words))] = "other"
+        docs.append((i // 2, f"{_words(i, 5)}. {' '.join(words).upper()}, {_words(i + 1, 5)}", "clash", 1))
+    docs += [docs[0], (None, docs[5][1], "clash", 1), (1, None, None, None)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, text_key string, _id int")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.agreeing) for r in find_leaks(table, benchmark).collect()}
+    want = {(d[0], n, _most_agreeing(d[1], t)[0]) for d in docs for n, t in items if t and n > 5 and _most_agreeing(d[1], t)[1]}
+    assert found == want and {n for _, n, _ in found} == {6, 7, 8, 10, 12, 13, 20}
+    left = drop_leaks(table, benchmark)
+    assert left.columns == table.columns
+    leaking = lambda text: any(t and n > 5 and _most_agreeing(text, t)[1] for n, t in items)
+    assert sorted(map(str, left.collect())) == sorted(str(Row(**dict(zip(table.columns, d)))) for d in docs if not leaking(d[1]))
+
+
 def test_main_text():
     page = ('<body class="has-sidebar"><header><h1>Site</h1></header><nav>a b</nav><div id="content"><h2>Short</h2><p>Some words '
             'in a first paragraph &amp; <i>in</i>line.<div class="notice">Look here</div><p>More words.</div>'
