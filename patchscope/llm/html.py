@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Pages that the tag weights are learned from, taken in hash order.
-TRAINING_PAGES = 4000
 #: What a tag costs, in words, if it never stands in main text.
 TAG_COST = 6.0
 #: Before any sighting, half of a tag's uses are taken to be in main text; this counts as so many sightings.
 PRIOR = 5.0
 
+#: What follows a tag's name. An open quote or tag runs to the end of the page, so nothing is ever read twice.
+_REST = r"""(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z)|[^'">])*+"""
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|iframe|svg|title)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|template|noscript|iframe|svg|title)\b{_REST}(?:>|\Z).*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_REST})(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 #: Elements without an end tag.
@@ -41,6 +43,9 @@ ASIDE_WORDS = frozenset(
     "banner cookie cookies consent alert ad ads advert adverts advertisement advertising sponsor sponsored promo promotion form "
     "newsletter subscribe signup login search comment comments reply replies respond disqus share sharing social related "
     "recommended pagination pager popup modal toolbar".split())
+#: Words behind the one that says what a thing is: a "comment-list" holds comments, but a "form-factor" is no form.
+HOLDERS = frozenset("area bar block bottom box center container content group inner item items left link links list main outer "
+                    "panel right section text title top widget wrap wrapper".split())
 #: Words before the last one that turn it round: "no-sidebar" is no sidebar.
 NEGATIONS = frozenset("no has with without".split())
 ARTICLE = frozenset("article main".split())
@@ -67,8 +72,10 @@ def _is_aside(name: str, attributes: str) -> bool:
         return False
     for value in NAMES.findall(attributes):
         for label in "".join(value).lower().split():
-            words = re.split(r"[^a-z]+", re.sub(r"\d+$", "", label))
-            if not NEGATIONS & set(words[:-1]) and ASIDE_WORDS & set(words):
+            words = [w for w in re.split(r"[^a-z]+", label) if w]
+            while len(words) > 1 and words[-1] in HOLDERS:
+                words.pop()
+            if words and words[-1] in ASIDE_WORDS and not NEGATIONS & set(words[:-1]):
                 return True
     return name in ASIDE
 
@@ -81,12 +88,14 @@ def parse(page: str) -> tuple[list[Piece], list[Span], list[Span]]:
     """
     pieces: list[Piece] = []
     open_: list[tuple[str, int, bool]] = []
+    names: Counter = Counter()  # of open elements
     articles: list[Span] = []
     asides: list[Span] = []
 
     def close(count: int) -> None:
         while len(open_) > count:
             name, start, aside = open_.pop()
+            names[name] -= 1
             if aside:
                 asides.append(Span(start, len(pieces), name))
             elif name in ARTICLE:
@@ -103,34 +112,42 @@ def parse(page: str) -> tuple[list[Piece], list[Span], list[Span]]:
         name = name.lower()
         if slash:
             pieces.append(Piece("/" + name, ""))
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] == name:
-                    close(i)
-                    break
+            if names[name]:
+                start = len(open_) - 1
+                while open_[start][0] != name:
+                    start -= 1
+                close(start)
             continue
         if open_ and open_[-1][0] in CLOSES.get(name, ()):
             close(len(open_) - 1)
         aside = _is_aside(name, attributes)
         pieces.append(Piece(name, ""))
-        if name not in VOID and name != "p" and not attributes.endswith("/"):
-            open_.append((name, len(pieces) - 1, aside))
-        elif aside and name == "p":
+        if name not in VOID and not attributes.endswith("/") if name != "p" else aside:
             open_.append((name, len(pieces) - 1, aside))
+            names[name] += 1
     if at < len(page):
         pieces.append(Piece("", page[at:]))
     close(0)
-    inside = lambda a, b: b.start <= a.start and a.stop <= b.stop
-    asides = [s for s in asides if not any(inside(a, s) for a in articles)
-              and not (s.tag == "header" and any(inside(s, a) for a in articles))]
-    articles = [a for a in articles if not any(inside(a, s) for s in asides)]
-    return pieces, articles, asides
+    # Elements nest, so one lies inside another if it starts there.
+    within = _covered(articles, len(pieces))
+    first = sorted(a.start for a in articles)
+    holds = lambda s: bisect_left(first, s.stop) > bisect_left(first, s.start)
+    asides = [s for s in asides if not holds(s) and not (s.tag == "header" and within[s.start])]
+    hidden = _covered(asides, len(pieces))
+    return pieces, [a for a in articles if not hidden[a.start]], asides
+
+
+def _covered(spans: list[Span], size: int) -> list[bool]:
+    """Which of so many pieces lie in one of the spans."""
+    steps = [0] * (size + 1)
+    for span in spans:
+        steps[span.start] += 1
+        steps[span.stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
 
 
 def _kept(pieces: list[Piece], asides: list[Span]) -> list[bool]:
-    kept = [True] * len(pieces)
-    for span in asides:
-        kept[span.start : span.stop] = [False] * (span.stop - span.start)
-    return kept
+    return [not hidden for hidden in _covered(asides, len(pieces))]
 
 
 def tag_weight(tag: str, weights: dict[str, float]) -> float:
@@ -141,8 +158,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The main text of a page: blocks joined by a space, white space inside them as one space.
 
     Words score 1 each and tags their weight (0 or less); the stretch with the
-    highest sum is found in one scan. If it meets an article element, the text
-    is that element's.
+    highest sum is found in one scan. If it meets article elements, the text is
+    theirs, each from its start to its end.
     """
     pieces, articles, asides = parse(page or "")
     kept = _kept(pieces, asides)
@@ -157,19 +174,16 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
             total, start = 0.0, i + 1
     _, start, stop = best
     met = [a for a in articles if a.start < stop and start < a.stop]
-    if met:
-        words = lambda a: sum(len(p.text.split()) for p, k in zip(pieces[a.start : a.stop], kept[a.start : a.stop]) if k)
-        start, stop, _ = max(met, key=lambda a: (words(a), a.stop - a.start))
+    inside = _covered(met or [Span(start, stop, "")], len(pieces))
     parts = [html.unescape(p.text) if not p.tag else "" if p.tag.lstrip("/") in INLINE else " "
-             for p, k in zip(pieces[start:stop], kept[start:stop]) if k]
+             for p, k, i in zip(pieces, kept, inside) if k and i]
     return " ".join("".join(parts).split())
 
 
 def tag_weights(pages: DataFrame) -> dict[str, float]:
     """What each tag scores, learned from pages whose author marked the main text.
 
-    These are pages with an ``article`` or ``main`` element, out of the first
-    ``TRAINING_PAGES`` in the hash order of their ids. A tag scores 0 if it stands only
+    These are all pages with an ``article`` or ``main`` element. A tag scores 0 if it stands only
     inside of such elements, and ``-TAG_COST`` if it never does; asides don't
     count. Only tags that five pages have are learned, so that the result is
     bounded by the vocabulary of HTML.
@@ -185,17 +199,13 @@ def tag_weights(pages: DataFrame) -> dict[str, float]:
                 tags = [p.tag if k else "" for p, k in zip(pieces, _kept(pieces, asides))]
                 everywhere.update(tags)
                 seen.update(set(tags))
-                for start, stop in {(a.start, a.stop) for a in articles if not any(
-                        b != a and b.start <= a.start and a.stop <= b.stop for b in articles)}:
-                    inside.update(tags[start:stop])
+                inside.update(t for t, i in zip(tags, _covered(articles, len(tags))) if i)
             names = [t for t in everywhere if t]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(names, pa.string()), *(pa.array([c[t] for t in names], pa.int64()) for c in (inside, everywhere, seen))],
                 ["tag", "inside", "everywhere", "seen"])
 
-    turn = F.xxhash64("page_id")
-    last = pages.select(turn.alias("turn")).orderBy("turn").limit(TRAINING_PAGES).agg(F.max("turn")).first()[0]
-    counts = (pages.where((turn <= F.lit(last)) & F.col("html").isNotNull()).select("html").mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
+    counts = (pages.where("html is not null").select("html").mapInArrow(rows, "tag string, inside long, everywhere long, seen long").groupBy("tag")
               .agg(*(F.sum(c).alias(c) for c in ("inside", "everywhere", "seen"))).where("seen >= 5").collect())
     prior = {r.tag: tag_weight(r.tag, {}) / -TAG_COST * PRIOR for r in counts}  # sightings outside of main text
     return {r.tag: -TAG_COST * (r.everywhere - r.inside + prior[r.tag]) / (r.everywhere + PRIOR) for r in counts}

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -178,6 +179,19 @@ def test_main_text():
     assert main_text(None, {}) == main_text("<nav>only a menu</nav>", {}) == ""
 
 
+def test_all_articles_and_whole_class_names():
+    page = ('<nav>menu</nav><article><p class="form-factor">One phone.</p><p>More of it.</p></article><article>The second one has some words too.'
+            '<div class="comment-list">So true!</div></article><div class="site-header-wrapper">Site</div>')
+    assert main_text(page, {}) == "One phone. More of it. The second one has some words too."
+
+
+@pytest.mark.parametrize("broken", ["<p ", "<p a='", "<p a=\"", "<!", "<div>", "<div></b>", "<article><nav>", "<script", "<!--", "</"])
+def test_broken_markup_takes_linear_time(broken):
+    start = time.process_time()
+    main_text("Words. " + broken * (300_000 // len(broken)), {})
+    assert time.process_time() - start < 5
+
+
 def test_pages_without_html(spark):
     rows = [(1, "u", None), (None, None, "<article><p>Two words</article>"), (3, "u", "")]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
