@@ -182,7 +182,7 @@ def test_main_text():
 def test_all_articles_and_whole_class_names():
     page = ('<nav>menu</nav><article><p class="form-factor">One phone.</p><p>More of it.</p></article><article>The second one has some words too.'
             '<div class="comment-list">So true!</div></article><div class="site-header-wrapper">Site</div>')
-    assert main_text(page, {}) == "One phone. More of it. The second one has some words too."
+    assert main_text(page, {"article": 0.0, "/article": 0.0}) == "One phone. More of it. The second one has some words too."
 
 
 @pytest.mark.parametrize("broken", ["<p ", "<p a='", "<p a=\"", "<!", "<div>", "<div></b>", "<article><nav>", "<script", "<!--", "</"])
