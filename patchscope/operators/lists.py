@@ -31,3 +31,9 @@ def paginate(df: DataFrame, order: list[Column | str], page: int = 1, per_page:
 def number_all(df: DataFrame, order: list[Column | str]) -> DataFrame:
     """The whole list with a 1-based position, numbered without a single-task window."""
     return row_numbers(df, order, name="position")
+
+
+def facet_values(df: DataFrame, facets: dict[str, str]) -> DataFrame:
+    """The distinct non-blank values of several columns in one pass: ``facet`` and ``value``, columns named by facet."""
+    values = F.array(*[F.struct(F.lit(name).alias("facet"), F.col(c).cast("string").alias("value")) for name, c in facets.items()])
+    return df.select(F.explode(values).alias("f")).select("f.*").where("value <> ''").distinct()

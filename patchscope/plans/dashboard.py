@@ -193,19 +193,24 @@ def headline_counts(spark, data_dir, client=None):
 def cmdb_filtered_summary(spark, data_dir, client=None, db_type=None, status=None, environment=None, search=None):
     """Totals and breakdowns over the whole filtered, inventory-joined list (no row cap)."""
     rows = filtered_cmdb_list(spark, data_dir, client, db_type, status, environment, search)
-    totals = rows.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(R.is_active_status("status")).cast("bigint").alias("active"),
-        F.count_distinct(F.when(F.col("db_type") != "", F.col("db_type"))).alias("types"),
-        F.count_distinct(F.when(F.col("environment") != "", F.col("environment"))).alias("environments"))
-    long_totals = totals.select(F.explode(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.lit("").alias("value"), F.col(m).cast("bigint").alias("cnt"))
-        for m in ("total", "active", "types", "environments")])).alias("t")).select("t.*")
-    by_type = (rows.where(F.col("db_type") != "").groupBy("db_type").agg(F.count(F.lit(1)).alias("cnt"))
-               .select(F.lit("type").alias("metric"), F.col("db_type").alias("value"), "cnt"))
-    by_env = (rows.where(F.col("environment") != "").groupBy("environment").agg(F.count(F.lit(1)).alias("cnt"))
-              .select(F.lit("environment").alias("metric"), F.col("environment").alias("value"), "cnt"))
-    return long_totals.unionByName(by_type).unionByName(by_env)
+
+    def entry(metric, value, cnt):
+        return F.struct(F.lit(metric).alias("metric"), value.alias("value"), cnt.cast("bigint").alias("cnt"))
+
+    def counted(df, *entries):
+        return df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").groupBy("metric", "value").agg(F.sum("cnt").alias("cnt"))
+
+    none, one = F.lit(""), F.lit(1)
+    # One pass over the list counts all; the totals are there even for an empty list.
+    counts = counted(rows, entry("total", none, one), entry("active", none, F.coalesce(R.is_active_status("status"), F.lit(False)).cast("int")),
+                     entry("type", F.col("db_type"), one), entry("environment", F.col("environment"), one))
+    counts = counts.where(F.col("metric").isin("total", "active") | (F.col("value") != ""))
+    zeros = spark.range(1).select(F.explode(F.array(*[entry(m, none, F.lit(0)) for m in ("total", "active", "types", "environments")])).alias("e"))
+    # Every type and environment adds one to their number.
+    kind = F.when(F.col("metric") == "type", "types").when(F.col("metric") == "environment", "environments")
+    itself, number = F.struct("metric", "value", "cnt"), F.struct(kind.alias("metric"), none.alias("value"), one.cast("bigint").alias("cnt"))
+    return (counts.unionByName(zeros.select("e.*")).select(F.explode(F.array(itself, number)).alias("e")).select("e.*")
+            .where("metric is not null").groupBy("metric", "value").agg(F.sum("cnt").alias("cnt")))
 
 
 # --- audit ----------------------------------------------------------------------------

@@ -134,7 +134,8 @@ def approx_vulnerable_host_count(spark, data_dir, client=None, squad=None, rsd=0
     not depend on how the input is partitioned; a relative standard deviation
     of 1% keeps the estimate well inside 5% of the exact count.
     """
-    f = findings(spark, data_dir, client, squad)
+    counts = sc.detection_counts(_scans(spark, data_dir))  # a host and qid once, however often it was reported
+    f = fd.filter_squad(fd.findings(counts, catalog(spark, data_dir), hosts(spark, data_dir, client)), squad)
     return f.agg(F.approx_count_distinct("host_key", rsd).cast("double").alias("hosts_estimate"))
 
 

@@ -11,7 +11,7 @@ from patchscope.operators import cmdb as cm
 from patchscope.operators import hosts as hs
 from patchscope.operators import servers as sv
 from patchscope.operators import sheets as sh
-from patchscope.operators.lists import number_all, paginate
+from patchscope.operators.lists import facet_values, number_all, paginate
 from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
@@ -279,34 +279,17 @@ def search_hostnames(spark, data_dir, term="db", limit=15):
 def inventory_facets(spark, data_dir):
     """Sorted distinct filter values of servers, changes and the older CMDB."""
     from patchscope.plans.changes import changes
-    srv, chg, old = servers(spark, data_dir), changes(spark, data_dir), old_cmdb(spark, data_dir)
-
-    def facet(df, col, name, sort_key=None):
-        return df.select(F.lit(name).alias("facet"), F.col(col).cast("string").alias("value"),
-                         (sort_key if sort_key is not None else F.lit(None).cast("bigint")).alias("_n"))
-
-    parts = [facet(srv, "environment", "server_environment"), facet(srv, "psu_version", "server_psu"),
-             facet(chg, "status", "change_status"), facet(chg, "assigned_to", "change_assignee"),
-             facet(chg, "year", "change_year", F.col("year").cast("bigint")),
-             facet(old, "environment", "cmdb_environment"), facet(old, "db_type", "cmdb_type")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return (out.where(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
-            .orderBy("facet", "_n", "value").select("facet", "value"))
+    found = (facet_values(servers(spark, data_dir), {"server_environment": "environment", "server_psu": "psu_version"})
+             .union(facet_values(changes(spark, data_dir), {"change_status": "status", "change_assignee": "assigned_to", "change_year": "year"}))
+             .union(facet_values(old_cmdb(spark, data_dir), {"cmdb_environment": "environment", "cmdb_type": "db_type"})))
+    year = F.when(F.col("facet") == "change_year", F.col("value").cast("bigint"))
+    return found.orderBy("facet", year, "value")
 
 
 def cmdb_facets(spark, data_dir):
     """Sorted distinct tenant, type, status and environment values."""
-    full = full_cmdb(spark, data_dir)
-    parts = [full.select(F.lit("client").alias("facet"), F.col("client").alias("value"))
-             .where(F.col("value").isNotNull())]
-    for c in ("db_type", "status", "environment"):
-        parts.append(full.select(F.lit(c).alias("facet"), F.col(c).alias("value")).where(F.col("value") != ""))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct().orderBy("facet", "value")
+    names = ("client", "db_type", "status", "environment")
+    return facet_values(full_cmdb(spark, data_dir), {c: c for c in names}).orderBy("facet", "value")
 
 
 
