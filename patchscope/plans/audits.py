@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from patchscope.operators import scans as sc
 from patchscope.operators import sheets as sh
-from patchscope.plans import findings as pf
 from patchscope.plans import inventory as pinv
 from patchscope.plans import sql_parts as _q
 from patchscope.session import work_dir
