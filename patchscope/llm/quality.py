@@ -1,12 +1,15 @@
 """Quality classifier by co-training: one model reads texts, one reads metadata, and each teaches the other.
 
+What they teach comes from all documents without a known label: these are scored
+anew in every round, in parallel, from features that are computed once.
+
 Toxic documents are often well written otherwise, so a model of their own finds them.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,15 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patchscope.llm.logistic import chance, fit_logistic
+from patchscope.llm.storage import saved
 from patchscope.llm.tokens import text_bytes, word_codes
 from patchscope.llm.toxicity import ToxicWords, distinct_words, learn_toxic_words
 
-#: Documents that the models are fitted on, taken in hash order: with a label, and without one.
+#: Labelled documents that the models are fitted on, taken in hash order.
 LABELLED_ROWS = 8000
-POOL_ROWS = 4000
 ROUNDS = 3
-#: In a round, each model labels this share of the pool for the other: what it is surest of, in either class.
-TAUGHT_SHARE = 0.1
+#: In a round, each model is sure of this share of all other documents, in either class together.
+SURE_SHARE = 0.1
+#: Of these, spread evenly over them, it teaches the other model about this many.
+LESSONS = 1000
+#: Chances are counted in this many steps to find the share.
+STEPS = 1000
 TEXT_SIZE = 512
 META_SIZE = 64
 
@@ -63,31 +70,87 @@ class Model(NamedTuple):
         return chance(np.stack([text @ self.text[1:] + self.text[0], meta @ self.meta[1:] + self.meta[0]], 1), self.combined)
 
 
-def co_train(text: np.ndarray, meta: np.ndarray, good: np.ndarray) -> Model | None:
-    """Fit both views; ``good`` is 1, 0, or -1 where unknown. None unless both classes have ten documents or more.
+def _views(batch: pa.RecordBatch) -> list[np.ndarray]:
+    """Both views of a batch of saved features."""
+    return [np.frombuffer(b"".join(batch.column(n).to_pylist()), np.float16).reshape(batch.num_rows, -1).astype(np.float32)
+            for n in ("text", "meta")]
+
+
+def _steps(view: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.minimum(chance(view, weights) * STEPS, STEPS - 1).astype(np.int64)
+
+
+def _reach(counts: np.ndarray, rows: float) -> tuple[int, int]:
+    """The first step by which so many rows are reached, and the rows up to it."""
+    sums = np.cumsum(counts)
+    at = min(int(np.searchsorted(sums, rows)), len(sums) - 1)
+    return at, int(sums[at])
 
-    Every fourth labelled document is held out to calibrate and weigh the views.
+
+def lessons(others: DataFrame, weights: list[np.ndarray], rate: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each view, features and labels of documents that the other view is surest of, ``rate`` of them good.
+
+    ``others`` has the saved features of every document without a known label.
+    Equal documents give one lesson.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, STEPS), np.int64)
+        for batch in batches:
+            for k, view in enumerate(_views(batch)):
+                counts[k] += np.bincount(_steps(view, weights[k]), minlength=STEPS)
+        view, step = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(view), pa.array(step), pa.array(counts[view, step])], ["view", "step", "n"])
+
+    counts = np.zeros((2, STEPS), np.int64)
+    found = others.mapInArrow(counted, "view long, step long, n long").groupBy("view", "step").agg(F.sum("n").alias("n"))
+    for view, step, n in found.collect():  # a row for each step at most
+        counts[view, step] = n
+    total = counts[0].sum()
+    if not total:
+        return [(np.zeros((0, len(w) - 1)), np.zeros(0)) for w in weights]
+    half = STEPS // 2  # nothing that looks good is taught as bad, however few bad documents there are
+    bad = [_reach(c[:half], SURE_SHARE * (1 - rate) * total) for c in counts]
+    good = [_reach(c[::-1][:half], SURE_SHARE * rate * total) for c in counts]
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            views, turn = _views(batch), batch.column("turn").to_numpy()
+            draw = turn.view(np.uint64) / 2.0**64
+            for teacher, learner in ((0, 1), (1, 0)):
+                step = _steps(views[teacher], weights[teacher])
+                is_bad = (step <= bad[teacher][0]) & (draw * bad[teacher][1] < LESSONS * (1 - rate))
+                is_good = (step >= STEPS - 1 - good[teacher][0]) & (draw * good[teacher][1] < LESSONS * rate)
+                at = np.flatnonzero(is_bad != is_good)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), learner)), pa.array(turn[at]), pa.array(is_good[at].astype(np.int64)),
+                     batch.column(("text", "meta")[learner]).take(pa.array(at))], ["learner", "turn", "good", "view"])
+
+    taught = (others.mapInArrow(chosen, "learner long, turn long, good long, view binary")
+              .dropDuplicates(["learner", "turn"]).toPandas().sort_values("turn"))
+    out = []
+    for learner, w in enumerate(weights):
+        rows = taught[taught["learner"] == learner]
+        view = np.frombuffer(b"".join(rows["view"]), np.float16).reshape(len(rows), len(w) - 1)
+        out.append((view.astype(np.float64), rows["good"].to_numpy(np.float64)))
+    return out
+
+
+def co_train(text: np.ndarray, meta: np.ndarray, good: np.ndarray, others: Callable[[], DataFrame]) -> Model | None:
+    """Fit both views on labelled documents (``good`` is 1 or 0) and on what they teach each other about ``others``.
+
+    None unless both classes have ten documents or more. Every fourth labelled
+    document is held out to calibrate and weigh the views.
     """
-    known = np.flatnonzero(good >= 0)
     if min((good == 0).sum(), (good == 1).sum()) < 10:
         return None
-    held, train = known[::4], np.setdiff1d(known, known[::4])
-    pool = np.flatnonzero(good < 0)
-    views = (text.astype(np.float64), meta.astype(np.float64))
-    rows, labels = [train, train], [good[train].astype(float)] * 2
-    taught = max(1, int(len(pool) * TAUGHT_SHARE)) if len(pool) else 0
-    rate = good[train].mean()
-    for turn in range(ROUNDS + 1):
-        weights = [fit_logistic(view[r], y) for view, r, y in zip(views, rows, labels)]
-        if turn == ROUNDS or not taught:
-            break
-        sure = [pool[np.argsort(chance(view[pool], w))] for view, w in zip(views, weights)]
-        count = taught * (turn + 1)
-        bad = int(count * (1 - rate))
-        for learner, order in ((0, sure[1]), (1, sure[0])):  # each learns what the other is sure of
-            lessons = np.concatenate([order[:bad], order[len(order) - (count - bad) :]])
-            rows[learner] = np.concatenate([train, lessons])
-            labels[learner] = np.concatenate([good[train], np.zeros(bad), np.ones(count - bad)])
+    held = np.arange(len(good)) % 4 == 0
+    views, known = (text.astype(np.float64), meta.astype(np.float64)), good[~held].astype(float)
+    weights, table = [fit_logistic(view[~held], known) for view in views], others()
+    for _ in range(ROUNDS):
+        taught = lessons(table, weights, known.mean())
+        weights = [fit_logistic(np.concatenate([view[~held], more]), np.concatenate([known, labels]))
+                   for view, (more, labels) in zip(views, taught)]
     logits = np.stack([view[held] @ w[1:] + w[0] for view, w in zip(views, weights)], 1)
     return Model(*weights, fit_logistic(logits, good[held].astype(float), penalty=1e-3))
 
@@ -106,41 +169,49 @@ class Judge(NamedTuple):
         return min(found, 1 - self.toxic.chance(distinct_words(text))) if self.toxic else found
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame) -> Judge | None:
-    """Fit on at most ``LABELLED_ROWS`` labelled and ``POOL_ROWS`` other documents; None if nothing can be learned."""
+def _features(docs: DataFrame, words: bool) -> DataFrame:
+    """Both views of every row, the codes of its words if wanted, and all its columns after ``text``, ``lang`` and ``source``."""
+    extra = docs.columns[3:]
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             views = [[], [], []]
-            for text, lang, source, toxic in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            for text, lang, source in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 data = text_bytes(text)
-                views[0].append(text_features(data).tobytes())
-                views[1].append(meta_features(data, lang, source).tobytes())
-                views[2].append(distinct_words(text).tobytes() if toxic >= 0 else b"")
+                views[0].append(text_features(data).astype(np.float16).tobytes())
+                views[1].append(meta_features(data, lang, source).astype(np.float16).tobytes())
+                views[2].append(distinct_words(text).tobytes() if words else b"")
             yield pa.RecordBatch.from_arrays([*(pa.array(v, pa.binary()) for v in views), *batch.columns[3:]],
-                                             ["text", "meta", "words", "toxic", "good", "turn"])
+                                             ["text", "meta", "words", *extra])
+
+    kinds = dict(docs.dtypes)
+    return docs.mapInArrow(rows, ", ".join(["text binary, meta binary, words binary", *(f"{c} {kinds[c]}" for c in extra)]))
 
-    turn = F.xxhash64("doc_id").alias("turn")
+
+def fit_quality(docs: DataFrame, labels: DataFrame) -> Judge | None:
+    """Fit on at most ``LABELLED_ROWS`` labelled documents and on all others; None if nothing can be learned."""
     toxic = F.col("toxic") if "toxic" in labels.columns else F.lit(None)
     unknown = F.lit(-1)
-    known = (labels.select("doc_id", "quality", toxic.alias("toxic"))
-             .where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id")
-             .agg(F.coalesce(F.min("quality").cast("int"), unknown).alias("good"),
-                  F.coalesce(F.max("toxic").cast("int"), unknown).alias("toxic"))
-             .select("doc_id", "good", "toxic", turn).orderBy("turn").limit(LABELLED_ROWS))
-    pool = (docs.where("doc_id is not null").select("doc_id", unknown.alias("good"), unknown.alias("toxic"), turn)
-            .orderBy("turn").limit(POOL_ROWS))
-    chosen = known.union(pool).groupBy("doc_id", "turn").agg(  # bounded, so it can be sent
-        F.max("good").alias("good"), F.max("toxic").alias("toxic"))
-    sample = docs.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string")).join(
-        F.broadcast(chosen), "doc_id").select("text", "lang", "source", "toxic", "good", "turn")
-    found = sample.mapInArrow(rows, "text binary, meta binary, words binary, toxic int, good int, turn long").toPandas().sort_values(
-        "turn", kind="stable")
+    chosen = (labels.select("doc_id", "quality", toxic.alias("toxic"))
+              .where("doc_id is not null and (quality is not null or toxic is not null)").groupBy("doc_id")
+              .agg(F.coalesce(F.min("quality").cast("int"), unknown).alias("good"),
+                   F.coalesce(F.max("toxic").cast("int"), unknown).alias("toxic"))
+              .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn").limit(LABELLED_ROWS))  # bounded, so it can be sent
+    inputs = docs.select("doc_id", "text", F.col("lang").cast("string"), F.col("source").cast("string"))
+    found = _features(inputs.join(F.broadcast(chosen), "doc_id").select("text", "lang", "source", "toxic", "good", "turn"),
+                      words=True).toPandas().sort_values("turn", kind="stable")
     if not len(found):
         return None
-    text, meta = (np.frombuffer(b"".join(found[n]), np.float32).reshape(len(found), -1) for n in ("text", "meta"))
-    judged = found[found["toxic"] >= 0]
-    judge = Judge(co_train(text, meta, found["good"].to_numpy()),
+
+    def others() -> DataFrame:
+        rest = inputs.join(F.broadcast(chosen.where("good >= 0").select("doc_id")), "doc_id", "left_anti")
+        rest = rest.select("text", "lang", "source", F.xxhash64("text", "lang", "source").alias("turn"))
+        return saved(_features(rest, words=False).drop("words"), "quality-features")
+
+    judged, graded = found[found["toxic"] >= 0], found[found["good"] >= 0]
+    text, meta = (np.frombuffer(b"".join(graded[n]), np.float16).reshape(len(graded), size)
+                  for n, size in (("text", TEXT_SIZE + 2), ("meta", META_SIZE)))
+    judge = Judge(co_train(text, meta, graded["good"].to_numpy(), others),
                   learn_toxic_words([np.frombuffer(w, np.uint32) for w in judged["words"]], judged["toxic"].to_numpy()))
     return judge if any(judge) else None
 

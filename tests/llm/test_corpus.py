@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from patchscope.llm import quality
 from patchscope.llm.components import components
 from patchscope.llm.decontaminate import drop_leaks, find_leaks
 from patchscope.llm.embeddings import embedding_groups
@@ -230,6 +231,20 @@ def test_quality_on_held_out_documents(spark):
     assert drop_low_quality(docs, labels.limit(0)).count() == 301
 
 
+def test_lessons_come_from_all_documents(spark, monkeypatch):
+    # One document in a hundred is bad; the metadata tells it by its source, and copies count once.
+    views = [(np.eye(3, dtype=np.float16)[i % 3], np.array([9 if i % 100 else -9], np.float16)) for i in range(5000)]
+    rows = [(bytearray(t.tobytes()), bytearray(m.tobytes()), (i * 0x9E3779B97F4A7C15 + 2**63) % 2**64 - 2**63) for i, (t, m) in enumerate(views)]
+    others = spark.createDataFrame(rows + rows[:1] * 3000, "text binary, meta binary, turn long")
+    monkeypatch.setattr(quality, "LESSONS", 400)
+    found = quality.lessons(others, [np.zeros(4), np.array([0.0, 1.0])], 0.9)
+    again = quality.lessons(others.repartition(5), [np.zeros(4), np.array([0.0, 1.0])], 0.9)
+    text, good = found[0]
+    assert text.shape[1] == 3 and 250 < good.sum() < 470 and 0 < (good == 0).sum() <= 50
+    assert all(np.array_equal(a, b) for x, y in zip(found, again) for a, b in zip(x, y))
+    assert [len(y) for _, y in quality.lessons(others.limit(0), [np.zeros(4), np.zeros(2)], 0.5)] == [0, 0]
+
+
 def test_a_few_toxic_words_in_a_long_good_text(spark):
     # The insults and texts are made up for this test.
     insults = ["blockhead", "nitwit", "numbskull", "dimwit", "halfwit", "dunce"]
