@@ -11,13 +11,17 @@ from patchscope.functions.text import clean, equals_optional, search_any
 from patchscope.operators import changes as ch
 from patchscope.operators import hosts as hs
 from patchscope.operators.cmdb import ALL_TENANTS, scope_client
-from patchscope.operators.lists import paginate
+from patchscope.operators.lists import paginate, sort_columns
 from patchscope.plans import sql_parts as _q
 from patchscope.sources.tables import read_table
 
+# Newest start first (as text), then the change key.
+CHANGE_ORDER = ["-start_date", "file", "sheet", "row_no"]
+
+
 def change_order():
-    """Newest start first (as text), then the change key."""
-    return [F.col("start_date").desc(), "file", "sheet", "row_no"]
+    """The sort expressions of ``CHANGE_ORDER``."""
+    return sort_columns(CHANGE_ORDER)
 
 
 def changes(spark: SparkSession, data_dir: str, client: str | None = None,
@@ -117,10 +121,10 @@ def filter_text_search(spark, data_dir, term=""):
 
 
 def list_changes(spark, data_dir, client=None, year=None, month=None, status=None, assigned_to=None,
-                 search=None, page=1, per_page=50):
+                 search=None, page=1, per_page=50, last=None):
     """One page of the scoped, filtered, searched change list, newest start first."""
     df = filtered_changes(spark, data_dir, client, year, month, status, assigned_to, search)
-    return paginate(df, change_order(), page, per_page).select(
+    return paginate(df, CHANGE_ORDER, page, per_page, last).select(
         "position", "file", "sheet", "row_no", "start_date", "title", "total", "pages")
 
 

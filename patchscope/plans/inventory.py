@@ -200,27 +200,27 @@ def filtered_servers(spark, data_dir, environment=None, psu_version=None, search
     return df.where(search_any(["primary_hostname", "standby_hostname", "system_product", "responsible_team"], search))
 
 
-def list_servers(spark, data_dir, environment=None, psu_version=None, search=None, page=1, per_page=50):
+def list_servers(spark, data_dir, environment=None, psu_version=None, search=None, page=1, per_page=50, last=None):
     """One page of the filtered, searched server list."""
     df = filtered_servers(spark, data_dir, environment, psu_version, search)
-    return paginate(df, ["environment", "primary_hostname", "file", "row_no"], page, per_page).select(
+    return paginate(df, ["environment", "primary_hostname", "file", "row_no"], page, per_page, last).select(
         "position", "file", "row_no", "environment", "primary_hostname", "psu_version", "total", "pages")
 
 
-def paginate_servers(spark, data_dir, page=1, per_page=50):
+def paginate_servers(spark, data_dir, page=1, per_page=50, last=None):
     """One page of the whole server list with total and page count."""
     return paginate(servers(spark, data_dir), ["environment", "primary_hostname", "file", "row_no"],
-                    page, per_page).select("position", "file", "row_no", "primary_hostname", "total", "pages")
+                    page, per_page, last).select("position", "file", "row_no", "primary_hostname", "total", "pages")
 
 
-def list_cmdb(spark, data_dir, environment=None, db_type=None, status=None, search=None, page=1, per_page=50):
+def list_cmdb(spark, data_dir, environment=None, db_type=None, status=None, search=None, page=1, per_page=50, last=None):
     """One page of the filtered, searched older-CMDB list."""
     df = old_cmdb(spark, data_dir)
     for col, value in (("environment", environment), ("db_type", db_type), ("status", status)):
         if value:
             df = df.where(F.col(col) == F.lit(value))
     df = df.where(search_any(["name", "contingency_name", "system_product", "responsible_team"], search))
-    return paginate(df, ["environment", "name", "file", "row_no"], page, per_page).select(
+    return paginate(df, ["environment", "name", "file", "row_no"], page, per_page, last).select(
         "position", "file", "row_no", "environment", "name", "total", "pages")
 
 
@@ -230,11 +230,11 @@ def list_planning(spark, data_dir):
         "position", "file", "row_no", "hostname", "start_time", "end_time")
 
 
-def list_tenant_databases(spark, data_dir, search=None, page=1, per_page=50):
+def list_tenant_databases(spark, data_dir, search=None, page=1, per_page=50, last=None):
     """One page of the searched second-tenant database list."""
     df = tenant_databases(spark, data_dir)
     df = df.where(search_any(["name", "product", "description", "ip"], search))
-    return paginate(df, ["environment", "name", "file", "row_no"], page, per_page).select(
+    return paginate(df, ["environment", "name", "file", "row_no"], page, per_page, last).select(
         "position", "file", "row_no", "environment", "name", "total", "pages")
 
 
@@ -249,16 +249,16 @@ def filtered_cmdb_list(spark, data_dir, client=None, db_type=None, status=None,
 
 def cmdb_list_order():
     """Tenant, environment, hostname, load order, then matched server row."""
-    return ["client", "environment", "hostname", "file", "sheet_rank", "row_no",
-            F.col("server_row_no").asc_nulls_first()]
+    return ["client", "environment", "hostname", "file", "sheet_rank", "row_no", "server_row_no"]
 
 
 def list_cmdb_full(spark, data_dir, client=None, db_type=None, status=None, environment=None, search=None,
-                   page=1, per_page=50):
-    """One page of the filtered, searched, enriched full-CMDB list."""
+                   page=1, per_page=50, last=None, with_keys=False):
+    """One page of the filtered, searched, enriched full-CMDB list; ``with_keys`` adds what ``last`` needs of a row."""
     df = filtered_cmdb_list(spark, data_dir, client, db_type, status, environment, search)
-    return paginate(df, cmdb_list_order(), page, per_page).select(
-        "file", "position", "source_sheet", "row_no", "client", "hostname", "oracle_psu", "total", "pages")
+    return paginate(df, cmdb_list_order(), page, per_page, last).select(
+        "file", "position", "source_sheet", "row_no", "client", "hostname", "oracle_psu", "total", "pages",
+        *(["environment", "sheet_rank", "server_row_no"] if with_keys else []))
 
 
 def search_hostnames(spark, data_dir, term="db", limit=15):

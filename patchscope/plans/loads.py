@@ -157,17 +157,22 @@ def refresh_cmdb_full(spark, data_dir, target_root=None):
                           "status", "environment", "zone", "country", "ip_service")
 
 
+def held_definitions(spark, data_dir, target_root) -> DataFrame:
+    """The held vulnerability definitions, those stored by earlier runs included."""
+    held, earlier = read_table(spark, data_dir, "vuln_defs"), vs.read_current(spark, target_root, "qualys_vulnerabilities")
+    if earlier is None:
+        return held
+    earlier = earlier.select(held.columns)
+    return earlier.unionByName(held.join(earlier.select("qid"), "qid", "left_anti").select(held.columns))
+
+
 def write_catalog(spark, data_dir, target_root) -> tuple[DataFrame, int]:
     """Write the held catalog extended with unseen qids; returns it and the true new-qid count.
 
     The count comes from an observation on the write itself, so it costs no second pass.
     """
     scans = read_table(spark, data_dir, "scan_rows")
-    held, earlier = read_table(spark, data_dir, "vuln_defs"), vs.read_current(spark, target_root, "qualys_vulnerabilities")
-    if earlier is not None:  # qids of earlier appends are held as well
-        earlier = earlier.select(held.columns)
-        held = earlier.unionByName(held.join(earlier.select("qid"), "qid", "left_anti").select(held.columns))
-    catalog = sc.merge_catalog(held, scans)
+    catalog = sc.merge_catalog(held_definitions(spark, data_dir, target_root), scans)
     obs = Observation("catalog")
     staged = vs.change_tables(spark, target_root, {"qualys_vulnerabilities": (
         catalog.observe(obs, F.count_if(F.col("new")).alias("new_qids")), None)})

@@ -188,6 +188,19 @@ def test_paging(spark):
     assert pages == list(range(101))
 
 
+def test_pages_behind_the_last_row_seen(spark):
+    rows = [(i % 4 or None, "ab"[i % 2] if i % 5 else None, i) for i in range(40)]
+    df = spark.createDataFrame(rows, "a int, b string, k int")
+    for order in (["a", "-b", "k"], ["-a", "b", "-k"]):
+        whole = [r.k for r in paginate(df, order, 1, 40).orderBy("position").collect()]
+        found, last = [], None
+        for _ in range(6):
+            page = paginate(df, order, per_page=7, last=last).orderBy("position").collect()
+            found, last = found + page, page[-1]
+        assert [r.k for r in found] == whole and [r.position for r in found] == list(range(1, 41))
+        assert paginate(df, order, per_page=7, last=last).count() == 0
+
+
 def changes_table(spark):
     cols = ["file", "sheet", "row_no"] + ch.CHANGE_FIELDS + ch.CLASSIC_FIELDS + ["year", "month"]
     rows = [("f", "MARÇO-25", n) + tuple(f"{c}{n}" for c in ch.CHANGE_FIELDS + ch.CLASSIC_FIELDS) + (2025, 3)
