@@ -88,6 +88,9 @@ def mentions(texts: DataFrame, columns: list[str], names: DataFrame) -> DataFram
     many names share, such as a site's prefix, lead nowhere. The pieces of a text
     find the names that it may contain, and only those are looked for in it.
     Equal texts are cut into pieces once.
+
+    Texts and their pieces are far larger than Spark expects from the compressed
+    files, so the joins name their method; else it may send them whole to every task.
     """
     names = names.select("host_key").where(F.length("host_key") > 0).distinct().withColumn("_name", fold("host_key"))
     # At most PIECE values; names shorter than a piece are rare, but texts must then be cut that short too.
@@ -103,9 +106,9 @@ def mentions(texts: DataFrame, columns: list[str], names: DataFrame) -> DataFram
     texts = texts.withColumn("_id", F.xxhash64("_texts"))
     cut = texts.select("_id", F.explode("_texts").alias("_text")).distinct()
     found = (cut.select("_id", F.explode(F.array_distinct(_pieces(F.col("_text"), lengths))).alias("piece"))
-             .join(index, "piece").select("_id", "host_key").distinct())
+             .join(index.hint("merge"), "piece").select("_id", "host_key").distinct())
     held = F.exists("_texts", lambda text: text.contains(fold("host_key")))
-    return texts.join(found, "_id").where(held).drop("_id", "_texts")
+    return texts.join(found.hint("merge"), "_id").where(held).drop("_id", "_texts")
 
 
 def change_mentions(changes: DataFrame, host_keys: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import inspect
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from patchscope.operators import hosts
 from patchscope.plans import changes, dashboard, findings, inventory, priorities, scope
 
 MODULES = [changes, dashboard, findings, inventory, priorities, scope]
@@ -32,6 +35,15 @@ def test_plan_is_native(spark, sf001, name, fn):
         assert op not in plan, f"{name} plans {op}"
 
 
+@pytest.mark.parametrize("job", [changes.host_change_history])
+def test_change_texts_are_not_broadcast(spark, sf001, monkeypatch, job):
+    """Compressed tables look small, yet their texts and the pieces of them don't fit into every process."""
+    monkeypatch.setattr(hosts, "rank_history", lambda pairs: pairs.withColumn("rank", F.lit(1)))  # it would run the join at once
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    joins = set(re.findall(r"(\w+Join) \[(_id|piece)#", plan))
+    assert {("SortMergeJoin", "_id"), ("SortMergeJoin", "piece")} <= joins and ("BroadcastHashJoin", "_id") not in joins
+
+
 def test_findings_summary_hash_aggregates(spark):
     from patchscope.operators import findings as fd
     rows = spark.createDataFrame(
