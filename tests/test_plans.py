@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from patchscope.operators import hosts
-from patchscope.plans import changes, dashboard, findings, inventory, priorities, scope
+from patchscope.plans import changes, dashboard, findings, inventory, planning, priorities, scope
 
 MODULES = [changes, dashboard, findings, inventory, priorities, scope]
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
@@ -35,7 +35,7 @@ def test_plan_is_native(spark, sf001, name, fn):
         assert op not in plan, f"{name} plans {op}"
 
 
-@pytest.mark.parametrize("job", [changes.host_change_history, changes.host_detail_report])
+@pytest.mark.parametrize("job", [changes.host_change_history, changes.host_detail_report, planning.look_up_hosts])
 def test_change_texts_are_not_broadcast(spark, sf001, monkeypatch, job):
     """Compressed tables look small, yet their texts and the pieces of them don't fit into every process."""
     monkeypatch.setattr(hosts, "rank_history", lambda pairs: pairs.withColumn("rank", F.lit(1)))  # it would run the join at once
