@@ -20,8 +20,8 @@ def join_inventory(full: DataFrame, servers: DataFrame) -> DataFrame:
     """Left join of CMDB rows to server rows on lower-cased name and equal environment.
 
     Repeated inventory rows fan out; unmatched CMDB rows keep NULL inventory
-    columns. The inventory is the small side and is broadcast when adaptive
-    execution measures it under the threshold.
+    columns. The inventory grows with the fleet and is far larger than Spark
+    expects from the compressed files, so it is merged, not sent whole to every task.
     """
     inv = servers.select(
         F.col("file").alias("server_file"), F.col("row_no").alias("server_row_no"),
@@ -31,7 +31,7 @@ def join_inventory(full: DataFrame, servers: DataFrame) -> DataFrame:
         F.col("primary_contact").alias("oracle_contact"), F.col("responsible_team").alias("oracle_team"),
         F.col("standby_hostname").alias("oracle_standby"))
     cond = (F.lower(full["hostname"]) == inv["_host"]) & (full["environment"] == inv["_env"])
-    return full.join(inv, cond, "left").drop("_host", "_env")
+    return full.join(inv.hint("merge"), cond, "left").drop("_host", "_env")
 
 
 def host_fallbacks(enriched: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def host_profiles(enriched: DataFrame, servers: DataFrame) -> DataFrame:
                                "responsible_team")).alias("p")
     from_inventory = (servers.where(F.col("primary_hostname") != "")
                       .groupBy(F.lower("primary_hostname").alias("host_key")).agg(inv_first)
-                      .join(from_cmdb.select("host_key"), "host_key", "left_anti")
+                      .join(from_cmdb.select("host_key").hint("merge"), "host_key", "left_anti")
                       .select("host_key", F.col("p.primary_hostname").alias("hostname"), "p.environment",
                               F.lit("Oracle").alias("db_type"), F.lit("In Inventory Only").alias("status"),
                               F.col("p.psu_version").alias("oracle_psu"),

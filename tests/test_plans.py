@@ -44,6 +44,12 @@ def test_change_texts_are_not_broadcast(spark, sf001, monkeypatch, job):
     assert {("SortMergeJoin", "_id"), ("SortMergeJoin", "piece")} <= joins and ("BroadcastHashJoin", "_id") not in joins
 
 
+def test_inventory_is_not_broadcast(spark, sf001):
+    """It grows with the fleet, as the known hosts do."""
+    plan = inventory.host_profiles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_findings_summary_hash_aggregates(spark):
     from patchscope.operators import findings as fd
     rows = spark.createDataFrame(
