@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -35,6 +36,18 @@ def test_a_host_does_not_depend_on_other_names(spark, sf001):
     assert [r.host_key for r in spark.read.parquet(f"{root}/_reports/unknown_hosts").collect()] == ["no such host"]
 
 
+def test_profiles_of_asked_hosts_merge_the_inventory(spark, sf001, monkeypatch):
+    plans, write = [], planning.tb.write_table
+
+    def noted(df, path):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, path)
+
+    monkeypatch.setattr(planning.tb, "write_table", noted)
+    planning.look_up_hosts(spark, sf001)
+    assert set(re.findall(r"(\w+Join) .*_host#", plans[0])) == {"SortMergeJoin"}
+
+
 def test_mentions_match_contains(spark):
     draw = random.Random(3)
     word = lambda n: "".join(draw.choice("abÉ1-") for _ in range(n))
