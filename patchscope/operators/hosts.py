@@ -89,7 +89,7 @@ def mentions(texts: DataFrame, columns: list[str], names: DataFrame) -> DataFram
     find the names that it may contain, and only those are looked for in it.
     Equal texts are cut into pieces once.
 
-    Texts and their pieces are far larger than Spark expects from the compressed
+    Texts, names and their pieces are far larger than Spark expects from the compressed
     files, so the joins name their method; else it may send them whole to every task.
     """
     names = names.select("host_key").where(F.length("host_key") > 0).distinct().withColumn("_name", fold("host_key"))
@@ -100,7 +100,7 @@ def mentions(texts: DataFrame, columns: list[str], names: DataFrame) -> DataFram
     parts = names.select("host_key", F.length("_name").alias("_n"), F.explode(_pieces(F.col("_name"), [PIECE])).alias("piece"))
     parts = parts.where(F.length("piece") == F.least("_n", F.lit(PIECE))).distinct()
     shared = parts.groupBy("piece").agg(F.count(F.lit(1)).alias("_names"))
-    index = (parts.join(shared, "piece").groupBy("host_key").agg(F.min(F.struct("_names", "piece"))["piece"].alias("piece")))
+    index = (parts.join(shared.hint("merge"), "piece").groupBy("host_key").agg(F.min(F.struct("_names", "piece"))["piece"].alias("piece")))
 
     texts = texts.withColumn("_texts", F.array(*[F.coalesce(fold(c), F.lit("")) for c in columns]))
     texts = texts.withColumn("_id", F.xxhash64("_texts"))

@@ -38,6 +38,9 @@ def row_numbers(df: DataFrame, order: list[Column | str], group: str | None = No
     earlier = Window.partitionBy(*([group] if group else [])).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    return (tagged.join(offsets.select(*gcols, "_offset", "_first"), gcols)
+    offsets = offsets.select(*gcols, "_offset", "_first")
+    if group:  # there may be millions of groups, too many to send to every task
+        offsets = offsets.hint("merge")
+    return (tagged.join(offsets, gcols)
             .withColumn(name, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1))
             .drop("_id", "_part", "_pos", "_offset", "_first"))

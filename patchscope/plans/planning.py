@@ -21,21 +21,23 @@ def look_up_hosts(spark, data_dir, hosts=None, target_root=None):
 
     ``hosts`` is a list of names, by default all hosts that submitted forms name.
     Names that match no host are reported under ``_reports``.
+    Both the names and the hosts grow with the fleet, so they are merged, not
+    sent whole to every task by way of Spark's driver.
     """
     if hosts is None:
         asked = pch.forms(spark, data_dir).select(F.explode(F.split("hosts", ",")).alias("name"))
     else:
         asked = spark.createDataFrame([(name,) for name in hosts], "name string")
     asked = asked.select(F.lower(strip("name")).alias("host_key")).where("host_key <> ''").distinct()
-    profiles = pinv.host_profiles(spark, data_dir).join(asked, "host_key", "left_semi").select(
+    profiles = pinv.host_profiles(spark, data_dir).join(asked.hint("merge"), "host_key", "left_semi").select(
         "host_key", "source", "environment", "db_type", "status", "oracle_psu")
     root = target_root or work_dir(spark, "host_lookup")
     tb.write_table(profiles, f"{root}/_reports/found_hosts")
     profiles = tb.read_written(spark, f"{root}/_reports/found_hosts", profiles.schema)
-    tb.write_table(asked.join(profiles, "host_key", "left_anti"), f"{root}/_reports/unknown_hosts")
+    tb.write_table(asked.join(profiles.hint("merge"), "host_key", "left_anti"), f"{root}/_reports/unknown_hosts")
     named = hs.mentions(pch.changes(spark, data_dir), ["title", "observation"], profiles).select(
         "host_key", *CHANGE_KEY, "start_date", "title", F.col("status").alias("change_status"))
-    return profiles.join(hs.rank_history(named), "host_key", "left").select(
+    return profiles.join(hs.rank_history(named).hint("merge"), "host_key", "left").select(
         *profiles.columns, *CHANGE_KEY, "start_date", "title", "change_status", "rank")
 
 

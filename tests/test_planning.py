@@ -48,6 +48,16 @@ def test_profiles_of_asked_hosts_merge_the_inventory(spark, sf001, monkeypatch):
     assert set(re.findall(r"(\w+Join) .*_host#", plans[0])) == {"SortMergeJoin"}
 
 
+def test_asked_hosts_are_merged_everywhere(spark, sf001, monkeypatch):
+    """Lists of hosts grow with the fleet, so no join sends one whole to every task."""
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    plans, write = [], planning.tb.write_table
+    monkeypatch.setattr(planning.tb, "write_table", lambda df, path: (plans.append(plan(df)), write(df, path)))
+    monkeypatch.setattr(hs, "rank_history", lambda pairs: pairs.withColumn("rank", F.lit(1)))  # it would run the joins at once
+    plans.append(plan(planning.look_up_hosts(spark, sf001)))
+    assert len(plans) == 3 and all("SortMergeJoin" in p and "Broadcast" not in p for p in plans)
+
+
 def test_mentions_match_contains(spark):
     draw = random.Random(3)
     word = lambda n: "".join(draw.choice("abÉ1-") for _ in range(n))

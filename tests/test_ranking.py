@@ -32,3 +32,10 @@ def test_any_partitioning(spark, rows, parts):
     assert got == brute(df, "g", ["v"])
     whole = sorted(map(tuple, row_numbers(df, ["g", "v"], name="rank").collect()))
     assert whole == brute(df, None, ["g", "v"])
+
+
+def test_offsets_of_groups_are_not_broadcast(spark):
+    """Groups, such as hosts, can be as many as the rows."""
+    df = spark.range(3).select((F.col("id") % 2).alias("g"), F.col("id").alias("v"))
+    plan = row_numbers(df, ["v"], group="g")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
