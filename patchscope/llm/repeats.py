@@ -160,7 +160,7 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
         ["part", "doc", "key", "start", "stop", "tokens"])
 
 
-def _repeat_rows(window: int, match: Matcher, kind: str):
+def _repeat_rows(window: int, match: Matcher, kind: str, chunk: int = CHUNK_TOKENS):
     """Stretches sorted by ``part`` to the token spans that an earlier document holds too."""
     width = np.dtype(kind).itemsize
     names = ["doc", "key", "start", "stop"]
@@ -210,7 +210,7 @@ def _repeat_rows(window: int, match: Matcher, kind: str):
             begin = 0
             for i, (start, stop) in enumerate(zip(starts.tolist(), stops.tolist())):
                 new = not held or i > 0 or held[-1].column("part")[-1].as_py() != int(part[0])
-                if new and size > CHUNK_TOKENS:
+                if new and size > chunk:
                     if start > begin:
                         held.append(batch.slice(begin, start - begin))
                     yield compared(pa.Table.from_batches(held))
@@ -224,12 +224,13 @@ def _repeat_rows(window: int, match: Matcher, kind: str):
 
 
 def with_repeats(docs: DataFrame, window: int, encode: Encoder, match: Matcher, kind: str,
-                 rest: Sequence[str] = ()) -> DataFrame:
+                 rest: Sequence[str] = (), chunk: int = CHUNK_TOKENS) -> DataFrame:
     """Every document as ``doc``, ``key``, ``text``, ``copied`` and ``spans``, and ``rest`` if columns are named there.
 
     ``copied`` lists the keys of texts that an earlier document holds as a
     whole; ``spans`` lists (key, start, stop), the tokens of windows that an
-    earlier document holds, for all other texts. Spans may overlap.
+    earlier document holds, for all other texts. Spans may overlap. A task
+    compares about ``chunk`` tokens at a time.
     """
     common = common_anchors(docs, window, encode)
     texts = numbered(docs, rest)
@@ -241,7 +242,7 @@ def with_repeats(docs: DataFrame, window: int, encode: Encoder, match: Matcher,
     spans = (known.join(shared, "doc", "left")
              .mapInArrow(_stretch_rows(window, encode, common), STRETCH)
              .repartition("part").sortWithinPartitions("part")
-             .mapInArrow(_repeat_rows(window, match, kind), "doc long, key long, start int, stop int")
+             .mapInArrow(_repeat_rows(window, match, kind, chunk), "doc long, key long, start int, stop int")
              .groupBy("doc").agg(F.collect_list(F.struct("key", "start", "stop")).alias("spans")))
     return known.join(spans, "doc", "left")
 

@@ -1,9 +1,10 @@
 """Suffix-array deduplication: drop every byte that an earlier document already holds in a long string.
 
 The corpus is dealt to tasks by anchors, so that equal strings meet (see
-``repeats``). Each task sorts the suffixes of its text by the difference-cover
-algorithm: name the triples at two of every three positions, recurse on the
-names, merge in the remaining suffixes, and compare the prefixes of neighbours.
+``repeats``). Each task sorts the suffixes of its text by prefix doubling: rank
+them by their first letters, then by pairs of ranks, each time about twice as
+deep, until the length of the strings is reached. Then it compares the prefixes
+of neighbours.
 """
 
 from __future__ import annotations
@@ -17,52 +18,54 @@ from pyspark.sql import DataFrame
 from patchscope.llm.repeats import document_id, removed_tokens, with_repeats
 from patchscope.llm.tokens import text_bytes
 
+#: Bytes whose suffixes are sorted at a time, unless a single anchor has more; few enough for a processor's cache.
+CHUNK_BYTES = 1 << 18
 
 
-def _packed(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
-    """One number for each triple of numbers, in the same order."""
-    if max(first.max(initial=0), second.max(initial=0), third.max(initial=0) >> np.uint64(1)) < 1 << 21:
-        return (first << np.uint64(43)) | (second << np.uint64(22)) | third
-    pairs = np.unique((first << np.uint64(32)) | second, return_inverse=True)[1].astype(np.uint64)
-    return (pairs << np.uint64(32)) | third
-
-
-def suffix_array(codes: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes in order. Codes are positive; a shorter suffix precedes its extensions."""
-    size = len(codes)
-    if size < 4:
-        return np.array(sorted(range(size), key=lambda i: codes[i:].tolist()), np.int64)
-    text = np.concatenate([codes, np.zeros(3, codes.dtype)]).astype(np.uint64)
-    # The cover: positions 1 and 2 modulo 3, with one empty suffix so that the first part ends in a unique name.
-    cover = np.concatenate([np.arange(1, size + (size % 3 == 1), 3), np.arange(2, size, 3)])
-    triples = _packed(text[cover], text[cover + 1], text[cover + 2])
-    distinct, names = np.unique(triples, return_inverse=True)
-    order = np.argsort(names) if len(distinct) == len(cover) else suffix_array(names + 1)
-    covered = cover[order]
-    rank = np.zeros(size + 3, np.uint64)
-    rank[covered] = np.arange(1, len(covered) + 1)
-    covered = covered[covered < size]
-    ones, twos = covered[covered % 3 == 1], covered[covered % 3 == 2]
-    # The others sort by their first letter and the rank of the suffix after it, and merge by the same comparison.
-    by_one = (text[:-1] << np.uint64(32)) | rank[1:]
-    rest = np.arange(0, size, 3)
-    rest = rest[np.argsort(by_one[rest])]
-    both = np.concatenate([twos, rest])
-    by_two = _packed(text[both], text[both + 1], rank[both + 2])
-    place = (np.arange(len(rest)) + np.searchsorted(by_one[ones], by_one[rest])
-             + np.searchsorted(by_two[: len(twos)], by_two[len(twos) :]))
-    merged = np.zeros(size, np.int64)
-    others = np.ones(size, bool)
-    merged[place], others[place] = rest, False
-    merged[others] = covered
-    return merged
+def _ranked(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of keys of so many bits, and their ranks from 1 on; equal keys have equal ranks."""
+    width = len(keys).bit_length()
+    if bits + width <= 64:  # sorting keys along with their positions is much faster than sorting positions by keys
+        both = np.sort((keys << np.uint64(width)) | np.arange(len(keys), dtype=np.uint64))
+        order, ordered = (both & np.uint64((1 << width) - 1)).astype(np.int64), both >> np.uint64(width)
+    else:
+        order = np.argsort(keys)
+        ordered = keys[order]
+    new = np.ones(len(keys), np.uint64)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.zeros(len(keys), np.uint64)
+    ranks[order] = np.cumsum(new, dtype=np.uint64)
+    return order, ranks
+
+
+def suffix_array(codes: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes in order. Codes are positive; a shorter suffix precedes its extensions.
+
+    With ``depth``, only so many letters of each suffix count; the order of suffixes that agree in them is open.
+    """
+    size, width = len(codes), len(codes).bit_length()
+    depth = min(depth or size, size)
+    letter = int(codes.max(initial=1)).bit_length()
+    known = max(1, min(depth, (64 - width) // letter))  # letters that fit into the first keys
+    text = np.concatenate([codes, np.zeros(known, codes.dtype)]).astype(np.uint64)
+    keys = np.zeros(size, np.uint64)
+    for at in range(known):
+        keys = (keys << np.uint64(letter)) | text[at : at + size]
+    order, ranks = _ranked(keys, known * letter)
+    while known < depth and ranks.max() < size:
+        step = min(known, depth - known)
+        keys = ranks << np.uint64(width)
+        keys[:-step] |= ranks[step:]
+        order, ranks = _ranked(keys, 2 * width)
+        known += step
+    return order
 
 
 def equal_windows(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
     """A class for each start: equal exactly if the windows of bytes there are equal."""
     wanted = np.zeros(len(data), bool)
     wanted[starts] = True
-    order = suffix_array(data.astype(np.int64) + 1)
+    order = suffix_array(data.astype(np.int64) + 1, window)
     order = order[wanted[order]]
     new = np.zeros(len(order), bool)
     for at in [*range(0, window - 7, 8), window - 8]:  # neighbours' prefixes, eight bytes at a time
@@ -102,6 +105,6 @@ def drop_repeated_bytes(docs: DataFrame, window: int = 50) -> DataFrame:
     each other; an empty table gives an empty result. Other columns of ``docs``
     are ignored. ``window`` is at least 16.
     """
-    marked = with_repeats(docs, window, lambda data: data, equal_windows, "u1")
+    marked = with_repeats(docs, window, lambda data: data, equal_windows, "u1", chunk=CHUNK_BYTES)
     kept = marked.mapInArrow(_kept_rows(window), "doc long, n_bytes long, n_removed long, spans array<array<int>>, kept binary")
     return kept.select(document_id().alias("doc_id"), "n_bytes", "n_removed", "spans", "kept")

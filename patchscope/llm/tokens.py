@@ -52,19 +52,43 @@ def word_codes(data: np.ndarray) -> np.ndarray:
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
 
 
-def gram_hashes(codes: np.ndarray) -> tuple[np.ndarray, int]:
-    """A hash for every short gram, and the gram's length: 16 bytes, or 4 words."""
+def _smallest(values: np.ndarray, count: int) -> np.ndarray:
+    """The smallest of every ``count`` neighbours."""
+    span = 1
+    while span * 2 <= count:
+        values = np.minimum(values[:-span], values[span:])
+        span *= 2
+    rest = count - span
+    return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
+
+
+def _byte_gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A hash for every gram of bytes; smaller for those whose smallest eight bytes, by hash, stand in the middle.
+
+    Such grams never stand close together, so that windows share anchors with
+    more of their neighbours and less text is shuffled. The hashes have 55 bits,
+    as their anchors take a large part of the shuffles.
+    """
+    count = len(data) - size + 1
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    eights = mixed(np.ndarray((len(data) - 7,), "<u8", data.tobytes(), strides=(1,)) * np.uint64(_STEP))
+    middle = eights[(size - 8) // 2 :][:count]
+    last = eights[size - 8 :]
+    total = mixed((eights[:count] * np.uint64(_STEP) + middle) * np.uint64(_STEP) + last) >> np.uint64(9)
+    return total | ((middle != _smallest(eights, size - 7)).astype(np.uint64) << np.uint64(63))
+
+
+def gram_hashes(codes: np.ndarray, window: int) -> tuple[np.ndarray, int]:
+    """A hash for every short gram, and the gram's length: 20 bytes, or the window if it is shorter, or 4 words."""
     if codes.dtype == np.uint8:
-        size = 16
-        eights = np.ndarray((max(0, len(codes) - 7),), "<u8", codes.tobytes(), strides=(1,))
-        parts = [eights[: max(0, len(codes) - 15)], eights[8:]]
-    else:
-        size = 4
-        count = max(0, len(codes) - size + 1)
-        parts = [codes[i : i + count] for i in range(size)]
-    total = np.zeros(len(parts[0]), np.uint64)
-    for part in parts:
-        total = mixed(total + part * np.uint64(_STEP))
+        size = min(20, window)
+        return _byte_gram_hashes(codes, size), size
+    size = 4
+    count = max(0, len(codes) - size + 1)
+    total = np.zeros(count, np.uint64)
+    for at in range(size):
+        total = mixed(total + codes[at : at + count] * np.uint64(_STEP))
     return total, size
 
 
@@ -72,19 +96,13 @@ def window_anchors(codes: np.ndarray, window: int) -> np.ndarray:
     """For every window of that many tokens, the smallest gram hash inside it.
 
     Equal windows have equal anchors wherever they stand, and neighbouring
-    windows mostly share theirs. Anchors have 48 bits, which keeps shuffles
-    small; two that are equal by chance only cost a comparison.
+    windows mostly share theirs. Anchors have at most 48 bits, which keeps
+    shuffles small; two that are equal by chance only cost a comparison.
     """
-    hashes, size = gram_hashes(codes)
+    hashes, size = gram_hashes(codes, window)
     hashes = hashes >> np.uint64(16)
-    span, reach = 1, window - size + 1
-    if len(hashes) < reach:
-        return np.zeros(0, np.uint64)
-    while span * 2 <= reach:
-        hashes = np.minimum(hashes[:-span], hashes[span:])
-        span *= 2
-    rest = reach - span
-    return np.minimum(hashes[: len(hashes) - rest], hashes[rest:]) if rest else hashes
+    reach = window - size + 1
+    return _smallest(hashes, reach) if len(hashes) >= reach else np.zeros(0, np.uint64)
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -24,6 +24,7 @@ from patchscope.llm.quality import drop_low_quality, score_quality
 from patchscope.llm.simhash import drop_simhash_duplicates, segment_radii, simhash_groups
 from patchscope.llm.suffix_array import drop_repeated_bytes, suffix_array
 from patchscope.llm.suffix_trees import drop_repeated_passages, drop_repeated_words
+from patchscope.llm.tokens import window_anchors
 from patchscope.llm.urls import judge_urls
 from patchscope.llm.warc import archive_round_trip
 
@@ -89,6 +90,20 @@ def test_suffix_array(size):
     assert suffix_array(codes).tolist() == sorted(range(size), key=lambda i: codes[i:].tolist())
 
 
+@pytest.mark.parametrize("depth", [1, 7, 50])
+def test_suffix_array_to_a_depth(depth):
+    codes = np.tile(np.random.default_rng(depth).integers(1, 256, 70), 3)
+    prefixes = [codes[i : i + depth].tolist() for i in suffix_array(codes, depth)]
+    assert len(prefixes) == len(codes) and prefixes == sorted(prefixes)
+
+
+def test_byte_anchors_are_short_and_depend_on_the_window_alone():
+    data = np.random.default_rng(0).integers(97, 123, 5000).astype(np.uint8)
+    anchors = window_anchors(data, 50)
+    assert [window_anchors(data[i : i + 50], 50)[0] for i in range(0, 4951, 9)] == anchors[::9].tolist()
+    assert (anchors < 1 << 40).mean() > 0.9  # they are a large part of what is shuffled
+
+
 def test_simhash_groups(spark, docs, rows):
     found = simhash_groups(docs, 4, 4).collect()
     assert len(found) == len(rows)
